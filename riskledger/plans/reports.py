@@ -271,3 +271,146 @@ def fraud_cat_by_status(claims: DataFrame) -> DataFrame:
         F.count_if(F.col("fraud_flag") == "Y").cast("long").alias("fraud_claims"),
         F.count_if(F.col("cat_event_name").isNotNull()).cast("long").alias("cat_claims"),
     )
+
+
+# --- reference SQL (DuckDB) over the raw views, built on the silver SQL ---------
+
+
+def _with_silver(body: str) -> str:
+    from riskledger.plans.silver import SILVER_AGENT_SQL, SILVER_CLAIMS_SQL, SILVER_COVERAGE_SQL
+    from riskledger.plans.silver import SILVER_CUSTOMER_SQL, SILVER_POLICY_SQL
+
+    return (
+        f"WITH silver_claims AS ({SILVER_CLAIMS_SQL}), silver_policy AS ({SILVER_POLICY_SQL}), "
+        f"silver_customer AS ({SILVER_CUSTOMER_SQL}), silver_agent AS ({SILVER_AGENT_SQL}), "
+        f"silver_coverage AS ({SILVER_COVERAGE_SQL}) {body}"
+    )
+
+
+_RATIO = "CASE WHEN total_premium <> 0 THEN CAST(total_settlement AS DOUBLE) / CAST(total_premium AS DOUBLE) END"
+_PER_POLICY = """
+  per_policy AS (
+    SELECT p.*, c.n_claims, c.settled, c.n_open FROM silver_policy p LEFT JOIN (
+      SELECT policy_id, COUNT(*) AS n_claims, SUM(settlement_amount) AS settled,
+             COUNT(*) FILTER (WHERE claim_status IN ('Open', 'Pending', 'Reopened')) AS n_open
+      FROM silver_claims GROUP BY policy_id) c USING (policy_id))
+"""
+
+
+def _loss_ratio_sql(column: str) -> str:
+    return _with_silver(f""", {_PER_POLICY},
+  g AS (SELECT {column}, COUNT(*) AS policy_count, CAST(SUM(annual_premium) AS DECIMAL(25,2)) AS total_premium,
+               CAST(COALESCE(SUM(n_claims), 0) AS BIGINT) AS claim_count,
+               CAST(SUM(settled) AS DECIMAL(25,2)) AS total_settlement
+        FROM per_policy GROUP BY {column})
+SELECT {column}, policy_count, total_premium, claim_count, total_settlement, {_RATIO} AS loss_ratio FROM g""")
+
+
+LOSS_RATIO_BY_LINE_SQL = _loss_ratio_sql("line_of_business")
+LOSS_RATIO_BY_STATE_SQL = _loss_ratio_sql("risk_state")
+
+AGENT_SCORECARD_SQL = _with_silver(f""", {_PER_POLICY},
+  g AS (SELECT agent_id, COUNT(*) AS policy_count, CAST(SUM(annual_premium) AS DECIMAL(25,2)) AS total_premium,
+               COALESCE(SUM(n_claims), 0) AS claim_count, CAST(SUM(settled) AS DECIMAL(25,2)) AS total_settlement
+        FROM per_policy GROUP BY agent_id)
+SELECT a.agent_id, a.agency_name, CAST(COALESCE(g.policy_count, 0) AS BIGINT) AS policy_count, g.total_premium,
+       CAST(COALESCE(g.claim_count, 0) AS BIGINT) AS claim_count, g.total_settlement, {_RATIO} AS loss_ratio
+FROM silver_agent a LEFT JOIN g USING (agent_id)""")
+
+CUSTOMER_SUMMARY_SQL = _with_silver(f""", {_PER_POLICY},
+  g AS (SELECT customer_id, COUNT(*) AS policy_count, COUNT(*) FILTER (WHERE policy_status = 'Active') AS active_policies,
+               CAST(SUM(annual_premium) AS DECIMAL(25,2)) AS total_premium, SUM(n_claims) AS claim_count,
+               SUM(n_open) AS open_claims, CAST(SUM(settled) AS DECIMAL(25,2)) AS total_settlement
+        FROM per_policy GROUP BY customer_id)
+SELECT c.customer_id, CAST(COALESCE(policy_count, 0) AS BIGINT) AS policy_count,
+       CAST(COALESCE(active_policies, 0) AS BIGINT) AS active_policies, total_premium,
+       CAST(COALESCE(claim_count, 0) AS BIGINT) AS claim_count, CAST(COALESCE(open_claims, 0) AS BIGINT) AS open_claims,
+       total_settlement
+FROM silver_customer c LEFT JOIN g USING (customer_id)""")
+
+CLAIM_FREQUENCY_BY_RISK_TIER_SQL = _with_silver(f""", {_PER_POLICY},
+  pt AS (SELECT c.risk_tier, COUNT(*) AS policy_count, COALESCE(SUM(p.n_claims), 0) AS claim_count
+         FROM per_policy p LEFT JOIN silver_customer c USING (customer_id) GROUP BY c.risk_tier),
+  ct AS (SELECT risk_tier, COUNT(*) AS customers FROM silver_customer GROUP BY risk_tier)
+SELECT COALESCE(ct.risk_tier, pt.risk_tier) AS risk_tier, CAST(COALESCE(customers, 0) AS BIGINT) AS customers,
+       CAST(COALESCE(policy_count, 0) AS BIGINT) AS policy_count, CAST(COALESCE(claim_count, 0) AS BIGINT) AS claim_count,
+       CASE WHEN COALESCE(policy_count, 0) <> 0 THEN CAST(COALESCE(claim_count, 0) AS DOUBLE) / policy_count END AS claims_per_policy
+FROM ct FULL OUTER JOIN pt ON ct.risk_tier IS NOT DISTINCT FROM pt.risk_tier""")
+
+CLAIMS_BY_COVERAGE_SQL = _with_silver(f""", {_PER_POLICY},
+  g AS (SELECT coverage_id, COUNT(*) AS policy_count, COALESCE(SUM(n_claims), 0) AS claim_count,
+               CAST(SUM(settled) AS DECIMAL(25,2)) AS total_settlement FROM per_policy GROUP BY coverage_id)
+SELECT v.coverage_id, v.coverage_name, v.line_of_business, CAST(COALESCE(policy_count, 0) AS BIGINT) AS policy_count,
+       CAST(COALESCE(claim_count, 0) AS BIGINT) AS claim_count, total_settlement
+FROM silver_coverage v LEFT JOIN g USING (coverage_id)""")
+
+CANCELLATIONS_BY_REASON_MONTH_SQL = _with_silver("""
+SELECT CAST(DATE_TRUNC('month', cancellation_date) AS DATE) AS cancel_month, cancellation_reason,
+       COUNT(*) AS policy_count, CAST(SUM(annual_premium) AS DECIMAL(25,2)) AS premium_cancelled
+FROM silver_policy WHERE policy_status = 'Cancelled' GROUP BY 1, 2""")
+
+TOP_POLICIES_BY_INCURRED_SQL = _with_silver("""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY incurred DESC, policy_id) AS INTEGER) AS rank_no, policy_id, claim_count, incurred
+FROM (SELECT policy_id, COUNT(*) AS claim_count,
+             CAST(SUM(COALESCE(reserve_amount, 0) + COALESCE(settlement_amount, 0)) AS DECIMAL(26,2)) AS incurred
+      FROM silver_claims GROUP BY policy_id)
+ORDER BY incurred DESC, policy_id LIMIT 100""")
+
+ADJUSTER_WORKLOAD_SQL = _with_silver("""
+SELECT adjuster_id,
+       COUNT(*) FILTER (WHERE claim_status IN ('Open', 'Pending', 'Reopened')) AS open_claims,
+       CAST(COALESCE(SUM(COALESCE(reserve_amount, 0)) FILTER (WHERE claim_status IN ('Open', 'Pending', 'Reopened')), 0)
+            AS DECIMAL(25,2)) AS open_reserve,
+       COUNT(*) FILTER (WHERE claim_status IN ('Closed', 'Denied')) AS closed_claims
+FROM silver_claims WHERE adjuster_id IS NOT NULL GROUP BY adjuster_id""")
+
+CATASTROPHE_EVENT_SUMMARY_SQL = _with_silver("""
+SELECT cat_event_name, COUNT(*) AS claim_count, MIN(loss_date) AS first_loss, MAX(loss_date) AS last_loss,
+       CAST(SUM(reserve_amount) AS DECIMAL(25,2)) AS total_reserve,
+       CAST(SUM(settlement_amount) AS DECIMAL(25,2)) AS total_settlement,
+       COUNT(*) FILTER (WHERE claim_status IN ('Open', 'Pending', 'Reopened')) AS open_claims
+FROM silver_claims WHERE cat_event_name IS NOT NULL GROUP BY cat_event_name""")
+
+FNOL_LAG_BY_PERIL_SQL = _with_silver("""
+SELECT peril_type, COUNT(*) AS claim_count, AVG(fnol_lag_days) AS avg_lag_days, MAX(fnol_lag_days) AS max_lag_days,
+       COUNT(*) FILTER (WHERE fnol_lag_days < 0) AS negative_lag_claims,
+       COUNT(*) FILTER (WHERE fnol_lag_days > 30) AS late_notice_claims
+FROM silver_claims WHERE fnol_lag_days IS NOT NULL GROUP BY peril_type""")
+
+SETTLEMENT_DAYS_BY_PERIL_SQL = _with_silver("""
+SELECT peril_type, COUNT(*) AS closed_claims, AVG(close_date - fnol_date) AS avg_settlement_days,
+       CAST(MAX(close_date - fnol_date) AS INTEGER) AS max_settlement_days
+FROM silver_claims WHERE fnol_date IS NOT NULL AND close_date IS NOT NULL GROUP BY peril_type""")
+
+EXECUTIVE_KPIS_SQL = _with_silver("""
+, p AS (SELECT CAST(SUM(annual_premium) AS DECIMAL(25,2)) AS total_premium, COUNT(*) AS total_policies FROM silver_policy),
+  c AS (SELECT COUNT(*) AS total_claims, CAST(SUM(settlement_amount) AS DECIMAL(25,2)) AS total_settlement,
+               COUNT(*) FILTER (WHERE claim_status = 'Open') AS open_claims,
+               AVG(close_date - fnol_date) AS avg_settlement_days FROM silver_claims)
+SELECT total_premium, total_policies, total_claims, total_settlement,
+       CASE WHEN total_premium <> 0 THEN CAST(total_settlement AS DOUBLE) / CAST(total_premium AS DOUBLE) END AS loss_ratio,
+       open_claims, avg_settlement_days
+FROM p, c""")
+
+CLAIMS_KPIS_SQL = _with_silver("""
+SELECT COUNT(*) AS total_claims, COUNT(*) FILTER (WHERE claim_status = 'Open') AS open_claims,
+       COUNT(*) FILTER (WHERE fraud_flag = 'Y') AS fraud_claims,
+       COUNT(*) FILTER (WHERE cat_event_name IS NOT NULL) AS cat_claims,
+       AVG(close_date - fnol_date) AS avg_settlement_days
+FROM silver_claims""")
+
+POLICIES_BY_LINE_SQL = _with_silver("SELECT line_of_business, COUNT(*) AS policy_count FROM silver_policy GROUP BY 1")
+POLICIES_BY_STATUS_SQL = _with_silver("SELECT policy_status, COUNT(*) AS policy_count FROM silver_policy GROUP BY 1")
+PREMIUM_BY_STATE_SQL = _with_silver(
+    "SELECT risk_state, CAST(SUM(annual_premium) AS DECIMAL(25,2)) AS total_premium, COUNT(*) AS policy_count "
+    "FROM silver_policy GROUP BY 1"
+)
+CLAIMS_BY_STATUS_SQL = _with_silver("SELECT claim_status, COUNT(*) AS claim_count FROM silver_claims GROUP BY 1")
+CLAIMS_BY_MONTH_SQL = _with_silver(
+    "SELECT CAST(DATE_TRUNC('month', loss_date) AS DATE) AS loss_month, COUNT(*) AS claim_count FROM silver_claims GROUP BY 1"
+)
+CLAIMS_BY_PERIL_SQL = _with_silver("SELECT peril_type, COUNT(*) AS claim_count FROM silver_claims GROUP BY 1")
+FRAUD_CAT_BY_STATUS_SQL = _with_silver("""
+SELECT claim_status, COUNT(*) FILTER (WHERE fraud_flag = 'Y') AS fraud_claims,
+       COUNT(*) FILTER (WHERE cat_event_name IS NOT NULL) AS cat_claims
+FROM silver_claims GROUP BY 1""")

@@ -314,3 +314,110 @@ FROM (
   WHERE TRIM(c.claim_id) <> '' AND {_sql_date('c.modified_date')} > DATE '1900-01-01'
 ) WHERE _rank = 1
 """
+
+
+def _sql_cut(c: str, widths: dict[str, int]) -> str:
+    return f"SUBSTRING({c}, 1, {widths[c]})" if c in widths else c
+
+
+def _sql_int(c: str, sentinels: list[str]) -> str:
+    words = ", ".join(f"'{s}'" for s in sentinels)
+    return f"CASE WHEN {c} IS NULL OR UPPER(TRIM({c})) IN ({words}) THEN NULL ELSE CAST(TRIM({c}) AS INTEGER) END"
+
+
+SILVER_POLICY_SQL = f"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT
+    {_sql_cut('policy_id', POLICY_WIDTHS)} AS policy_id, {_sql_cut('policy_number', POLICY_WIDTHS)} AS policy_number,
+    {_sql_cut('customer_id', POLICY_WIDTHS)} AS customer_id, {_sql_cut('agent_id', POLICY_WIDTHS)} AS agent_id,
+    {_sql_cut('coverage_id', POLICY_WIDTHS)} AS coverage_id, {_sql_cut('line_of_business', POLICY_WIDTHS)} AS line_of_business,
+    {_sql_cut('policy_status', POLICY_WIDTHS)} AS policy_status,
+    {_sql_date('effective_date')} AS effective_date, {_sql_date('expiration_date')} AS expiration_date,
+    {_sql_int('policy_term_months', [''])} AS policy_term_months,
+    {_sql_money('annual_premium', [''])} AS annual_premium, {_sql_money('monthly_premium', [''])} AS monthly_premium,
+    {_sql_money('deductible', [''])} AS deductible, {_sql_money('coverage_limit', [''])} AS coverage_limit,
+    {_sql_cut('payment_plan', POLICY_WIDTHS)} AS payment_plan, {_sql_date('cancellation_date')} AS cancellation_date,
+    CASE WHEN TRIM(cancellation_reason) <> '' THEN SUBSTRING(cancellation_reason, 1, 50) END AS cancellation_reason,
+    CASE WHEN underwriting_score IS NULL OR UPPER(TRIM(underwriting_score)) IN ('N/A', 'UNKNOWN', '') THEN NULL
+         ELSE CAST(TRUNC(CAST(TRIM(underwriting_score) AS DOUBLE)) AS INTEGER) END AS underwriting_score,
+    {_sql_cut('risk_state', POLICY_WIDTHS)} AS risk_state,
+    {_sql_date('created_date')} AS created_date, {_sql_date('modified_date')} AS modified_date,
+    DATE '2025-02-01' AS silver_load_date,
+    ROW_NUMBER() OVER (
+      PARTITION BY {_sql_cut('policy_id', POLICY_WIDTHS)}
+      ORDER BY {_sql_date('modified_date')} DESC NULLS LAST, batch_ts DESC NULLS LAST,
+               {_sql_raw_order(POLICY_SOURCE_COLUMNS)}
+    ) AS _rank
+  FROM policies
+  WHERE TRIM(policy_id) <> '' AND {_sql_date('modified_date')} > DATE '1900-01-01'
+) WHERE _rank = 1
+"""
+
+
+def _sql_phone(c: str) -> str:
+    s = f"REPLACE(REPLACE(REPLACE(REPLACE(REPLACE(REPLACE({c}, ' ', ''), '-', ''), '.', ''), '+', ''), '(', ''), ')', '')"
+    padded = f"(REPEAT(' ', GREATEST(0, 10 - LENGTH({s}))) || {s})"
+    last10 = f"RIGHT({padded}, 10)"
+    return (
+        f"CASE WHEN {c} IS NULL OR TRIM({c}) = '' THEN NULL ELSE "
+        f"'(' || TRIM(SUBSTRING({last10}, 1, 3)) || ') ' || TRIM(SUBSTRING({last10}, 4, 3)) || '-' || "
+        f"TRIM(SUBSTRING({last10}, 7, 4)) END"
+    )
+
+
+_CUSTOMER_FLAT_SQL = ", ".join(
+    f"{'d.' + path} AS {flat}" for path, flat in CUSTOMER_PATHS
+)
+
+SILVER_CUSTOMER_SQL = f"""
+WITH flat AS (SELECT {_CUSTOMER_FLAT_SQL} FROM customer_docs d)
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT customer_id, first_name, last_name, email, {_sql_phone('phone')} AS phone,
+    {_sql_date('date_of_birth')} AS date_of_birth, gender, address_street, address_suite,
+    UPPER(SUBSTRING(TRIM(address_city), 1, 1)) || LOWER(SUBSTRING(TRIM(address_city), 2)) AS address_city,
+    UPPER(TRIM(address_state)) AS address_state,
+    CASE WHEN zip_code IS NULL OR TRIM(zip_code) = '' THEN NULL
+         ELSE SUBSTRING(REPLACE(REPLACE(zip_code, '-', ''), ' ', ''), 1, 5) END AS zip_code,
+    marital_status, occupation, {_sql_int('credit_score', CREDIT_SCORE_SENTINELS)} AS credit_score,
+    risk_tier, preferred_contact, {_sql_date('customer_since')} AS customer_since, source_system,
+    {_sql_date('created_date')} AS created_date, {_sql_date('modified_date')} AS modified_date,
+    DATE '2025-02-01' AS silver_load_date,
+    ROW_NUMBER() OVER (
+      PARTITION BY customer_id
+      ORDER BY {_sql_date('modified_date')} DESC NULLS LAST, {_sql_raw_order(CUSTOMER_FLAT)}
+    ) AS _rank
+  FROM flat
+  WHERE TRIM(customer_id) <> '' AND {_sql_date('modified_date')} > DATE '1900-01-01'
+) WHERE _rank = 1
+"""
+
+SILVER_AGENT_SQL = f"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT
+    {_sql_cut('agent_id', AGENT_WIDTHS)} AS agent_id, {_sql_cut('agent_first_name', AGENT_WIDTHS)} AS agent_first_name,
+    {_sql_cut('agent_last_name', AGENT_WIDTHS)} AS agent_last_name, agent_email, {_sql_phone('agent_phone')} AS agent_phone,
+    {_sql_cut('agency_name', AGENT_WIDTHS)} AS agency_name, {_sql_cut('agency_city', AGENT_WIDTHS)} AS agency_city,
+    {_sql_cut('agency_state', AGENT_WIDTHS)} AS agency_state, {_sql_cut('agency_zip', AGENT_WIDTHS)} AS agency_zip,
+    {_sql_cut('license_number', AGENT_WIDTHS)} AS license_number, {_sql_cut('licensed_states', AGENT_WIDTHS)} AS licensed_states,
+    {_sql_cut('line_of_business', AGENT_WIDTHS)} AS line_of_business,
+    {_sql_date('hire_date')} AS hire_date, {_sql_date('termination_date')} AS termination_date,
+    CASE WHEN UPPER(TRIM(is_active)) = 'TRUE' THEN 1 ELSE 0 END AS is_active,
+    {_sql_int('ytd_policies_written', [''])} AS ytd_policies_written,
+    {_sql_money('ytd_premium_written', [''])} AS ytd_premium_written,
+    {_sql_date('created_date')} AS created_date, {_sql_date('modified_date')} AS modified_date,
+    DATE '2025-02-01' AS silver_load_date,
+    ROW_NUMBER() OVER (
+      PARTITION BY {_sql_cut('agent_id', AGENT_WIDTHS)}
+      ORDER BY {_sql_date('modified_date')} DESC NULLS LAST, {_sql_raw_order(AGENT_SOURCE_COLUMNS)}
+    ) AS _rank
+  FROM agents
+  WHERE TRIM(agent_id) <> ''
+) WHERE _rank = 1
+"""
+
+SILVER_COVERAGE_SQL = """
+SELECT coverage_id, coverage_name, line_of_business, coverage_type, min_limit, max_limit, min_deductible,
+       max_deductible, effective_date, is_active, policy_admin_code, created_date, modified_date,
+       DATE '2025-02-01' AS silver_load_date
+FROM coverages
+"""

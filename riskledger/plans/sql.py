@@ -7,8 +7,33 @@ names (``claims``, ``policies``, ``customer_docs``, ``agents``,
 
 from __future__ import annotations
 
-from riskledger.plans import silver
+from riskledger.plans import reports, silver
 
 REFERENCE_SQL: dict[str, str] = {
     "silver_claims": silver.SILVER_CLAIMS_SQL,
+    "silver_policy": silver.SILVER_POLICY_SQL,
+    "silver_customer": silver.SILVER_CUSTOMER_SQL,
+    "silver_agent": silver.SILVER_AGENT_SQL,
+    "silver_coverage": silver.SILVER_COVERAGE_SQL,
+    "loss_ratio_by_line": reports.LOSS_RATIO_BY_LINE_SQL,
+    "loss_ratio_by_state": reports.LOSS_RATIO_BY_STATE_SQL,
+    "agent_scorecard": reports.AGENT_SCORECARD_SQL,
+    "customer_summary": reports.CUSTOMER_SUMMARY_SQL,
+    "claim_frequency_by_risk_tier": reports.CLAIM_FREQUENCY_BY_RISK_TIER_SQL,
+    "claims_by_coverage": reports.CLAIMS_BY_COVERAGE_SQL,
+    "cancellations_by_reason_month": reports.CANCELLATIONS_BY_REASON_MONTH_SQL,
+    "top_policies_by_incurred": reports.TOP_POLICIES_BY_INCURRED_SQL,
+    "adjuster_workload": reports.ADJUSTER_WORKLOAD_SQL,
+    "catastrophe_event_summary": reports.CATASTROPHE_EVENT_SUMMARY_SQL,
+    "fnol_lag_by_peril": reports.FNOL_LAG_BY_PERIL_SQL,
+    "settlement_days_by_peril": reports.SETTLEMENT_DAYS_BY_PERIL_SQL,
+    "executive_kpis": reports.EXECUTIVE_KPIS_SQL,
+    "claims_kpis": reports.CLAIMS_KPIS_SQL,
+    "policies_by_line": reports.POLICIES_BY_LINE_SQL,
+    "policies_by_status": reports.POLICIES_BY_STATUS_SQL,
+    "premium_by_state": reports.PREMIUM_BY_STATE_SQL,
+    "claims_by_status": reports.CLAIMS_BY_STATUS_SQL,
+    "claims_by_month": reports.CLAIMS_BY_MONTH_SQL,
+    "claims_by_peril": reports.CLAIMS_BY_PERIL_SQL,
+    "fraud_cat_by_status": reports.FRAUD_CAT_BY_STATUS_SQL,
 }
