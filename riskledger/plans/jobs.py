@@ -510,3 +510,39 @@ def approx_fnol_lag_percentiles_job(spark: SparkSession, source_dir: str) -> Dat
 
 def sample_claims_for_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.sample_claims_for_audit(_claims(spark, source_dir))
+
+
+# --- learned scores ------------------------------------------------------------------------
+
+
+def _save_metric(spark: SparkSession, wh: Warehouse, name: str, value: float) -> None:
+    """Keeps a model's hold-out quality beside its output, for audit."""
+    metric = spark.createDataFrame([(name, float(value) if value is not None else None, RUN_DATE)],
+                                   "metric string, value double, run_date date")
+    metric.write.mode("append").parquet(f"{wh.root}/models/metrics")
+
+
+def fraud_scoring_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud likelihood of every silver claim, learned from the known fraud labels."""
+    from riskledger.plans import models
+
+    policies, claims = _silver_pc(spark, source_dir)
+    wh = _warehouse(spark, "fraud-scoring")
+    scores, auc = models.fraud_scores(claims, policies)
+    _save_metric(spark, wh, "fraud_holdout_auc", auc)
+    path = f"{wh.root}/models/fraud_scores"
+    scores.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def settlement_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast settlement of every open claim, learned from closed claims."""
+    from riskledger.plans import models
+
+    claims = _claims(spark, source_dir)
+    wh = _warehouse(spark, "settlement-forecast")
+    forecasts, mdape = models.settlement_forecasts(claims)
+    _save_metric(spark, wh, "settlement_holdout_mdape", mdape)
+    path = f"{wh.root}/models/settlement_forecasts"
+    forecasts.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

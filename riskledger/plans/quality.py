@@ -175,16 +175,22 @@ def check_source_constraints(policies: DataFrame, claims: DataFrame) -> DataFram
 
 
 def load_reconciliation(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Per entity: bronze rows, distinct non-blank keys and silver rows."""
+    """Per entity: bronze rows, distinct non-blank keys and silver rows.
+
+    Bronze keys and silver rows are stacked and counted in one aggregate.
+    """
     parts = []
     for entity, df in bronze.items():
         key = F.col(BRONZE_KEYS[entity])
-        b = df.agg(
-            F.count(F.lit(1)).alias("bronze_rows"),
-            F.count_distinct(F.when(~is_blank(key), key)).alias("distinct_keys"),
+        stacked = df.select(F.lit(True).alias("_bronze"), key.alias("_key")).unionByName(
+            silver[SILVER_OF_BRONZE[entity]].select(F.lit(False).alias("_bronze"), F.lit(None).cast("string").alias("_key"))
         )
-        s = silver[SILVER_OF_BRONZE[entity]].agg(F.count(F.lit(1)).alias("silver_rows"))
-        parts.append(b.crossJoin(s).select(F.lit(entity).alias("entity"), "bronze_rows", "distinct_keys", "silver_rows"))
+        counted = stacked.agg(
+            F.count_if("_bronze").cast("long").alias("bronze_rows"),
+            F.count_distinct(F.when(F.col("_bronze") & ~is_blank("_key"), F.col("_key"))).alias("distinct_keys"),
+            F.count_if(~F.col("_bronze")).cast("long").alias("silver_rows"),
+        )
+        parts.append(counted.select(F.lit(entity).alias("entity"), "bronze_rows", "distinct_keys", "silver_rows"))
     return union_batches(*parts)
 
 
@@ -216,10 +222,15 @@ def defect_census(
         F.count_if(is_blank(F.col("address.zipcode"))).cast("long").alias("null_zip"),
         F.count_if(sentinel("profile.creditScore", CREDIT_SCORE_SENTINELS)).cast("long").alias("invalid_credit_score"),
     )
-    claims = (
-        orphans.agg(F.count(F.lit(1)).alias("orphaned_claims"))
-        .crossJoin(on_cancelled.agg(F.count(F.lit(1)).alias("cancelled_policy_claims")))
-        .crossJoin(claims_raw.agg(F.count_if(sentinel("reserve_amount", RESERVE_SENTINELS)).cast("long").alias("null_reserve")))
+    tagged = union_batches(
+        orphans.select(F.lit("orphaned_claims").alias("_issue"), F.lit(None).cast("string").alias("reserve_amount")),
+        on_cancelled.select(F.lit("cancelled_policy_claims").alias("_issue"), F.lit(None).cast("string").alias("reserve_amount")),
+        claims_raw.select(F.lit("raw").alias("_issue"), "reserve_amount"),
+    )
+    claims = tagged.agg(
+        F.count_if(F.col("_issue") == "orphaned_claims").cast("long").alias("orphaned_claims"),
+        F.count_if(F.col("_issue") == "cancelled_policy_claims").cast("long").alias("cancelled_policy_claims"),
+        F.count_if((F.col("_issue") == "raw") & sentinel("reserve_amount", RESERVE_SENTINELS)).cast("long").alias("null_reserve"),
     )
     policy = policies_raw.agg(
         F.count_if(sentinel("underwriting_score", UNDERWRITING_SENTINELS)).cast("long").alias("invalid_underwriting_score")

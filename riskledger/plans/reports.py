@@ -220,16 +220,31 @@ def settlement_days_by_peril(claims: DataFrame) -> DataFrame:
 
 
 def executive_kpis(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """Headline figures: premium, counts, loss ratio, open claims, mean days to settle."""
-    p = policies.agg(_money_sum("annual_premium").alias("total_premium"), F.count(F.lit(1)).alias("total_policies"))
-    c = claims.agg(
-        F.count(F.lit(1)).alias("total_claims"),
+    """Headline figures: premium, counts, loss ratio, open claims, mean days to settle.
+
+    Policies and claims are stacked into one narrow frame and summed in a
+    single global aggregate, so no join is needed to put both in one row.
+    """
+    stacked = policies.select(
+        F.lit(True).alias("_is_policy"), "annual_premium",
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("settlement_amount", "decimal(15,2)"), ("claim_status", "string"), ("_days", "int")]],
+    ).unionByName(
+        claims.select(
+            F.lit(False).alias("_is_policy"), F.lit(None).cast("decimal(15,2)").alias("annual_premium"),
+            "settlement_amount", "claim_status", settlement_days(claims).alias("_days"),
+        )
+    )
+    is_claim = ~F.col("_is_policy")
+    out = stacked.agg(
+        _money_sum("annual_premium").alias("total_premium"),
+        F.count_if(F.col("_is_policy")).cast("long").alias("total_policies"),
+        F.count_if(is_claim).cast("long").alias("total_claims"),
         _money_sum("settlement_amount").alias("total_settlement"),
-        F.count_if(F.col("claim_status") == "Open").cast("long").alias("open_claims"),
-        F.avg(settlement_days(claims)).alias("avg_settlement_days"),
+        F.count_if(is_claim & (F.col("claim_status") == "Open")).cast("long").alias("open_claims"),
+        F.avg("_days").alias("avg_settlement_days"),
     )
-    # Both sides are single-row global aggregates.
-    return p.crossJoin(c).select(
+    return out.select(
         "total_premium",
         "total_policies",
         "total_claims",
