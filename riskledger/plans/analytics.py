@@ -281,3 +281,97 @@ def sample_claims_for_audit(claims: DataFrame, rate: float = 0.02, seed: int = 2
         "claim_id", "policy_id", "peril_type", "claim_status", "reserve_amount", "fraud_flag", reason.alias("sample_reason")
     )
     return out.where(F.col("sample_reason").isNotNull())
+
+
+# --- reference SQL (DuckDB) over the raw views, built on the replayed history SQL ----
+
+
+def _reference_sql() -> dict[str, str]:
+    from riskledger.plans.replay import DIM_POLICY_HISTORY_SQL as DIM, FACT_CLAIMS_HISTORY_SQL as FACT
+    from riskledger.plans.reports import _with_silver
+
+    w = "WINDOW w AS (PARTITION BY claim_id ORDER BY scd_start_date, scd_end_date)"
+    lifecycle = f"""
+SELECT claim_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version_no, scd_start_date, claim_status,
+       LAG(claim_status) OVER w AS previous_status,
+       CASE WHEN LAG(claim_status) OVER w IN ('Closed', 'Denied')
+             AND NOT COALESCE(claim_status IN ('Closed', 'Denied'), FALSE) THEN 1 ELSE 0 END AS is_reopening
+FROM ({FACT}) {w}"""
+    triangle = f"""
+SELECT CAST(YEAR(loss_date) AS INTEGER) AS accident_year, CAST(v - YEAR(loss_date) + 1 AS INTEGER) AS development_year,
+       COUNT(*) AS claim_count, CAST(SUM(COALESCE(settlement_amount, 0)) AS DECIMAL(25,2)) AS paid_total,
+       CAST(SUM(COALESCE(reserve_amount, 0)) AS DECIMAL(25,2)) AS reserve_total
+FROM ({FACT}) f JOIN (SELECT CAST(range AS INTEGER) AS v FROM range(2019, 2025)) y
+  ON f.scd_start_date <= MAKE_DATE(v, 12, 31) AND MAKE_DATE(v, 12, 31) < f.scd_end_date
+WHERE loss_date IS NOT NULL AND loss_date <= MAKE_DATE(v, 12, 31)
+GROUP BY 1, 2"""
+    in_force = f"""
+SELECT e.month_end, COUNT(d.policy_id) AS policies_in_force,
+       CAST(COALESCE(SUM(COALESCE(d.annual_premium, 0)), 0) AS DECIMAL(25,2)) AS premium_in_force
+FROM (SELECT CAST(LAST_DAY(CAST(range AS DATE)) AS DATE) AS month_end
+      FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)) e
+LEFT JOIN ({DIM}) d ON d.policy_status = 'Active' AND d.scd_start_date <= e.month_end AND e.month_end < d.scd_end_date
+GROUP BY e.month_end"""
+    movements = f"""
+SELECT CAST(DATE_TRUNC('month', scd_start_date) AS DATE) AS month_start, COUNT(*) AS versions,
+       CAST(SUM(COALESCE(reserve_amount, 0) - COALESCE(prev, 0)) AS DECIMAL(25,2)) AS reserve_change
+FROM (SELECT *, LAG(COALESCE(reserve_amount, 0)) OVER w AS prev FROM ({FACT}) {w}) GROUP BY 1"""
+    pw = "WINDOW w AS (PARTITION BY policy_id ORDER BY scd_start_date, scd_end_date)"
+    changes = f"""
+SELECT policy_id, scd_start_date, premium_changed, status_changed, limit_changed, old_premium, new_premium FROM (
+  SELECT policy_id, scd_start_date, ROW_NUMBER() OVER w > 1 AS has_prev,
+         annual_premium IS DISTINCT FROM LAG(annual_premium) OVER w AS premium_changed,
+         policy_status IS DISTINCT FROM LAG(policy_status) OVER w AS status_changed,
+         coverage_limit IS DISTINCT FROM LAG(coverage_limit) OVER w AS limit_changed,
+         LAG(annual_premium) OVER w AS old_premium, annual_premium AS new_premium
+  FROM ({DIM}) {pw}
+) WHERE has_prev"""
+    durations = f"""
+SELECT claim_id, claim_status,
+       CAST(SUM(GREATEST(LEAST(scd_end_date, DATE '2025-02-01') - scd_start_date, 0)) AS BIGINT) AS days_in_status,
+       CAST(COUNT(*) AS INTEGER) AS version_count
+FROM ({FACT}) GROUP BY claim_id, claim_status"""
+    reopened = f"""
+SELECT claim_id, CAST(COUNT(*) FILTER (WHERE is_reopening = 1) AS INTEGER) AS reopen_count,
+       MIN(scd_start_date) FILTER (WHERE is_reopening = 1) AS first_reopened,
+       ARG_MAX_NULL(claim_status, version_no) AS current_status
+FROM ({lifecycle}) GROUP BY claim_id HAVING COUNT(*) FILTER (WHERE is_reopening = 1) > 0"""
+    dim_customer = _with_silver("""
+SELECT * EXCLUDE (source_system, silver_load_date), DATE '2025-02-01' AS gold_load_date FROM silver_customer
+WHERE customer_id IS NOT NULL""")
+    dim_agent = _with_silver("""
+SELECT agent_id, agent_first_name, agent_last_name, agent_email, agent_phone, agency_name, agency_city, agency_state,
+       agency_zip, license_number, line_of_business, is_active, hire_date, termination_date, DATE '2025-02-01' AS gold_load_date
+FROM silver_agent WHERE agent_id IS NOT NULL""")
+    dim_coverage = """
+SELECT coverage_id, coverage_name, line_of_business, coverage_type, min_limit, max_limit, min_deductible, max_deductible,
+       effective_date, CAST(is_active AS INTEGER) AS is_active, DATE '2025-02-01' AS gold_load_date FROM coverages"""
+    star = f"""
+WITH dc AS ({dim_customer}), da AS ({dim_agent}), dv AS ({dim_coverage})
+SELECT f.claim_id, f.policy_id, f.customer_id, f.agent_id, f.coverage_id, f.peril_type, f.claim_status, f.reserve_amount,
+       f.settlement_amount, f.loss_date, p.line_of_business, p.policy_status, p.annual_premium, p.risk_state,
+       c.risk_tier, c.address_state, a.agency_name, v.coverage_name, v.coverage_type
+FROM ({FACT}) f
+LEFT JOIN ({DIM}) p ON p.policy_id = f.policy_id AND p.is_current = 1
+LEFT JOIN dc c ON c.customer_id = f.customer_id
+LEFT JOIN da a ON a.agent_id = f.agent_id
+LEFT JOIN dv v ON v.coverage_id = f.coverage_id
+WHERE f.is_current = 1"""
+    return {
+        "policy_snapshot_as_of": f"SELECT * FROM ({DIM}) WHERE scd_start_date <= DATE '2023-12-31' AND DATE '2023-12-31' < scd_end_date",
+        "claims_snapshot_as_of": f"SELECT * FROM ({FACT}) WHERE scd_start_date <= DATE '2023-12-31' AND DATE '2023-12-31' < scd_end_date",
+        "claim_lifecycle": lifecycle,
+        "reopened_claims": reopened,
+        "loss_development_triangle": triangle,
+        "premium_in_force_by_month": in_force,
+        "reserve_movements_by_month": movements,
+        "policy_version_changes": changes,
+        "claim_status_durations": durations,
+        "dim_customer": dim_customer,
+        "dim_agent": dim_agent,
+        "dim_coverage": dim_coverage,
+        "claims_star": star,
+    }
+
+
+REFERENCE_SQL = _reference_sql()

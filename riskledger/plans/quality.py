@@ -300,3 +300,95 @@ def late_arriving_changes(batches: DataFrame, table_name: str, key: str) -> Data
     marked = with_load_marks(rows, "_day", "modified_date", initial=None)
     late = marked.where(F.col("modified_date").isNotNull() & (F.col("modified_date") <= F.col("mark_date")))
     return late.select(F.lit(table_name).alias("table_name"), "record_id", "modified_date", "batch_ts", "mark_date")
+
+
+# --- reference SQL (DuckDB) over the raw views ------------------------------------
+
+
+def _with_silver(body: str) -> str:
+    from riskledger.plans.reports import _with_silver as with_silver
+
+    return with_silver(body)
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR TRIM({c}) = '')"
+
+
+def _bronze_profile_sql(entity: str, table: str, key: str, extra_fail: str = "FALSE") -> str:
+    return f"""
+SELECT '{entity}' AS table_name, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE {_blank(key)}) AS null_pk,
+       COUNT(*) - COUNT(DISTINCT {key}) AS duplicate_pk,
+       CASE WHEN COUNT(*) = 0 OR COUNT(*) FILTER (WHERE {_blank(key)}) > 0 OR {extra_fail} THEN 'FAIL' ELSE 'PASS' END
+         AS check_status
+FROM {table}"""
+
+
+VALIDATE_BRONZE_SQL = " UNION ALL ".join([
+    _bronze_profile_sql("coverage", "coverages", "coverage_id"),
+    _bronze_profile_sql("agent", "agents", "agent_id"),
+    _bronze_profile_sql("customer", "customer_docs", "id"),
+    _bronze_profile_sql("policy", "policies", "policy_id", f"COUNT(*) FILTER (WHERE {_blank('customer_id')}) > 0"),
+    _bronze_profile_sql("claims", "claims", "claim_id"),
+])
+
+VALIDATE_SILVER_SQL = _with_silver(" UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE {_blank(k)}) AS null_pk,
+       CASE WHEN COUNT(*) = 0 OR COUNT(*) FILTER (WHERE {_blank(k)}) > 0 THEN 'FAIL' ELSE 'PASS' END AS check_status
+FROM {t}""" for t, k in SILVER_KEYS.items()
+))
+
+ORPHAN_CLAIMS_SQL = _with_silver("""
+SELECT claim_id, policy_id, claim_status, is_orphaned_claim FROM silver_claims c
+WHERE NOT EXISTS (SELECT 1 FROM silver_policy p WHERE p.policy_id = c.policy_id)""")
+
+CLAIMS_ON_CANCELLED_POLICIES_SQL = _with_silver("""
+SELECT c.claim_id, c.policy_id, c.claim_status, c.loss_date, p.cancellation_date
+FROM silver_claims c JOIN silver_policy p ON p.policy_id = c.policy_id WHERE p.policy_status = 'Cancelled'""")
+
+DEFECT_CENSUS_SQL = _with_silver("""
+SELECT 'customer' AS table_name, 'duplicate_records' AS issue, COUNT(*) - COUNT(DISTINCT id) AS issue_count FROM customer_docs
+UNION ALL SELECT 'customer', 'null_phone', COUNT(*) FILTER (WHERE phone IS NULL OR TRIM(phone) = '') FROM customer_docs
+UNION ALL SELECT 'customer', 'null_zip', COUNT(*) FILTER (WHERE address.zipcode IS NULL OR TRIM(address.zipcode) = '')
+  FROM customer_docs
+UNION ALL SELECT 'customer', 'invalid_credit_score',
+  COUNT(*) FILTER (WHERE UPPER(TRIM(profile.creditScore)) IN ('N/A', 'UNKNOWN', 'NULL')) FROM customer_docs
+UNION ALL SELECT 'claims', 'orphaned_claims', COUNT(*) FROM silver_claims c
+  WHERE NOT EXISTS (SELECT 1 FROM silver_policy p WHERE p.policy_id = c.policy_id)
+UNION ALL SELECT 'claims', 'cancelled_policy_claims', COUNT(*) FROM silver_claims c
+  JOIN silver_policy p ON p.policy_id = c.policy_id WHERE p.policy_status = 'Cancelled'
+UNION ALL SELECT 'claims', 'null_reserve', COUNT(*) FILTER (WHERE UPPER(TRIM(reserve_amount)) IN ('N/A', 'UNKNOWN')) FROM claims
+UNION ALL SELECT 'policy', 'invalid_underwriting_score',
+  COUNT(*) FILTER (WHERE UPPER(TRIM(underwriting_score)) IN ('N/A', 'UNKNOWN')) FROM policies""")
+
+DUPLICATE_CUSTOMER_DOCUMENTS_SQL = """
+SELECT id AS customer_id, COUNT(*) AS doc_count, COUNT(DISTINCT d) AS version_count,
+       MAX(TRY_CAST(meta.modifiedDate AS DATE)) AS latest_modified
+FROM (SELECT id, meta, d FROM customer_docs d) WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1"""
+
+LOAD_RECONCILIATION_SQL = _with_silver(" UNION ALL ".join(
+    f"""SELECT '{e}' AS entity, (SELECT COUNT(*) FROM {t}) AS bronze_rows,
+       (SELECT COUNT(DISTINCT {k}) FROM {t} WHERE NOT {_blank(k)}) AS distinct_keys,
+       (SELECT COUNT(*) FROM {s}) AS silver_rows"""
+    for e, t, k, s in [
+        ("coverage", "coverages", "coverage_id", "silver_coverage"),
+        ("agent", "agents", "agent_id", "silver_agent"),
+        ("customer", "customer_docs", "id", "silver_customer"),
+        ("policy", "policies", "policy_id", "silver_policy"),
+        ("claims", "claims", "claim_id", "silver_claims"),
+    ]
+))
+
+
+def _late_sql(table: str, name: str, key: str) -> str:
+    md = f"TRY_CAST(NULLIF(TRIM(modified_date), '') AS DATE)"
+    day = "CAST(batch_ts AT TIME ZONE 'UTC' AS DATE)"
+    return f"""
+SELECT '{name}' AS table_name, r.{key} AS record_id, r.md AS modified_date, r.batch_ts, m.mark_date
+FROM (SELECT {key}, {md} AS md, batch_ts, {day} AS day FROM {table}) r
+JOIN (SELECT day, MAX(day_max) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_date
+      FROM (SELECT {day} AS day, MAX({md}) AS day_max FROM {table} GROUP BY 1)) m USING (day)
+WHERE r.md IS NOT NULL AND r.md <= m.mark_date"""
+
+
+LATE_ARRIVING_CHANGES_SQL = _late_sql("policies", "policies", "policy_id") + " UNION ALL " + _late_sql("claims", "claims", "claim_id")

@@ -49,8 +49,9 @@ _ANY_DAY = dt.date(1900, 1, 1)
 
 
 def _loaded(prepared: DataFrame) -> DataFrame:
-    rows = prepared.where("_has_key").withColumn(DAY, utc_date("_batch_ts"))
-    return loaded_rows(rows, DAY, "modified_date")
+    # Marks come from every landed row; rows with a blank key are dropped after.
+    rows = prepared.withColumn(DAY, utc_date("_batch_ts"))
+    return loaded_rows(rows, DAY, "modified_date").where("_has_key")
 
 
 def loaded_claims(raw_claims: DataFrame) -> DataFrame:
@@ -106,3 +107,86 @@ def fact_claims_history(raw_claims: DataFrame, raw_policies: DataFrame) -> DataF
     intervals = state_intervals(policy_states(raw_policies), ["policy_id"], DAY)
     enriched = as_of_join(versions, intervals, "policy_id", DAY, ["customer_id", "agent_id", "coverage_id"])
     return enriched.withColumn("gold_load_date", F.col(DAY)).select(*FACT_CLAIMS.fieldNames())
+
+
+# --- reference SQL (DuckDB) for the replayed tables ----------------------------------
+
+
+def _loaded_sql(cleaned: str) -> str:
+    return f"""
+SELECT c.* FROM ({cleaned}) c JOIN (
+  SELECT _day, COALESCE(MAX(day_max) OVER (ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                        DATE '1900-01-01') AS mark_date
+  FROM (SELECT _day, MAX(modified_date) AS day_max FROM ({cleaned}) GROUP BY _day)
+) m USING (_day)
+WHERE c._has_key AND c.modified_date > GREATEST(m.mark_date, DATE '1900-01-01')"""
+
+
+def _states_sql(cleaned: str, key: str, order: str) -> str:
+    return f"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {key}, _day ORDER BY {order}) AS _rank FROM ({_loaded_sql(cleaned)})
+) WHERE _rank = 1"""
+
+
+def _versions_sql(states: str, key: str, changed: str) -> str:
+    return f"""
+SELECT *, _day AS scd_start_date,
+       COALESCE(LEAD(_day) OVER (PARTITION BY {key} ORDER BY _day), DATE '9999-12-31') AS scd_end_date,
+       CASE WHEN LEAD(_day) OVER (PARTITION BY {key} ORDER BY _day) IS NULL THEN 1 ELSE 0 END AS is_current,
+       _day AS gold_load_date
+FROM (
+  SELECT *, ROW_NUMBER() OVER w = 1 OR {changed} AS _opens FROM ({states}) s
+  WINDOW w AS (PARTITION BY {key} ORDER BY _day)
+) WHERE _opens"""
+
+
+def _lagged(c: str, key: str, default: str | None = None) -> str:
+    prev = f"LAG({c}) OVER (PARTITION BY {key} ORDER BY _day)"
+    if default is None:
+        return f"({c} IS DISTINCT FROM {prev})"
+    return f"(COALESCE({c}, {default}) IS DISTINCT FROM COALESCE({prev}, {default}))"
+
+
+def _silver_daily_sql(cleaned: str, key: str, columns: str, order: str) -> str:
+    return f"""
+SELECT {columns}, _day AS silver_load_date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank FROM ({_loaded_sql(cleaned)})
+) WHERE _rank = 1"""
+
+
+def _reference_sql():
+    from riskledger.plans import silver as S
+
+    policy_states = _states_sql(S.POLICIES_CLEANED_SQL, "policy_id", S.POLICY_ORDER_SQL)
+    claim_states = _states_sql(S.CLAIMS_CLEANED_SQL, "claim_id", S.CLAIM_ORDER_SQL)
+    policy_changed = " OR ".join(_lagged(c, "policy_id") for c in ["annual_premium", "policy_status", "coverage_limit"])
+    claim_changed = " OR ".join([
+        _lagged("claim_status", "claim_id"), _lagged("reserve_amount", "claim_id", "0"),
+        _lagged("settlement_amount", "claim_id", "0"), _lagged("fraud_flag", "claim_id", "'N'"),
+    ])
+    dim_policy = f"SELECT {', '.join(DIM_POLICY.fieldNames())} FROM ({_versions_sql(policy_states, 'policy_id', policy_changed)})"
+    intervals = f"""
+SELECT policy_id AS _p_id, customer_id AS _p_customer, agent_id AS _p_agent, coverage_id AS _p_coverage, _day AS valid_from,
+       COALESCE(LEAD(_day) OVER (PARTITION BY policy_id ORDER BY _day), DATE '9999-12-31') AS valid_to
+FROM ({policy_states})"""
+    fact_cols = ", ".join(
+        {"customer_id": "_p_customer AS customer_id", "agent_id": "_p_agent AS agent_id",
+         "coverage_id": "_p_coverage AS coverage_id"}.get(c, f"v.{c}") for c in FACT_CLAIMS.fieldNames()
+    )
+    fact = f"""
+SELECT {fact_cols} FROM ({_versions_sql(claim_states, 'claim_id', claim_changed)}) v
+LEFT JOIN ({intervals}) i ON i._p_id = v.policy_id AND v._day >= i.valid_from AND v._day < i.valid_to"""
+    return {
+        "silver_claims_daily": _silver_daily_sql(S.CLAIMS_CLEANED_SQL, "claim_id", S.CLAIM_COLUMNS_SQL, S.CLAIM_ORDER_SQL),
+        "silver_policy_daily": _silver_daily_sql(S.POLICIES_CLEANED_SQL, "policy_id", S.POLICY_COLUMNS_SQL, S.POLICY_ORDER_SQL),
+        "dim_policy": dim_policy,
+        "fact_claims": fact,
+    }
+
+
+_SQL = _reference_sql()
+SILVER_CLAIMS_DAILY_SQL = _SQL["silver_claims_daily"]
+SILVER_POLICY_DAILY_SQL = _SQL["silver_policy_daily"]
+DIM_POLICY_HISTORY_SQL = _SQL["dim_policy"]
+FACT_CLAIMS_HISTORY_SQL = _SQL["fact_claims"]

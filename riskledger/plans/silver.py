@@ -280,38 +280,44 @@ def _sql_raw_order(columns: list[str]) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
 
 
+def _sql_raw_columns(columns: list[str]) -> str:
+    return ", ".join(f"{c} AS _r_{c}" for c in columns)
+
+
+# Every landed claim row cleaned, with its landing time, landing day (UTC), key flag and raw text.
+CLAIMS_CLEANED_SQL = f"""
+SELECT
+  SUBSTRING(claim_id, 1, 15) AS claim_id, SUBSTRING(claim_number, 1, 25) AS claim_number,
+  SUBSTRING(policy_id, 1, 15) AS policy_id,
+  {_sql_date('loss_date')} AS loss_date, {_sql_date('fnol_date')} AS fnol_date,
+  {_sql_date('reported_date')} AS reported_date,
+  SUBSTRING(peril_type, 1, 50) AS peril_type, SUBSTRING(loss_description, 1, 200) AS loss_description,
+  SUBSTRING(claim_status, 1, 20) AS claim_status,
+  {_sql_money('reserve_amount', RESERVE_SENTINELS)} AS reserve_amount,
+  {_sql_money('settlement_amount', RESERVE_SENTINELS)} AS settlement_amount,
+  {_sql_date('close_date')} AS close_date,
+  CASE WHEN TRIM(adjuster_id) <> '' THEN SUBSTRING(adjuster_id, 1, 10) END AS adjuster_id,
+  CASE WHEN TRIM(adjuster_notes) <> '' THEN SUBSTRING(adjuster_notes, 1, 300) END AS adjuster_notes,
+  SUBSTRING(subrogation_flag, 1, 1) AS subrogation_flag, SUBSTRING(fraud_flag, 1, 1) AS fraud_flag,
+  CASE WHEN TRIM(cat_event_name) <> '' THEN SUBSTRING(cat_event_name, 1, 50) END AS cat_event_name,
+  SUBSTRING(litigation_flag, 1, 1) AS litigation_flag,
+  CAST({_sql_date('fnol_date')} - {_sql_date('loss_date')} AS INTEGER) AS fnol_lag_days,
+  CASE WHEN SUBSTRING(policy_id, 1, 15) LIKE 'POL9%' THEN 'Y' ELSE 'N' END AS is_orphaned_claim,
+  {_sql_date('created_date')} AS created_date, {_sql_date('modified_date')} AS modified_date,
+  batch_ts AS _batch_ts, CAST(batch_ts AT TIME ZONE 'UTC' AS DATE) AS _day,
+  COALESCE(TRIM(claim_id) <> '', FALSE) AS _has_key, {_sql_raw_columns(CLAIM_SOURCE_COLUMNS)}
+FROM claims
+"""
+
+CLAIM_COLUMNS_SQL = ", ".join(f.name for f in SILVER_CLAIMS.fields if f.name != "silver_load_date")
+CLAIM_ORDER_SQL = "modified_date DESC NULLS LAST, _batch_ts DESC NULLS LAST, " + _sql_raw_order(
+    ["_r_" + c for c in CLAIM_SOURCE_COLUMNS]
+)
+
 SILVER_CLAIMS_SQL = f"""
-SELECT claim_id, claim_number, policy_id, loss_date, fnol_date, reported_date, peril_type,
-       loss_description, claim_status, reserve_amount, settlement_amount, close_date, adjuster_id,
-       adjuster_notes, subrogation_flag, fraud_flag, cat_event_name, litigation_flag, fnol_lag_days,
-       is_orphaned_claim, created_date, modified_date, silver_load_date
-FROM (
-  SELECT
-    SUBSTRING(c.claim_id, 1, 15) AS claim_id, SUBSTRING(c.claim_number, 1, 25) AS claim_number,
-    SUBSTRING(c.policy_id, 1, 15) AS policy_id,
-    {_sql_date('c.loss_date')} AS loss_date, {_sql_date('c.fnol_date')} AS fnol_date,
-    {_sql_date('c.reported_date')} AS reported_date,
-    SUBSTRING(c.peril_type, 1, 50) AS peril_type, SUBSTRING(c.loss_description, 1, 200) AS loss_description,
-    SUBSTRING(c.claim_status, 1, 20) AS claim_status,
-    {_sql_money('c.reserve_amount', RESERVE_SENTINELS)} AS reserve_amount,
-    {_sql_money('c.settlement_amount', RESERVE_SENTINELS)} AS settlement_amount,
-    {_sql_date('c.close_date')} AS close_date,
-    CASE WHEN TRIM(c.adjuster_id) <> '' THEN SUBSTRING(c.adjuster_id, 1, 10) END AS adjuster_id,
-    CASE WHEN TRIM(c.adjuster_notes) <> '' THEN SUBSTRING(c.adjuster_notes, 1, 300) END AS adjuster_notes,
-    SUBSTRING(c.subrogation_flag, 1, 1) AS subrogation_flag, SUBSTRING(c.fraud_flag, 1, 1) AS fraud_flag,
-    CASE WHEN TRIM(c.cat_event_name) <> '' THEN SUBSTRING(c.cat_event_name, 1, 50) END AS cat_event_name,
-    SUBSTRING(c.litigation_flag, 1, 1) AS litigation_flag,
-    CAST({_sql_date('c.fnol_date')} - {_sql_date('c.loss_date')} AS INTEGER) AS fnol_lag_days,
-    CASE WHEN SUBSTRING(c.policy_id, 1, 15) LIKE 'POL9%' THEN 'Y' ELSE 'N' END AS is_orphaned_claim,
-    {_sql_date('c.created_date')} AS created_date, {_sql_date('c.modified_date')} AS modified_date,
-    DATE '2025-02-01' AS silver_load_date,
-    ROW_NUMBER() OVER (
-      PARTITION BY SUBSTRING(c.claim_id, 1, 15)
-      ORDER BY {_sql_date('c.modified_date')} DESC NULLS LAST, c.batch_ts DESC NULLS LAST,
-               {_sql_raw_order(['c.' + x for x in CLAIM_SOURCE_COLUMNS])}
-    ) AS _rank
-  FROM claims c
-  WHERE TRIM(c.claim_id) <> '' AND {_sql_date('c.modified_date')} > DATE '1900-01-01'
+SELECT {CLAIM_COLUMNS_SQL}, DATE '2025-02-01' AS silver_load_date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY claim_id ORDER BY {CLAIM_ORDER_SQL}) AS _rank
+  FROM ({CLAIMS_CLEANED_SQL}) WHERE _has_key AND modified_date > DATE '1900-01-01'
 ) WHERE _rank = 1
 """
 
@@ -325,31 +331,37 @@ def _sql_int(c: str, sentinels: list[str]) -> str:
     return f"CASE WHEN {c} IS NULL OR UPPER(TRIM({c})) IN ({words}) THEN NULL ELSE CAST(TRIM({c}) AS INTEGER) END"
 
 
+# Every landed policy row cleaned, with its landing time, landing day (UTC), key flag and raw text.
+POLICIES_CLEANED_SQL = f"""
+SELECT
+  {_sql_cut('policy_id', POLICY_WIDTHS)} AS policy_id, {_sql_cut('policy_number', POLICY_WIDTHS)} AS policy_number,
+  {_sql_cut('customer_id', POLICY_WIDTHS)} AS customer_id, {_sql_cut('agent_id', POLICY_WIDTHS)} AS agent_id,
+  {_sql_cut('coverage_id', POLICY_WIDTHS)} AS coverage_id, {_sql_cut('line_of_business', POLICY_WIDTHS)} AS line_of_business,
+  {_sql_cut('policy_status', POLICY_WIDTHS)} AS policy_status,
+  {_sql_date('effective_date')} AS effective_date, {_sql_date('expiration_date')} AS expiration_date,
+  {_sql_int('policy_term_months', [''])} AS policy_term_months,
+  {_sql_money('annual_premium', [''])} AS annual_premium, {_sql_money('monthly_premium', [''])} AS monthly_premium,
+  {_sql_money('deductible', [''])} AS deductible, {_sql_money('coverage_limit', [''])} AS coverage_limit,
+  {_sql_cut('payment_plan', POLICY_WIDTHS)} AS payment_plan, {_sql_date('cancellation_date')} AS cancellation_date,
+  CASE WHEN TRIM(cancellation_reason) <> '' THEN SUBSTRING(cancellation_reason, 1, 50) END AS cancellation_reason,
+  CASE WHEN underwriting_score IS NULL OR UPPER(TRIM(underwriting_score)) IN ('N/A', 'UNKNOWN', '') THEN NULL
+       ELSE CAST(TRUNC(CAST(TRIM(underwriting_score) AS DOUBLE)) AS INTEGER) END AS underwriting_score,
+  {_sql_cut('risk_state', POLICY_WIDTHS)} AS risk_state,
+  {_sql_date('created_date')} AS created_date, {_sql_date('modified_date')} AS modified_date,
+  batch_ts AS _batch_ts, CAST(batch_ts AT TIME ZONE 'UTC' AS DATE) AS _day,
+  COALESCE(TRIM(policy_id) <> '', FALSE) AS _has_key, {_sql_raw_columns(POLICY_SOURCE_COLUMNS)}
+FROM policies
+"""
+
+POLICY_COLUMNS_SQL = ", ".join(f.name for f in SILVER_POLICY.fields if f.name != "silver_load_date")
+POLICY_ORDER_SQL = "modified_date DESC NULLS LAST, _batch_ts DESC NULLS LAST, " + _sql_raw_order(
+    ["_r_" + c for c in POLICY_SOURCE_COLUMNS]
+)
+
 SILVER_POLICY_SQL = f"""
-SELECT * EXCLUDE (_rank) FROM (
-  SELECT
-    {_sql_cut('policy_id', POLICY_WIDTHS)} AS policy_id, {_sql_cut('policy_number', POLICY_WIDTHS)} AS policy_number,
-    {_sql_cut('customer_id', POLICY_WIDTHS)} AS customer_id, {_sql_cut('agent_id', POLICY_WIDTHS)} AS agent_id,
-    {_sql_cut('coverage_id', POLICY_WIDTHS)} AS coverage_id, {_sql_cut('line_of_business', POLICY_WIDTHS)} AS line_of_business,
-    {_sql_cut('policy_status', POLICY_WIDTHS)} AS policy_status,
-    {_sql_date('effective_date')} AS effective_date, {_sql_date('expiration_date')} AS expiration_date,
-    {_sql_int('policy_term_months', [''])} AS policy_term_months,
-    {_sql_money('annual_premium', [''])} AS annual_premium, {_sql_money('monthly_premium', [''])} AS monthly_premium,
-    {_sql_money('deductible', [''])} AS deductible, {_sql_money('coverage_limit', [''])} AS coverage_limit,
-    {_sql_cut('payment_plan', POLICY_WIDTHS)} AS payment_plan, {_sql_date('cancellation_date')} AS cancellation_date,
-    CASE WHEN TRIM(cancellation_reason) <> '' THEN SUBSTRING(cancellation_reason, 1, 50) END AS cancellation_reason,
-    CASE WHEN underwriting_score IS NULL OR UPPER(TRIM(underwriting_score)) IN ('N/A', 'UNKNOWN', '') THEN NULL
-         ELSE CAST(TRUNC(CAST(TRIM(underwriting_score) AS DOUBLE)) AS INTEGER) END AS underwriting_score,
-    {_sql_cut('risk_state', POLICY_WIDTHS)} AS risk_state,
-    {_sql_date('created_date')} AS created_date, {_sql_date('modified_date')} AS modified_date,
-    DATE '2025-02-01' AS silver_load_date,
-    ROW_NUMBER() OVER (
-      PARTITION BY {_sql_cut('policy_id', POLICY_WIDTHS)}
-      ORDER BY {_sql_date('modified_date')} DESC NULLS LAST, batch_ts DESC NULLS LAST,
-               {_sql_raw_order(POLICY_SOURCE_COLUMNS)}
-    ) AS _rank
-  FROM policies
-  WHERE TRIM(policy_id) <> '' AND {_sql_date('modified_date')} > DATE '1900-01-01'
+SELECT {POLICY_COLUMNS_SQL}, DATE '2025-02-01' AS silver_load_date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY policy_id ORDER BY {POLICY_ORDER_SQL}) AS _rank
+  FROM ({POLICIES_CLEANED_SQL}) WHERE _has_key AND modified_date > DATE '1900-01-01'
 ) WHERE _rank = 1
 """
 

@@ -7,7 +7,7 @@ names (``claims``, ``policies``, ``customer_docs``, ``agents``,
 
 from __future__ import annotations
 
-from riskledger.plans import reports, silver
+from riskledger.plans import analytics, quality, replay, reports, silver
 
 REFERENCE_SQL: dict[str, str] = {
     "silver_claims": silver.SILVER_CLAIMS_SQL,
@@ -36,4 +36,17 @@ REFERENCE_SQL: dict[str, str] = {
     "claims_by_month": reports.CLAIMS_BY_MONTH_SQL,
     "claims_by_peril": reports.CLAIMS_BY_PERIL_SQL,
     "fraud_cat_by_status": reports.FRAUD_CAT_BY_STATUS_SQL,
+    "validate_bronze": quality.VALIDATE_BRONZE_SQL,
+    "validate_silver": quality.VALIDATE_SILVER_SQL,
+    "orphan_claims": quality.ORPHAN_CLAIMS_SQL,
+    "claims_on_cancelled_policies": quality.CLAIMS_ON_CANCELLED_POLICIES_SQL,
+    "defect_census": quality.DEFECT_CENSUS_SQL,
+    "duplicate_customer_documents": quality.DUPLICATE_CUSTOMER_DOCUMENTS_SQL,
+    "load_reconciliation": quality.LOAD_RECONCILIATION_SQL,
+    "late_arriving_changes": quality.LATE_ARRIVING_CHANGES_SQL,
+    "silver_claims_daily": replay.SILVER_CLAIMS_DAILY_SQL,
+    "silver_policy_daily": replay.SILVER_POLICY_DAILY_SQL,
+    "dim_policy": replay.DIM_POLICY_HISTORY_SQL,
+    "fact_claims": replay.FACT_CLAIMS_HISTORY_SQL,
+    **analytics.REFERENCE_SQL,
 }

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.functions.cleanse import parse_date
 from riskledger.operators.dedup import union_batches
 from riskledger.plans import gold as G
 from riskledger.plans import quality as Q
@@ -195,8 +196,9 @@ class DailyLoad:
         ]:
             mark = M.mark_date(marks, table)
             todays = batch.where(utc_date("batch_ts") == F.lit(day))
-            loaded = wh.replace(table, build(todays, day, mark, wh.read(table)))
-            top = loaded.agg(F.max("modified_date")).first()[0]
+            wh.replace(table, build(todays, day, mark, wh.read(table)))
+            # The mark moves to the newest change landed today, loaded or not.
+            top = todays.agg(F.max(parse_date("modified_date"))).first()[0]
             if top is not None and top > mark:
                 newest[table] = top
         if newest:
