@@ -70,3 +70,51 @@ def extract_changes(
     newest = batch.select(parse_date("modified_date").alias("d")).agg(F.max("d").alias("newest_date"))
     advanced = M.advance_marks(marks, newest.select(F.lit(mark_name).alias("table_name"), "newest_date"))
     return batch, advanced
+
+
+# --- reference SQL (DuckDB) over the raw views ------------------------------------------
+
+
+def _mark_sql(name: str) -> str:
+    return (f"COALESCE((SELECT CAST(last_load_date AT TIME ZONE 'UTC' AS DATE) FROM load_marks "
+            f"WHERE table_name = '{name}'), DATE '1900-01-01')")
+
+
+def _changed_sql(table: str, mark_name: str, columns: list[str]) -> str:
+    return (f"SELECT {', '.join(columns)} FROM {table} "
+            f"WHERE CAST(NULLIF(TRIM(modified_date), '') AS DATE) > {_mark_sql(mark_name)}")
+
+
+def _reference_sql() -> dict[str, str]:
+    from riskledger.schemas import CLAIM_SOURCE_COLUMNS, POLICY_SOURCE_COLUMNS
+
+    never = "TIMESTAMPTZ '1900-01-01 00:00:00+00'"
+    seeds = ", ".join(f"('{t}')" for t in M.MARKED_TABLES)
+    silver_marks = ", ".join(f"'{t}'" for t in M.SILVER_MARKS)
+    reset = f"""
+SELECT COALESCE(m.table_name, s.table_name) AS table_name,
+       CASE WHEN COALESCE(m.table_name, s.table_name) IN ({silver_marks}) THEN {never}
+            ELSE COALESCE(m.last_load_date, {never}) END AS last_load_date
+FROM load_marks m FULL OUTER JOIN (VALUES {seeds}) s(table_name) ON m.table_name = s.table_name"""
+    newest = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, MAX(CAST(NULLIF(TRIM(modified_date), '') AS DATE)) AS newest "
+        f"FROM ({_changed_sql(table, name, ['modified_date'])})"
+        for name, table in [("policy", "policies"), ("claims", "claims")]
+    )
+    advance = f"""
+SELECT m.table_name, CASE WHEN n.newest IS NOT NULL
+                          THEN GREATEST(m.last_load_date, CAST(n.newest AS TIMESTAMP) AT TIME ZONE 'UTC')
+                          ELSE m.last_load_date END AS last_load_date
+FROM load_marks m LEFT JOIN ({newest}) n USING (table_name)"""
+    return {
+        "extract_policy_changes": _changed_sql("policies", "policy", POLICY_SOURCE_COLUMNS),
+        "extract_claim_changes": _changed_sql("claims", "claims", CLAIM_SOURCE_COLUMNS),
+        "reset_load_marks": reset,
+        "advance_load_marks": advance,
+        "land_agent_snapshot": f"SELECT {', '.join(AGENT_SOURCE_COLUMNS)} FROM agents",
+        "land_coverage_snapshot": f"SELECT {', '.join(COVERAGE_SOURCE.fieldNames())} FROM coverages",
+        "land_customer_documents": f"SELECT {', '.join(CUSTOMER_DOCUMENT.fieldNames())} FROM customer_docs",
+    }
+
+
+REFERENCE_SQL = _reference_sql()

@@ -433,3 +433,13 @@ SELECT coverage_id, coverage_name, line_of_business, coverage_type, min_limit, m
        DATE '2025-02-01' AS silver_load_date
 FROM coverages
 """
+
+
+def _since_mark_sql(sql: str, name: str) -> str:
+    mark = (f"COALESCE((SELECT CAST(last_load_date AT TIME ZONE 'UTC' AS DATE) FROM load_marks "
+            f"WHERE table_name = '{name}'), DATE '1900-01-01')")
+    return sql.replace("modified_date > DATE '1900-01-01'", f"modified_date > {mark}")
+
+
+SILVER_CLAIMS_SINCE_MARK_SQL = _since_mark_sql(SILVER_CLAIMS_SQL, "silver_claims")
+SILVER_CUSTOMER_SINCE_MARK_SQL = _since_mark_sql(SILVER_CUSTOMER_SQL, "silver_customer")

@@ -7,7 +7,7 @@ names (``claims``, ``policies``, ``customer_docs``, ``agents``,
 
 from __future__ import annotations
 
-from riskledger.plans import analytics, quality, replay, reports, silver
+from riskledger.plans import analytics, ingest, quality, replay, reports, silver
 
 REFERENCE_SQL: dict[str, str] = {
     "silver_claims": silver.SILVER_CLAIMS_SQL,
@@ -49,4 +49,11 @@ REFERENCE_SQL: dict[str, str] = {
     "dim_policy": replay.DIM_POLICY_HISTORY_SQL,
     "fact_claims": replay.FACT_CLAIMS_HISTORY_SQL,
     **analytics.REFERENCE_SQL,
+    **ingest.REFERENCE_SQL,
+    "silver_claims_since_mark": silver.SILVER_CLAIMS_SINCE_MARK_SQL,
+    "silver_customer_since_mark": silver.SILVER_CUSTOMER_SINCE_MARK_SQL,
+    "stream_claims_to_silver": silver.SILVER_CLAIMS_SQL,
+    "restart_claims_stream": silver.SILVER_CLAIMS_SQL,
+    "stream_policies_to_silver": silver.SILVER_POLICY_SQL,
+    "stream_claims_by_status": reports.CLAIMS_BY_STATUS_SQL,
 }
