@@ -392,3 +392,60 @@ WHERE r.md IS NOT NULL AND r.md <= m.mark_date"""
 
 
 LATE_ARRIVING_CHANGES_SQL = _late_sql("policies", "policies", "policy_id") + " UNION ALL " + _late_sql("claims", "claims", "claim_id")
+
+
+def _profile_sql(entity: str, source: str, key: str, columns: list[tuple[str, bool]]) -> str:
+    metrics = [
+        ("row_count", "COUNT(*)"),
+        ("null_pk", f"COUNT(*) FILTER (WHERE {_blank(key)})"),
+        ("duplicate_pk", f"COUNT(*) - COUNT(DISTINCT {key})"),
+    ] + [(f"null_{c}", f"COUNT(*) FILTER (WHERE {_blank(c) if text else c + ' IS NULL'})") for c, text in columns]
+    return " UNION ALL ".join(
+        f"SELECT '{entity}' AS table_name, '{m}' AS metric, CAST({e} AS BIGINT) AS metric_value FROM {source}" for m, e in metrics
+    )
+
+
+def _reference_sql() -> dict[str, str]:
+    from riskledger.schemas import (
+        AGENT_SOURCE_COLUMNS,
+        CLAIM_SOURCE_COLUMNS,
+        COVERAGE_SOURCE,
+        CUSTOMER_PATHS,
+        POLICY_SOURCE_COLUMNS,
+    )
+    from pyspark.sql import types as T
+
+    flat = ", ".join(f"{path} AS {name}" for path, name in CUSTOMER_PATHS)
+    profile = " UNION ALL ".join([
+        _profile_sql("coverage", "coverages", "coverage_id",
+                     [(f.name, isinstance(f.dataType, T.StringType)) for f in COVERAGE_SOURCE.fields]),
+        _profile_sql("agent", "agents", "agent_id", [(c, True) for c in AGENT_SOURCE_COLUMNS]),
+        _profile_sql("customer", f"(SELECT {flat} FROM customer_docs)", "customer_id", [(n, True) for _, n in CUSTOMER_PATHS]),
+        _profile_sql("policy", "policies", "policy_id", [(c, True) for c in POLICY_SOURCE_COLUMNS] + [("batch_ts", False)]),
+        _profile_sql("claims", "claims", "claim_id", [(c, True) for c in CLAIM_SOURCE_COLUMNS] + [("batch_ts", False)]),
+    ])
+    checks = []
+    for table, key, required, widths in [
+        ("policies", "policy_id", ["policy_id", "policy_number", "customer_id"], POLICY_WIDTHS),
+        ("claims", "claim_id", ["claim_id", "claim_number", "policy_id"], CLAIM_WIDTHS),
+    ]:
+        checks.append(f"SELECT '{table}' AS table_name, '{key}' AS column_name, 'primary_key' AS rule, "
+                      f"COUNT(*) - COUNT(DISTINCT {key}) AS violations FROM {table}")
+        checks += [f"SELECT '{table}', '{c}', 'not_null', COUNT(*) FILTER (WHERE {c} IS NULL) FROM {table}" for c in required]
+        checks += [f"SELECT '{table}', '{c}', 'width', COUNT(*) FILTER (WHERE LENGTH({c}) > {w}) FROM {table}"
+                   for c, w in widths.items()]
+    constraints = f"SELECT * FROM ({' UNION ALL '.join(checks)}) WHERE violations > 0"
+    dates = ["loss_date", "fnol_date", "reported_date", "close_date", "created_date", "modified_date"]
+    bad = []
+    for c in CLAIM_SOURCE_COLUMNS:
+        if c in dates:
+            bad.append(f"CASE WHEN NOT {_blank(c)} AND TRY_CAST(TRIM({c}) AS DATE) IS NULL THEN '{c}' END")
+        elif c in ("reserve_amount", "settlement_amount"):
+            bad.append(f"CASE WHEN {c} IS NOT NULL AND UPPER(TRIM({c})) NOT IN ('N/A', 'UNKNOWN', '') "
+                       f"AND TRY_CAST(TRIM({c}) AS DECIMAL(15,2)) IS NULL THEN '{c}' END")
+    quarantine = (f"SELECT claim_id, batch_ts, bad_columns FROM (SELECT claim_id, batch_ts, "
+                  f"CONCAT_WS(',', {', '.join(bad)}) AS bad_columns FROM claims) WHERE bad_columns <> ''")
+    return {"profile_bronze": profile, "check_source_constraints": constraints, "quarantine_bad_claim_rows": quarantine}
+
+
+REFERENCE_SQL = _reference_sql()

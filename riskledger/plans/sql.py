@@ -56,4 +56,5 @@ REFERENCE_SQL: dict[str, str] = {
     "restart_claims_stream": silver.SILVER_CLAIMS_SQL,
     "stream_policies_to_silver": silver.SILVER_POLICY_SQL,
     "stream_claims_by_status": reports.CLAIMS_BY_STATUS_SQL,
+    **quality.REFERENCE_SQL,
 }
