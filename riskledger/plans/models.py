@@ -42,6 +42,7 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
         F.col("underwriting_score").cast("double").alias("underwriting_score"),
         F.coalesce("line_of_business", F.lit("")).alias("line_of_business"),
         F.coalesce("policy_status", F.lit("")).alias("policy_status"),
+        "effective_date",
     )
     c = claims.select(
         "claim_id",
@@ -57,13 +58,21 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
         F.col("cat_event_name").isNotNull().cast("double").alias("catastrophe"),
         F.col("is_orphaned_claim").eqNullSafe("Y").cast("double").alias("orphaned"),
         F.month("loss_date").cast("double").alias("loss_month"),
+        "loss_date",
+        F.col("reserve_amount").cast("double").alias("_reserve"),
+    )
+    joined = c.join(p, "policy_id", "left")
+    return joined.select(
+        *[x for x in joined.columns if x not in ("loss_date", "effective_date", "_reserve")],
+        F.datediff("loss_date", "effective_date").cast("double").alias("days_in_force"),
+        (F.col("_reserve") / F.when(F.col("annual_premium") > 0, F.col("annual_premium"))).alias("reserve_to_premium"),
     )
-    return c.join(p, "policy_id", "left")
 
 
 NUMERIC = [
     "fnol_lag", "report_lag", "log_reserve", "litigation", "subrogation", "catastrophe", "orphaned",
     "loss_month", "annual_premium", "coverage_limit", "deductible", "underwriting_score",
+    "days_in_force", "reserve_to_premium",
 ]
 CATEGORICAL = ["peril", "status", "line_of_business", "policy_status"]
 
@@ -87,7 +96,7 @@ def fraud_scores(claims: DataFrame, policies: DataFrame, seed: int = 7) -> tuple
     assembler = VectorAssembler(
         inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=60, stepSize=0.1,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=40, stepSize=0.1,
                         subsamplingRate=0.8, maxBins=64, seed=seed)
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
