@@ -187,9 +187,10 @@ def claims_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = G.dim_customer(G.empty(spark, G.DIM_CUSTOMER), S.silver_customer(raw.customer_docs(), RUN_DATE), RUN_DATE)
     agents = G.dim_agent(S.silver_agent(raw.agents(), RUN_DATE), RUN_DATE)
     coverages = G.dim_coverage(S.silver_coverage(raw.coverages(), RUN_DATE), RUN_DATE)
+    states = RP.policy_states(raw.policies())
     return A.claims_star(
-        RP.fact_claims_history(raw.claims(), raw.policies()),
-        RP.dim_policy_history(raw.policies()),
+        RP.fact_claims_history(raw.claims(), raw.policies(), states),
+        RP.dim_policy_history(raw.policies(), states),
         customers,
         agents,
         coverages,

@@ -96,15 +96,17 @@ def dim_policy_history(raw_policies: DataFrame, states: DataFrame | None = None)
     return versions.withColumn("gold_load_date", F.col(DAY)).select(*DIM_POLICY.fieldNames())
 
 
-def fact_claims_history(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
+def fact_claims_history(raw_claims: DataFrame, raw_policies: DataFrame, policy_states_: DataFrame | None = None) -> DataFrame:
     """The claims fact's full Type 2 history after replaying every day.
 
     A claim version takes ``customer_id``, ``agent_id`` and ``coverage_id``
     from its policy's silver state on the version's opening day; claims
-    whose policy is not loaded yet (or never) keep NULLs.
+    whose policy is not loaded yet (or never) keep NULLs.  Pass the policy
+    states when they are already computed for the policy history.
     """
     versions = versions_from_states(claim_states(raw_claims), ["claim_id"], DAY, CLAIM_TRACKED)
-    intervals = state_intervals(policy_states(raw_policies), ["policy_id"], DAY)
+    states = policy_states_ if policy_states_ is not None else policy_states(raw_policies)
+    intervals = state_intervals(states, ["policy_id"], DAY)
     enriched = as_of_join(versions, intervals, "policy_id", DAY, ["customer_id", "agent_id", "coverage_id"])
     return enriched.withColumn("gold_load_date", F.col(DAY)).select(*FACT_CLAIMS.fieldNames())
 
