@@ -143,8 +143,8 @@ def cancellations_by_reason_month(policies: DataFrame) -> DataFrame:
 def top_policies_by_incurred(claims: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` policies with the largest incurred losses (reserves plus settlements).
 
-    ``orderBy().limit()`` plans as a per-task top-n merged on the driver side
-    of one stage, so only ``n`` rows per task move.
+    ``orderBy().limit()`` plans as a top-n per task merged in one final
+    task, so only ``n`` rows per task move.
     """
     incurred = F.coalesce("reserve_amount", F.lit(0)) + F.coalesce("settlement_amount", F.lit(0))
     per_policy = claims.groupBy("policy_id").agg(
