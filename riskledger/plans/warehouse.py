@@ -133,7 +133,8 @@ def refresh_warehouse(wh: Warehouse, raw, run_date: dt.date, run_id: str, run_ts
     from it; marks advance only for tables that loaded.
     """
     if not path_exists(wh.spark, wh.marks_path):
-        wh.save_marks(M.set_marks(raw.load_marks(), {}, seed=M.MARKED_TABLES))
+        # A new warehouse starts with every mark at never-loaded.
+        wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
     bronze = {
         "coverage": raw.coverages(), "agent": raw.agents(), "customer": raw.customer_docs(),
         "policy": raw.policies(), "claims": raw.claims(),
