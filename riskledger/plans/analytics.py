@@ -375,3 +375,36 @@ WHERE f.is_current = 1"""
 
 
 REFERENCE_SQL = _reference_sql()
+
+
+def policy_status_transitions_by_month(dim_policy: DataFrame) -> DataFrame:
+    """Policy status changes per month: from which status to which, and how many.
+
+    Read from the policy history: each version whose status differs from its
+    predecessor's (NULL counted as a status of its own) is one transition,
+    dated by the month the new version opened.
+    """
+    w = _by_version("policy_id")
+    prev = F.lag("policy_status").over(w)
+    moves = dim_policy.select(
+        F.trunc("scd_start_date", "month").alias("month_start"),
+        prev.alias("from_status"),
+        F.col("policy_status").alias("to_status"),
+        F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+    ).where(F.col("_has_prev") & null_safe_differs(F.col("from_status"), F.col("to_status")))
+    return moves.groupBy("month_start", "from_status", "to_status").agg(F.count(F.lit(1)).alias("policies"))
+
+
+def _transitions_sql() -> str:
+    from riskledger.plans.replay import DIM_POLICY_HISTORY_SQL as DIM
+
+    return f"""
+SELECT CAST(DATE_TRUNC('month', scd_start_date) AS DATE) AS month_start, from_status, to_status, COUNT(*) AS policies
+FROM (SELECT scd_start_date, policy_status AS to_status,
+             LAG(policy_status) OVER w AS from_status, ROW_NUMBER() OVER w > 1 AS has_prev
+      FROM ({DIM}) WINDOW w AS (PARTITION BY policy_id ORDER BY scd_start_date, scd_end_date))
+WHERE has_prev AND from_status IS DISTINCT FROM to_status
+GROUP BY 1, 2, 3"""
+
+
+REFERENCE_SQL["policy_status_transitions_by_month"] = _transitions_sql()

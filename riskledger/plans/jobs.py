@@ -547,3 +547,16 @@ def settlement_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{wh.root}/models/settlement_forecasts"
     forecasts.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- further reports -----------------------------------------------------------------------
+
+
+def open_claim_aging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open claims and reserves by days since first notice, as of the run date."""
+    return R.open_claim_aging(_claims(spark, source_dir), RUN_DATE)
+
+
+def policy_status_transitions_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy status changes per month, from the policy version history."""
+    return A.policy_status_transitions_by_month(_policy_history(spark, source_dir))

@@ -429,3 +429,37 @@ FRAUD_CAT_BY_STATUS_SQL = _with_silver("""
 SELECT claim_status, COUNT(*) FILTER (WHERE fraud_flag = 'Y') AS fraud_claims,
        COUNT(*) FILTER (WHERE cat_event_name IS NOT NULL) AS cat_claims
 FROM silver_claims GROUP BY 1""")
+
+
+AGE_BUCKETS = [(30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")]
+
+
+def open_claim_aging(claims: DataFrame, as_of) -> DataFrame:
+    """Open claims and their reserves by days since first notice, as of a date.
+
+    Buckets are 0-30, 31-90, 91-180, 181-365 and 366+ days; claims without a
+    first-notice date fall in ``unknown``.
+    """
+    age = F.datediff(F.lit(as_of), F.col("fnol_date"))
+    bucket = F.when(age.isNull(), F.lit("unknown"))
+    for upper, name in AGE_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(name))
+    bucket = bucket.otherwise(F.lit("366+"))
+    return (
+        claims.where(F.col("claim_status").isin(OPEN_STATUSES))
+        .groupBy(bucket.alias("age_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("open_claims"),
+            F.sum(F.coalesce("reserve_amount", F.lit(0))).cast(SUM_MONEY).alias("open_reserve"),
+        )
+    )
+
+
+OPEN_CLAIM_AGING_SQL = _with_silver("""
+SELECT CASE WHEN fnol_date IS NULL THEN 'unknown'
+            WHEN DATE '2025-02-01' - fnol_date <= 30 THEN '0-30'
+            WHEN DATE '2025-02-01' - fnol_date <= 90 THEN '31-90'
+            WHEN DATE '2025-02-01' - fnol_date <= 180 THEN '91-180'
+            WHEN DATE '2025-02-01' - fnol_date <= 365 THEN '181-365' ELSE '366+' END AS age_bucket,
+       COUNT(*) AS open_claims, CAST(SUM(COALESCE(reserve_amount, 0)) AS DECIMAL(25,2)) AS open_reserve
+FROM silver_claims WHERE claim_status IN ('Open', 'Pending', 'Reopened') GROUP BY 1""")

@@ -57,4 +57,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_policies_to_silver": silver.SILVER_POLICY_SQL,
     "stream_claims_by_status": reports.CLAIMS_BY_STATUS_SQL,
     **quality.REFERENCE_SQL,
+    "open_claim_aging": reports.OPEN_CLAIM_AGING_SQL,
 }
