@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.cleanse import tracked_changed
 from riskledger.operators.dedup import latest_per_key, union_batches
+from riskledger.operators.projection import split_current_history
 from riskledger.runtime import OPEN_END
 
 
@@ -89,8 +90,7 @@ def scd2_merge(
     """
     columns = target.columns
     data_cols = [c for c in columns if c not in ("scd_start_date", "scd_end_date", "is_current", load_col)]
-    history = target.where(F.col("is_current") != 1)
-    current = target.where(F.col("is_current") == 1)
+    current, history = split_current_history(target)
 
     cur = current.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_t"))
     src = source.select(*[F.col(c).alias(f"_s_{c}") for c in data_cols], F.lit(True).alias("_in_s"))

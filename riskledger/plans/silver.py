@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskledger.functions import cleanse as C
 from riskledger.operators.dedup import latest_per_key, newest_first
 from riskledger.operators.merge import upsert_latest
+from riskledger.operators.projection import conform_schema, filter_after_mark, flatten_paths, stamp_load_date
 from riskledger.runtime import NEVER_LOADED
 from riskledger.schemas import (
     AGENT_SOURCE_COLUMNS,
@@ -144,7 +145,7 @@ def customer_order() -> list[Column]:
 
 def flatten_customers(docs: DataFrame) -> DataFrame:
     """Maps each document path to its flat text column; a missing object gives NULLs."""
-    return docs.select(*[F.col(path).alias(flat) for path, flat in CUSTOMER_PATHS])
+    return flatten_paths(docs, CUSTOMER_PATHS)
 
 
 def prepare_customers(docs: DataFrame, run_date: dt.date, on_error: str = "fail") -> DataFrame:
@@ -207,7 +208,7 @@ def prepare_agents(raw: DataFrame, run_date: dt.date, on_error: str = "fail") ->
 def _latest(prepared: DataFrame, key: str, order, schema, mark: dt.date | None) -> DataFrame:
     rows = prepared.where("_has_key")
     if mark is not None:
-        rows = rows.where(F.col("modified_date") > F.lit(mark))
+        rows = filter_after_mark(rows, "modified_date", mark)
     return latest_per_key(rows, [key], order).select(*schema.fieldNames())
 
 
@@ -222,7 +223,7 @@ def silver_claims(
     prepared = prepare_claims(raw, run_date)
     if target is None:
         return _latest(prepared, "claim_id", claim_order(), SILVER_CLAIMS, mark)
-    incoming = prepared.where("_has_key").where(F.col("modified_date") > F.lit(mark))
+    incoming = filter_after_mark(prepared.where("_has_key"), "modified_date", mark)
     return upsert_latest(target, incoming, ["claim_id"], "modified_date", claim_order()[1:])
 
 
@@ -233,7 +234,7 @@ def silver_policy(
     prepared = prepare_policies(raw, run_date)
     if target is None:
         return _latest(prepared, "policy_id", policy_order(), SILVER_POLICY, mark)
-    incoming = prepared.where("_has_key").where(F.col("modified_date") > F.lit(mark))
+    incoming = filter_after_mark(prepared.where("_has_key"), "modified_date", mark)
     return upsert_latest(target, incoming, ["policy_id"], "modified_date", policy_order()[1:])
 
 
@@ -247,9 +248,9 @@ def silver_customer(
     prepared = prepare_customers(docs, run_date)
     if target is None:
         return _latest(prepared, "customer_id", customer_order(), SILVER_CUSTOMER, mark)
-    incoming = prepared.where("_has_key").where(F.col("modified_date") > F.lit(mark))
+    incoming = filter_after_mark(prepared.where("_has_key"), "modified_date", mark)
     merged = upsert_latest(target, incoming, ["customer_id"], "modified_date", customer_order()[1:])
-    return merged.withColumn("silver_load_date", F.lit(run_date))
+    return stamp_load_date(merged, "silver_load_date", run_date)
 
 
 def silver_agent(raw: DataFrame, run_date: dt.date) -> DataFrame:
@@ -259,8 +260,7 @@ def silver_agent(raw: DataFrame, run_date: dt.date) -> DataFrame:
 
 def silver_coverage(raw: DataFrame, run_date: dt.date) -> DataFrame:
     """Silver coverage: typed and stamped, every row kept."""
-    cols = [f.name for f in SILVER_COVERAGE.fields if f.name != "silver_load_date"]
-    return raw.select(*cols, F.lit(run_date).alias("silver_load_date"))
+    return conform_schema(stamp_load_date(raw, "silver_load_date", run_date), SILVER_COVERAGE)
 
 
 # --- reference SQL (DuckDB) for the single-run silver tables -----------------

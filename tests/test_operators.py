@@ -124,3 +124,21 @@ def test_profile_table_counts(spark):
     assert (r.row_count, r.null_pk, r.duplicate_pk, r.null_c, r.null_k) == (4, 2, 2, 2, 2)
     empty = profile_table(df.where(F.lit(False)), "k").first()
     assert (empty.row_count, empty.null_pk, empty.duplicate_pk) == (0, 0, 0)
+
+
+def test_projection_helpers(spark):
+    from pyspark.sql import types as T
+
+    from riskledger.operators.projection import conform_schema, drop_blank_keys, filter_after_mark, flatten_paths
+
+    df = spark.createDataFrame([("abcdef", "1", D(2024, 1, 2)), ("  ", "2", D(2024, 1, 1)), (None, "3", None)],
+                               "k string, n string, d date")
+    assert [r.k for r in drop_blank_keys(df, ["k"]).collect()] == ["abcdef"]
+    assert [r.n for r in filter_after_mark(df, "d", D(2024, 1, 1)).collect()] == ["1"]
+    assert [r.n for r in filter_after_mark(df, "d", D(2024, 1, 1), inclusive=True).collect()] == ["1", "2"]
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType()),
+                           T.StructField("extra", T.DateType())])
+    conformed = conform_schema(df, schema, {"k": 3})
+    assert conformed.schema == schema and conformed.first() == ("abc", 1, None)
+    nested = spark.createDataFrame([(("x", None),), (None,)], "a struct<b:string,c:string>")
+    assert [tuple(r) for r in flatten_paths(nested, [("a.b", "ab"), ("a.c", "ac")]).collect()] == [("x", None), (None, None)]
