@@ -221,7 +221,8 @@ def loss_development_triangle_job(spark: SparkSession, source_dir: str) -> DataF
 
 def chain_ladder_ultimates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     triangle = A.loss_development_triangle(_fact_history(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year)
-    return A.chain_ladder_ultimates(triangle)
+    # The triangle is a few dozen rows read several times by the method: compute it once.
+    return A.chain_ladder_ultimates(triangle.checkpoint())
 
 
 def premium_in_force_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
