@@ -1,6 +1,6 @@
 """Learned scores: fraud likelihood and settlement forecasts.
 
-Both models train on Spark (MLlib or grouped aggregates), on labelled
+Both models train on Spark (MLlib and grouped aggregates), on labelled
 claims outside a fixed hold-out: claims whose id ends in 0 or 1 are held out
 and only used to report quality.  Scoring is a distributed ``transform``.
 """
@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +53,8 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
         F.col("fnol_lag_days").cast("double").alias("fnol_lag"),
         F.datediff("reported_date", "fnol_date").cast("double").alias("report_lag"),
         F.log1p(F.greatest(F.col("reserve_amount").cast("double"), F.lit(0.0))).alias("log_reserve"),
-        (F.col("litigation_flag") == "Y").cast("double").alias("litigation"),
-        (F.col("subrogation_flag") == "Y").cast("double").alias("subrogation"),
+        F.col("litigation_flag").eqNullSafe("Y").cast("double").alias("litigation"),
+        F.col("subrogation_flag").eqNullSafe("Y").cast("double").alias("subrogation"),
         F.col("cat_event_name").isNotNull().cast("double").alias("catastrophe"),
         F.col("is_orphaned_claim").eqNullSafe("Y").cast("double").alias("orphaned"),
         F.month("loss_date").cast("double").alias("loss_month"),
@@ -69,41 +69,59 @@ def claim_features(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-NUMERIC = [
-    "fnol_lag", "report_lag", "log_reserve", "litigation", "subrogation", "catastrophe", "orphaned",
-    "loss_month", "annual_premium", "coverage_limit", "deductible", "underwriting_score",
-    "days_in_force", "reserve_to_premium",
-]
-CATEGORICAL = ["peril", "status", "line_of_business", "policy_status"]
+# Fraud signals: notice long after the loss or dated before it, litigation,
+# a very large reserve (log reserve above 10.6, about 40,000), and the peril.
+LATE_NOTICE_DAYS = 30
+LARGE_LOG_RESERVE = 10.6
+PERIL_SMOOTHING = 20.0
+FRAUD_FEATURES = ["late_notice", "notice_before_loss", "litigation", "large_reserve", "peril_rate"]
 
 
-def fraud_scores(claims: DataFrame, policies: DataFrame, seed: int = 7) -> tuple[DataFrame, float]:
+def fraud_indicators(feats: DataFrame) -> DataFrame:
+    """Adds the indicator features of the fraud model (missing values count as 0)."""
+    return feats.select(
+        "*",
+        F.coalesce((F.col("fnol_lag") > LATE_NOTICE_DAYS).cast("double"), F.lit(0.0)).alias("late_notice"),
+        F.coalesce((F.col("fnol_lag") < 0).cast("double"), F.lit(0.0)).alias("notice_before_loss"),
+        F.coalesce((F.col("log_reserve") > LARGE_LOG_RESERVE).cast("double"), F.lit(0.0)).alias("large_reserve"),
+    )
+
+
+def fraud_scores(claims: DataFrame, policies: DataFrame) -> tuple[DataFrame, float]:
     """Scores every claim's fraud likelihood in [0, 1]; returns scores and hold-out AUC.
 
-    A gradient-boosted tree classifier learns from claims labelled ``Y`` or
-    ``N`` outside the hold-out.  Missing numeric features become -1, below
-    every real value, so the trees can split them off as a group of their own.
+    A logistic regression over a few strong indicators, plus each peril's
+    fraud rate among training claims (smoothed towards the overall rate, so
+    rare perils are not over-trusted).  Few parameters keep the model stable
+    when labelled fraud is scarce.  Only claims labelled ``Y`` or ``N``
+    outside the hold-out train it.
     """
-    feats = claim_features(claims, policies)
-    for c in NUMERIC:
-        feats = feats.withColumn(c, F.coalesce(F.col(c), F.lit(-1.0)))
+    feats = fraud_indicators(claim_features(claims, policies))
     labelled = feats.where(F.col("fraud_flag").isin("Y", "N")).withColumn(
         "label", (F.col("fraud_flag") == "Y").cast("double")
     )
     train = labelled.where(~in_holdout())
     holdout = labelled.where(in_holdout())
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(
-        inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
+    # One number reaches the driver: the overall fraud rate of the training claims.
+    prior = train.agg(F.avg("label")).first()[0] or 0.0
+    rates = train.groupBy("peril").agg(
+        ((F.sum("label") + F.lit(PERIL_SMOOTHING * prior)) / (F.count(F.lit(1)) + F.lit(PERIL_SMOOTHING))).alias("peril_rate")
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=40, stepSize=0.1,
-                        subsamplingRate=0.8, maxBins=64, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
+
+    def with_rate(df: DataFrame) -> DataFrame:
+        return df.join(rates, "peril", "left").withColumn("peril_rate", F.coalesce("peril_rate", F.lit(prior)))
+
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=FRAUD_FEATURES, outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.05),
+    ]).fit(with_rate(train))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(holdout)
+        model.transform(with_rate(holdout))
     )
     log.info("fraud model hold-out AUC %.4f", auc)
-    scored = model.transform(feats).select("claim_id", vector_to_array("probability")[1].alias("fraud_score"))
+    scored = model.transform(with_rate(feats)).select(
+        "claim_id", vector_to_array("probability")[1].alias("fraud_score")
+    )
     return scored, auc
 
 
