@@ -38,7 +38,7 @@ from riskledger.sources import marks as M
 from riskledger.sources.raw import RawSources
 
 RUN_DATE = dt.date(2025, 2, 1)
-RUN_TS = dt.datetime(2025, 2, 1, 2, 0, 0)
+RUN_TS = dt.datetime(2025, 2, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 RUN_ID = "run-20250201"
 AS_OF = dt.date(2023, 12, 31)
 HISTORY_FIRST = dt.date(2019, 1, 31)
