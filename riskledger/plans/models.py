@@ -96,7 +96,9 @@ def fraud_scores(claims: DataFrame, policies: DataFrame) -> tuple[DataFrame, flo
     when labelled fraud is scarce.  Only claims labelled ``Y`` or ``N``
     outside the hold-out train it.
     """
-    feats = fraud_indicators(claim_features(claims, policies))
+    # The features feed the prior, the peril rates, training, evaluation and scoring:
+    # compute them once and cut the lineage (the copy lives in the shared checkpoint folder).
+    feats = fraud_indicators(claim_features(claims, policies)).checkpoint()
     labelled = feats.where(F.col("fraud_flag").isin("Y", "N")).withColumn(
         "label", (F.col("fraud_flag") == "Y").cast("double")
     )
