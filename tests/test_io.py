@@ -95,3 +95,17 @@ def test_json_documents_round_trip(spark, scratch):
     docs.write.json(f"{scratch}/src")
     back = ingest.land_customer_documents(spark, f"{scratch}/src", f"{scratch}/bronze")
     assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
+
+
+def test_json_array_file_gives_one_row_per_element(spark, scratch):
+    import os
+
+    from riskledger.schemas import CUSTOMER_DOCUMENT
+
+    os.makedirs(f"{scratch}/arr", exist_ok=True)
+    # A made-up export holding one JSON array of two customer documents.
+    with open(f"{scratch}/arr/customers.json", "w", encoding="utf-8") as fh:
+        fh.write('[\n {"id": "C1", "address": {"city": "Lyon"}},\n {"id": "C2", "meta": {"modifiedDate": "2024-01-01"}}\n]\n')
+    docs = files.scan_json_documents(spark, f"{scratch}/arr", CUSTOMER_DOCUMENT, multi_line=True)
+    got = sorted((r.id, r.address.city if r.address else None, r.meta.modifiedDate if r.meta else None) for r in docs.collect())
+    assert got == [("C1", "Lyon", None), ("C2", None, "2024-01-01")]
