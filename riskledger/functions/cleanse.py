@@ -1,8 +1,8 @@
 """Cleaning and parsing of dirty text columns.
 
 Parsing is strict: text that is neither blank, a listed sentinel nor a valid
-value makes the cast fail (Spark's ANSI mode), so a bad extract stops the
-load instead of silently becoming NULL.  ``on_error="null"`` switches a
+value fails the query, so a bad extract stops the load instead of silently
+becoming NULL.  ``on_error="null"`` switches a
 parser to ``try_cast`` for callers that quarantine bad rows instead.
 """
 
@@ -21,9 +21,16 @@ def _c(c: Column | str) -> Column:
 
 
 def _cast(c: Column, type_name: str, on_error: str) -> Column:
+    """Casts text; unparseable text gives NULL (``on_error="null"``) or fails the query.
+
+    Failing is explicit rather than left to the session's ANSI setting, so a
+    bad value stops the load under any configuration.
+    """
+    parsed = c.try_cast(type_name)
     if on_error == "null":
-        return c.try_cast(type_name)
-    return c.cast(type_name)
+        return parsed
+    message = F.concat(F.lit(f"cannot parse as {type_name}: '"), c, F.lit("'"))
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
 def is_blank(c: Column | str) -> Column:

@@ -91,3 +91,15 @@ def test_tracked_changed_null_rules(spark):
     assert [r[0] for r in df.select(plain).collect()] == [False, True, False]
     as_n = C.tracked_changed({"x": F.col("f1")}, {"x": F.col("f2")}, {"x": "N"})
     assert [r[0] for r in df.select(as_n).collect()] == [True, False, False]
+
+
+def test_strict_parsing_does_not_depend_on_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            apply(spark, C.parse_date, ["2024-02-30x"])
+        with pytest.raises(Exception):
+            apply(spark, lambda c: C.parse_money(c, RESERVE_SENTINELS), ["12,50"])
+        assert apply(spark, lambda c: C.parse_money(c, RESERVE_SENTINELS, "null"), ["12,50"]) == [None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
