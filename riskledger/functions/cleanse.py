@@ -26,13 +26,23 @@ def _cast(c: Column, type_name: str, on_error: str) -> Column:
     Failing is explicit rather than left to the session's ANSI setting, so a
     bad value stops the load under any configuration.
     """
-    parsed = c.try_cast(type_name)
     if on_error == "null":
-        return parsed
+        return c.try_cast(type_name)
+    if _ansi_session():
+        # ANSI casts already fail on bad input, at no extra cost.
+        return c.cast(type_name)
+    parsed = c.try_cast(type_name)
     message = F.concat(F.lit(f"cannot parse as {type_name}: '"), c, F.lit("'"))
     return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def _ansi_session() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+
+
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or space-only text."""
     c = _c(c)
