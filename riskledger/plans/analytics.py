@@ -357,7 +357,19 @@ LEFT JOIN dc c ON c.customer_id = f.customer_id
 LEFT JOIN da a ON a.agent_id = f.agent_id
 LEFT JOIN dv v ON v.coverage_id = f.coverage_id
 WHERE f.is_current = 1"""
+    chain_ladder = f"""
+WITH p AS (SELECT accident_year AS a, development_year AS k, CAST(paid_total AS DOUBLE) AS p FROM ({triangle})),
+f AS (SELECT p1.k, SUM(p2.p) AS num, SUM(p1.p) AS den FROM p p1 JOIN p p2 ON p2.a = p1.a AND p2.k = p1.k + 1 GROUP BY p1.k),
+ks AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, (SELECT MAX(k) FROM p))),
+fk AS (SELECT ks.k, CASE WHEN f.den IS NOT NULL AND f.den <> 0 THEN f.num / f.den ELSE 1.0 END AS f FROM ks LEFT JOIN f USING (k)),
+latest AS (SELECT a, MAX(k) AS lk, ARG_MAX(p, k) AS ptd FROM p GROUP BY a)
+SELECT a AS accident_year, lk AS latest_development_year, ptd AS paid_to_date,
+       COALESCE((SELECT PRODUCT(f) FROM fk WHERE fk.k >= latest.lk), 1.0) AS cdf,
+       ptd * COALESCE((SELECT PRODUCT(f) FROM fk WHERE fk.k >= latest.lk), 1.0) AS ultimate_paid,
+       ptd * COALESCE((SELECT PRODUCT(f) FROM fk WHERE fk.k >= latest.lk), 1.0) - ptd AS reserve_needed
+FROM latest"""
     return {
+        "chain_ladder_ultimates": chain_ladder,
         "policy_snapshot_as_of": f"SELECT * FROM ({DIM}) WHERE scd_start_date <= DATE '2023-12-31' AND DATE '2023-12-31' < scd_end_date",
         "claims_snapshot_as_of": f"SELECT * FROM ({FACT}) WHERE scd_start_date <= DATE '2023-12-31' AND DATE '2023-12-31' < scd_end_date",
         "claim_lifecycle": lifecycle,
