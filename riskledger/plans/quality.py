@@ -449,3 +449,46 @@ def _reference_sql() -> dict[str, str]:
 
 
 REFERENCE_SQL = _reference_sql()
+
+
+def _layer_counts_sql() -> dict[str, str]:
+    from riskledger.plans.reports import _with_silver
+
+    silver_counts = " UNION ALL ".join(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in SILVER_KEYS)
+    gold_counts = """
+SELECT 'dim_coverage' AS table_name, COUNT(*) AS row_count FROM silver_coverage
+UNION ALL SELECT 'dim_agent', COUNT(*) FROM silver_agent WHERE agent_id IS NOT NULL
+UNION ALL SELECT 'dim_customer', COUNT(*) FROM silver_customer WHERE customer_id IS NOT NULL
+UNION ALL SELECT 'dim_policy', COUNT(*) FROM silver_policy
+UNION ALL SELECT 'fact_claims', COUNT(*) FROM silver_claims"""
+    bronze_of = {v: k for k, v in SILVER_OF_BRONZE.items()}
+    gated_silver = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CASE WHEN (SELECT check_status FROM bronze_gate WHERE table_name = '{bronze_of[t]}') = 'PASS' "
+        f"THEN (SELECT COUNT(*) FROM {t}) ELSE 0 END AS row_count, '{k}' AS key_name" for t, k in SILVER_KEYS.items()
+    )
+    blank_keys = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, COUNT(*) FILTER (WHERE {_blank(k)}) AS blank_keys FROM {t}" for t, k in SILVER_KEYS.items()
+    )
+    gold_rows = {
+        "dim_coverage": "SELECT COUNT(*) FROM silver_coverage",
+        "dim_agent": "SELECT COUNT(*) FROM silver_agent WHERE agent_id IS NOT NULL",
+        "dim_customer": "SELECT COUNT(*) FROM silver_customer WHERE customer_id IS NOT NULL",
+        "dim_policy": "SELECT COUNT(*) FROM silver_policy",
+        "fact_claims": "SELECT COUNT(*) FROM silver_claims",
+    }
+    gated_gold = " UNION ALL ".join(
+        f"SELECT '{g}', CASE WHEN s.row_count > 0 AND b.blank_keys = 0 THEN ({gold_rows[g]}) ELSE 0 END "
+        f"FROM gated_silver s JOIN blank_keys b USING (table_name) WHERE s.table_name = '{t}'"
+        for t, g in GOLD_OF_SILVER.items()
+    )
+    refresh = _with_silver(f""", bronze_gate AS ({VALIDATE_BRONZE_SQL}),
+  gated_silver AS ({gated_silver}), blank_keys AS ({blank_keys})
+SELECT table_name, row_count FROM gated_silver UNION ALL {gated_gold}""")
+    return {
+        "rebuild_silver_layer": _with_silver(silver_counts),
+        "rebuild_gold_layer": _with_silver(gold_counts),
+        "refresh_warehouse": refresh,
+    }
+
+
+REFERENCE_SQL.update(_layer_counts_sql())
