@@ -32,7 +32,7 @@ from riskledger.plans.warehouse import (
     rebuild_silver_layer,
     refresh_warehouse,
 )
-from riskledger.runtime import new_run_dir
+from riskledger.runtime import checkpoint, new_run_dir
 from riskledger.schemas import RESERVE_SENTINELS
 from riskledger.sources import marks as M
 from riskledger.sources.raw import RawSources
@@ -222,7 +222,7 @@ def loss_development_triangle_job(spark: SparkSession, source_dir: str) -> DataF
 def chain_ladder_ultimates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     triangle = A.loss_development_triangle(_fact_history(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year)
     # The triangle is a few dozen rows read several times by the method: compute it once.
-    return A.chain_ladder_ultimates(triangle.checkpoint())
+    return A.chain_ladder_ultimates(checkpoint(triangle))
 
 
 def premium_in_force_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.runtime import checkpoint
+
 log = logging.getLogger(__name__)
 
 OPEN_STATUSES = ["Open", "Pending", "Reopened"]
@@ -98,7 +100,7 @@ def fraud_scores(claims: DataFrame, policies: DataFrame) -> tuple[DataFrame, flo
     """
     # The features feed the prior, the peril rates, training, evaluation and scoring:
     # compute them once and cut the lineage (the copy lives in the shared checkpoint folder).
-    feats = fraud_indicators(claim_features(claims, policies)).checkpoint()
+    feats = checkpoint(fraud_indicators(claim_features(claims, policies)))
     labelled = feats.where(F.col("fraud_flag").isin("Y", "N")).withColumn(
         "label", (F.col("fraud_flag") == "Y").cast("double")
     )

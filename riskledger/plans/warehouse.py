@@ -145,6 +145,8 @@ def refresh_warehouse(wh: Warehouse, raw, run_date: dt.date, run_id: str, run_ts
     silver_check = Q.validate_silver({t: wh.read(t) for t in SILVER_TABLES}).cache()
     silver_passing = {r["table_name"] for r in silver_check.collect() if r["check_status"] == "PASS"}
     Q.append_to_log(wh.spark, Q.validation_failures(bronze_check, silver_check, run_id, run_ts), wh.log_path)
+    bronze_check.unpersist()
+    silver_check.unpersist()
     load_gold(wh, silver_passing, run_date)
     if newest:
         updates = wh.spark.createDataFrame(list(newest.items()), "table_name string, newest_date date")

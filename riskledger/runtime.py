@@ -56,3 +56,9 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value)[:10])
+
+
+def checkpoint(df):
+    """Materialises ``df`` in the shared work folder and cuts its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
