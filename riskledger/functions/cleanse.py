@@ -8,7 +8,7 @@ parser to ``try_cast`` for callers that quarantine bad rows instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -161,3 +161,25 @@ def tracked_changed(old: Mapping[str, Column], new: Mapping[str, Column], null_a
             a, b = F.coalesce(a, F.lit(default)), F.coalesce(b, F.lit(default))
         changed = changed | null_safe_differs(a, b)
     return changed
+
+
+def unparseable_columns(
+    columns: Sequence[str], date_columns: Iterable[str], money_columns: Iterable[str], sentinels: Iterable[str]
+) -> Column:
+    """Comma-joined names (in ``columns`` order) of values that would fail to parse.
+
+    A date fails when it is neither blank nor a valid ISO date; an amount when
+    it is neither NULL, a sentinel nor a decimal number.  Empty when the row
+    parses cleanly.
+    """
+    dates, money, words = set(date_columns), set(money_columns), list(sentinels)
+    checks = []
+    for c in columns:
+        if c in dates:
+            bad = ~is_blank(c) & parse_date(c, "null").isNull()
+        elif c in money:
+            bad = F.col(c).isNotNull() & ~_is_sentinel(F.col(c), words) & parse_money(c, words, "null").isNull()
+        else:
+            continue
+        checks.append(F.when(bad, F.lit(c)))
+    return F.concat_ws(",", *checks)

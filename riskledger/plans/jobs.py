@@ -119,8 +119,7 @@ def silver_customer_since_mark_job(spark: SparkSession, source_dir: str) -> Data
 def quarantine_bad_claim_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set aside landed claim rows whose dates or amounts cannot be parsed."""
     raw = RawSources(spark, source_dir)
-    dates = ["loss_date", "fnol_date", "reported_date", "close_date", "created_date", "modified_date"]
-    bad = Q.quarantine_bad_rows(raw.claims(), dates, ["reserve_amount", "settlement_amount"], RESERVE_SENTINELS)
+    bad = Q.quarantine_bad_rows(raw.claims(), S.CLAIM_DATE_COLUMNS, S.CLAIM_MONEY_COLUMNS, RESERVE_SENTINELS)
     wh = _warehouse(spark, "quarantine")
     path = f"{wh.root}/quarantine/claims"
     bad.write.mode("overwrite").parquet(path)

@@ -266,18 +266,9 @@ def quarantine_bad_rows(raw: DataFrame, date_columns: list[str], money_columns:
     amount when it is neither NULL, a sentinel nor a decimal number.
     ``bad_columns`` lists the failing columns in table order.
     """
-    from riskledger.functions.cleanse import parse_date, parse_money
+    from riskledger.functions.cleanse import unparseable_columns
 
-    checks = []
-    for c in raw.columns:
-        if c in date_columns:
-            bad = ~is_blank(c) & parse_date(c, "null").isNull()
-        elif c in money_columns:
-            bad = F.col(c).isNotNull() & ~F.upper(F.trim(F.col(c))).isin(list(sentinels)) & parse_money(c, sentinels, "null").isNull()
-        else:
-            continue
-        checks.append(F.when(bad, F.lit(c)))
-    bad_columns = F.concat_ws(",", *checks)
+    bad_columns = unparseable_columns(raw.columns, date_columns, money_columns, sentinels)
     return raw.select("claim_id", "batch_ts", bad_columns.alias("bad_columns")).where(F.col("bad_columns") != "")
 
 

@@ -212,14 +212,27 @@ def _latest(prepared: DataFrame, key: str, order, schema, mark: dt.date | None)
     return latest_per_key(rows, [key], order).select(*schema.fieldNames())
 
 
+CLAIM_DATE_COLUMNS = ["loss_date", "fnol_date", "reported_date", "close_date", "created_date", "modified_date"]
+CLAIM_MONEY_COLUMNS = ["reserve_amount", "settlement_amount"]
+
+
 def silver_claims(
-    raw: DataFrame, run_date: dt.date, mark: dt.date = NEVER_LOADED, target: DataFrame | None = None
+    raw: DataFrame,
+    run_date: dt.date,
+    mark: dt.date = NEVER_LOADED,
+    target: DataFrame | None = None,
+    skip_unparseable: bool = False,
 ) -> DataFrame:
     """Silver claims: claim changes later than ``mark``, newest row per claim.
 
     With a stored ``target`` the changes are upserted into it (incoming rows
-    win ties on the change date); stored rows keep their load date.
+    win ties on the change date); stored rows keep their load date.  An
+    unparseable date or amount fails the load, unless ``skip_unparseable``
+    sets such rows aside (see the quarantine report) and loads the rest.
     """
+    if skip_unparseable:
+        bad = C.unparseable_columns(raw.columns, CLAIM_DATE_COLUMNS, CLAIM_MONEY_COLUMNS, RESERVE_SENTINELS)
+        raw = raw.where(bad == F.lit(""))
     prepared = prepare_claims(raw, run_date)
     if target is None:
         return _latest(prepared, "claim_id", claim_order(), SILVER_CLAIMS, mark)

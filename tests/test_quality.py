@@ -61,3 +61,23 @@ def test_quarantine_lists_bad_columns(spark):
     df = df.selectExpr("claim_id", "loss_date", "reserve_amount", "settlement_amount", "close_date", "cast(null as timestamp) as batch_ts")
     out = Q.quarantine_bad_rows(df, ["loss_date", "close_date"], ["reserve_amount", "settlement_amount"], ["N/A", "UNKNOWN", ""])
     assert [(r.claim_id, r.bad_columns) for r in out.collect()] == [("C1", "loss_date,settlement_amount")]
+
+
+def test_load_can_skip_unparseable_rows(spark):
+    from riskledger.plans import silver
+    from riskledger.schemas import CLAIM_SOURCE_COLUMNS
+
+    # Made-up claim rows; C2 carries a deliberately corrupted loss date.
+    def row(cid, loss):
+        values = {c: None for c in CLAIM_SOURCE_COLUMNS}
+        values.update(claim_id=cid, claim_number="N", policy_id="P1", loss_date=loss, modified_date="2024-05-01")
+        return tuple(values[c] for c in CLAIM_SOURCE_COLUMNS) + (None,)
+
+    schema = ", ".join(f"{c} string" for c in CLAIM_SOURCE_COLUMNS) + ", batch_ts timestamp"
+    raw = spark.createDataFrame([row("C1", "2024-04-01"), row("C2", "2024-04-31")], schema)
+    import pytest
+
+    with pytest.raises(Exception):
+        silver.silver_claims(raw, dt.date(2025, 2, 1)).collect()
+    loaded = silver.silver_claims(raw, dt.date(2025, 2, 1), skip_unparseable=True)
+    assert [r.claim_id for r in loaded.collect()] == ["C1"]
