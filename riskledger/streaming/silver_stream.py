@@ -47,6 +47,8 @@ def read_bronze_stream(spark: SparkSession, bronze_dir: str, entity: str, max_fi
         .option("escape", '"')
         .option("nullValue", NULL_MARK)
         .option("mode", "FAILFAST")
+        # Landing time is a column inside each file: skip inferring partitions from folder names.
+        .option("recursiveFileLookup", True)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
