@@ -7,6 +7,12 @@ the longest context it knows, an escape is charged and the next shorter
 context is asked, without the bytes that the longer one could have given.
 Below the shortest context all bytes are equally likely.
 
+Above the bytes stand whole words: a word that the training texts of one
+group (say, of one language) have is predicted from their counts, others
+escape to the counts of all training texts, and then to its bytes.  A text's
+probability is the mean over the groups, weighted by their share of training
+tokens, so its own group need not be known.
+
 The trie is built from the counts of all training words.  Contexts that make
 up less than one part in ``CONTEXTS`` of all predictions are left to their
 shorter forms, so no order has more than ``CONTEXTS`` of them, however large
@@ -16,9 +22,10 @@ so a bounded number) are scored where the texts are, all others by a join.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +43,9 @@ FREQUENT = 250_000
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED = 500_000
 
+#: Groups of training texts with word counts of their own, besides one for the rest.
+GROUPS = 8
+
 START, WORD_END, TEXT_END = 1, 32, 2
 #: Bytes of a token that ends a text; no word contains white space.
 END = "\n"
@@ -139,33 +149,38 @@ def build_trie(keys: np.ndarray, counts: np.ndarray) -> ContextTrie:
     return ContextTrie(symbols, escapes)
 
 
-def count_words(docs: DataFrame, learns: Column) -> DataFrame:
-    """(word, known): every distinct token of ``docs`` and how often the training texts have it.
+def count_words(docs: DataFrame, learns: Column, group: Column, groups: int) -> DataFrame:
+    """(word, known, known_0, ...): every distinct token of ``docs``, and how often the training
+    texts of all and of each group have it.
 
-    Tasks add up their own counts before anything is shuffled.
+    ``group`` numbers a text's group.  Tasks add up their own counts before
+    anything is shuffled.
     """
+    names = [f"known_{g}" for g in range(groups)]
 
     def run(batches):
-        seen: Counter[bytes] = Counter()
-        trained: Counter[bytes] = Counter()
+        seen: set[bytes] = set()
+        trained: list[Counter[bytes]] = [Counter() for _ in names]
 
         def out():
-            return pa.RecordBatch.from_pydict({"word": pa.array(list(seen), pa.binary()), "known": pa.array([trained[w] for w in seen], pa.int64())})
+            every = list(seen.union(*trained))
+            counts = {name: pa.array([own[w] for w in every], pa.int64()) for name, own in zip(names, trained)}
+            return pa.RecordBatch.from_pydict({"word": pa.array(every, pa.binary())} | counts)
 
         for batch in batches:
-            for text, learn in zip(batch["text"].to_pylist(), batch["learns"].to_pylist()):
+            for text, place in zip(batch["text"].to_pylist(), batch["place"].to_pylist()):
                 words = tokens(text)
                 words.append(END.encode())
-                (trained if learn else seen).update(words)
-            if len(seen) + len(trained) > COUNTED:
-                seen.update(dict.fromkeys(trained, 0))
+                (seen if place is None else trained[place]).update(words)
+            if len(seen) + sum(map(len, trained)) > COUNTED:
                 yield out()
-                seen, trained = Counter(), Counter()
-        seen.update(dict.fromkeys(trained, 0))
+                seen, trained = set(), [Counter() for _ in names]
         yield out()
 
-    counted = docs.select("text", learns.alias("learns")).mapInArrow(run, "word binary, known long")
-    return counted.groupBy("word").agg(F.sum("known").alias("known"))
+    place = F.when(learns, group.cast("int"))
+    schema = "word binary, " + ", ".join(f"{name} long" for name in names)
+    counted = docs.select("text", place.alias("place")).mapInArrow(run, schema).groupBy("word").agg(*[F.sum(n).alias(n) for n in names])
+    return counted.withColumn("known", sum((F.col(n) for n in names), F.lit(0)))
 
 
 def train(words: DataFrame) -> ContextTrie:
@@ -200,61 +215,96 @@ def score_words(trie: Broadcast[ContextTrie], word: Column | str) -> Column:
     return F.arrow_udf(lambda w: pa.array(trie.value.score(w.to_pylist())), "double")(word)
 
 
-def text_log_probability(docs: DataFrame, learns: Column) -> DataFrame:
+def text_groups(docs: DataFrame, learns: Column, label: str) -> tuple[Column, int]:
+    """Numbers the ``GROUPS`` most frequent values of a column among the training texts; 0 is for all others."""
+    counts = docs.where(learns & F.col(label).isNotNull()).groupBy(label).count()
+    values = [r[0] for r in counts.orderBy(F.desc("count"), label).limit(GROUPS).collect()]
+    number = F.lit(0)
+    for i, value in enumerate(values, 1):
+        number = F.when(F.col(label) == value, i).otherwise(number)
+    return number, len(values) + 1
+
+
+def text_log_probability(docs: DataFrame, learns: Column, label: str = "lang") -> DataFrame:
     """Scores all texts with a model of those that ``learns`` marks.
 
     Returns per row doc_id, n_tokens (words and one end), n_known (tokens
     that the training texts have), train_tokens, base_score (log10
     probability under smoothed word frequencies) and score (log10 probability
-    under the model).  doc_ids are distinct.  A NULL text is an empty one.
+    under the model).  ``label`` groups the training texts; texts are scored
+    without it.  doc_ids are distinct.  A NULL text is an empty one.
     """
     spark = docs.sparkSession
-    words = stored(count_words(docs, learns), "word-counts")
-    n, kinds = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count(F.when(F.col("known") > 0, 1))).first()
+    group, groups = text_groups(docs, learns, label)
+    words = stored(count_words(docs, learns, group, groups), "word-counts")
+    names = ["known", *[f"known_{g}" for g in range(groups)]]
+    sums = words.agg(*[f(n).alias(f"{k}_{n}") for n in names for k, f in (("n", lambda c: F.coalesce(F.sum(c), F.lit(0))), ("v", lambda c: F.count(F.when(F.col(c) > 0, 1))))]).first()
+    n, kinds = sums["n_known"], sums["v_known"]
     trie = spark.sparkContext.broadcast(train(words))
     base = F.log10((F.col("known") + 0.5) / F.lit(n + 0.5 * (kinds + 1)))
-    scored = stored(words.select("word", "known", base.alias("base"), score_words(trie, "word").alias("score")), "word-scores")
+
+    def predicted(column: str, otherwise: Column) -> Column:
+        """Log10 probability from a column of counts; half a count of every word goes to the escape."""
+        total, distinct = sums[f"n_{column}"], sums[f"v_{column}"]
+        if not total:
+            return otherwise
+        return F.when(F.col(column) > 0, F.log10((F.col(column) - 0.5) / total)).otherwise(otherwise + math.log10(0.5 * distinct / total))
+
+    spelled = words.withColumn("spelled", score_words(trie, "word")).withColumn("common", predicted("known", F.col("spelled")))
+    values = ["base", *[f"score_{g}" for g in range(groups)]]
+    scored = stored(
+        spelled.select("word", "known", base.alias("base"), *[predicted(f"known_{g}", F.col("common")).alias(f"score_{g}") for g in range(groups)]),
+        "word-scores",
+    )
     head = scored.where(F.col("known") * FREQUENT >= max(n, 1)).toPandas()
     frequent = spark.sparkContext.broadcast(
-        (dict(zip(map(bytes, head["word"]), range(1, len(head) + 1))), np.append(0, head["base"]), np.append(0, head["score"]))
+        (dict(zip(map(bytes, head["word"]), range(1, len(head) + 1))), np.vstack([np.zeros(len(values)), head[values].to_numpy(float)]))
     )
 
     def run(batches):
-        places, bases, scores = frequent.value
+        places, table = frequent.value
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                found = tokens(text)
-                found.append(END.encode())
-                at = np.fromiter(map(places.get, found, [0] * len(found)), np.int64, len(found))
-                rare = Counter(found[i] for i in np.flatnonzero(at == 0))
-                rows.append((doc, len(found), int((at > 0).sum()), float(bases[at].sum()), float(scores[at].sum()), rare))
-            for start in range(0, len(rows), 512):
-                part = rows[start : start + 512]
-                columns = [pa.array([r[i] for r in part], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-                offsets = np.cumsum([0] + [len(r[5]) for r in part])
-                rare = pa.StructArray.from_arrays(
-                    [pa.array(list(chain.from_iterable(r[5] for r in part)), pa.binary()), pa.array(list(chain.from_iterable(r[5].values() for r in part)), pa.int64())],
-                    ["word", "times"],
+            docs_, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+            for start in range(0, len(texts), 512):
+                sizes, known, summed, rare = [], [], [], []
+                for text in texts[start : start + 512]:
+                    found = tokens(text)
+                    found.append(END.encode())
+                    at = np.fromiter(map(places.get, found, repeat(0)), np.int64, len(found))
+                    sizes.append(len(found))
+                    known.append(int((at > 0).sum()))
+                    summed.append(table[at].sum(axis=0))
+                    rare.append(Counter([found[i] for i in np.flatnonzero(at == 0)]))
+                offsets = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+                pairs = [pa.array(list(chain.from_iterable(rare)), pa.binary()), pa.array(list(chain.from_iterable(r.values() for r in rare)), pa.int64())]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(docs_[start : start + 512], pa.int64()), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
+                        *[pa.array(column) for column in np.array(summed).T],
+                        pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(pairs, ["word", "times"])),
+                    ],
+                    ["doc_id", "n_tokens", "n_known", *values, "rare"],
                 )
-                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rare)], ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, times: long>>"
+    schema = f"doc_id long, n_tokens long, n_known long, {', '.join(f'{v} double' for v in values)}, rare array<struct<word: binary, times: long>>"
     parts = stored(docs.select("doc_id", "text").mapInArrow(run, schema), "text-scores")
     rare = parts.select("doc_id", F.explode("rare").alias("r")).select("doc_id", "r.word", "r.times")
     tail = rare.join(scored.where(F.col("known") * FREQUENT < max(n, 1)), "word").groupBy("doc_id").agg(
         F.sum(F.when(F.col("known") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.col("base")).alias("rare_base"),
-        F.sum(F.col("times") * F.col("score")).alias("rare_score"),
+        *[F.sum(F.col("times") * F.col(v)).alias(f"rare_{v}") for v in values],
     )
-    return parts.drop("rare").join(tail, "doc_id", "left").select(
+    whole = parts.drop("rare").join(tail, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        *[(F.col(v) + F.coalesce(f"rare_{v}", F.lit(0.0))).alias(v) for v in values],
     )
+    # Groups weigh by their training tokens, with one more for each, so none is impossible.
+    shares = [math.log10((sums[f"n_known_{g}"] + 1) / (n + groups)) for g in range(groups)]
+    weighted = F.array(*[F.col(f"score_{g}") + shares[g] for g in range(groups)])
+    best = F.array_max(weighted)
+    total = F.aggregate(weighted, F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - best))
+    return whole.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (best + F.log10(total)).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
