@@ -11,8 +11,8 @@ independent samples, in time nearly linear in the set.
 Bands of ``ROWS`` coordinates are the bucket keys.  At a similarity of 0.8
 two documents share no bucket with a probability below one in a million.
 Documents with equal sets count once.  First every document is compared with
-one smaller document of its buckets, which joins even very large groups by a
-number of pairs linear in their size.  Then all pairs that share a bucket and
+one other, the one that is the smallest in most of its buckets, which joins
+even very large groups by a number of pairs linear in their size.  Then all pairs that share a bucket and
 are still in different groups are compared.  Every link is confirmed on the
 full sets.
 """
@@ -145,7 +145,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     keys = members.select("id", "size", F.explode("keys").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "low")
     shared = stored(keys.join(buckets, "key"), "shared-buckets")
-    first = shared.where("low < id").groupBy(F.col("id").alias("b")).agg(F.min("low").alias("a"))
+    meets = shared.where("low < id").groupBy("id", "low").agg(F.count(F.lit(1)).alias("times"))
+    first = meets.groupBy(F.col("id").alias("b")).agg(F.max_by("low", F.struct("times", -F.col("low"))).alias("a"))
     links = stored(_confirmed(first, texts, words, percent), "links")
     groups = connected_components(links)
 
