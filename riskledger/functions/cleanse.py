@@ -61,8 +61,17 @@ def cut(c: Column | str, width: int) -> Column:
 
 
 def parse_date(c: Column | str, on_error: str = "fail") -> Column:
-    """ISO ``yyyy-MM-dd`` text to a date; blank gives NULL."""
-    return _cast(blank_to_null(c), "date", on_error)
+    """ISO ``yyyy-MM-dd`` text to a date; blank gives NULL.
+
+    Years alone, single-digit months and trailing text, which a plain cast
+    accepts, count as unparseable.
+    """
+    text = F.trim(_c(c))
+    parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+    if on_error == "null":
+        return parsed
+    message = F.concat(F.lit("cannot parse as date: '"), text, F.lit("'"))
+    return F.when((text != F.lit("")) & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
 def _is_sentinel(c: Column, sentinels: Iterable[str]) -> Column:

@@ -467,8 +467,13 @@ UNION ALL SELECT 'fact_claims', COUNT(*) FROM silver_claims"""
         "dim_policy": "SELECT COUNT(*) FROM silver_policy",
         "fact_claims": "SELECT COUNT(*) FROM silver_claims",
     }
+    # Facts take their policy's keys, so they need both silver tables.
+    policies_pass = (
+        "AND (SELECT p.row_count > 0 AND q.blank_keys = 0 FROM gated_silver p JOIN blank_keys q USING (table_name) "
+        "WHERE p.table_name = 'silver_policy')"
+    )
     gated_gold = " UNION ALL ".join(
-        f"SELECT '{g}', CASE WHEN s.row_count > 0 AND b.blank_keys = 0 THEN ({gold_rows[g]}) ELSE 0 END "
+        f"SELECT '{g}', CASE WHEN s.row_count > 0 AND b.blank_keys = 0 {policies_pass if g == 'fact_claims' else ''} THEN ({gold_rows[g]}) ELSE 0 END "
         f"FROM gated_silver s JOIN blank_keys b USING (table_name) WHERE s.table_name = '{t}'"
         for t, g in GOLD_OF_SILVER.items()
     )

@@ -27,7 +27,7 @@ from riskledger.plans import silver as S
 from riskledger.runtime import utc_date
 from riskledger.schemas import GOLD_SCHEMAS, LOAD_MARKS, SILVER_SCHEMAS
 from riskledger.sources import marks as M
-from riskledger.sources.tables import create_empty_table, path_exists, replace_table
+from riskledger.sources.tables import create_empty_table, replace_table, table_exists
 
 SILVER_TABLES = list(SILVER_SCHEMAS)
 GOLD_TABLES = list(GOLD_SCHEMAS)
@@ -61,7 +61,7 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """A stored table under its declared schema; an absent table reads as empty."""
         schema = self.schema(table)
-        if not path_exists(self.spark, self.path(table)):
+        if not table_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
@@ -73,7 +73,7 @@ class Warehouse:
             create_empty_table(self.spark, self.path(t), self.schema(t))
 
     def marks(self) -> DataFrame:
-        if not path_exists(self.spark, self.marks_path):
+        if not table_exists(self.spark, self.marks_path):
             return self.spark.createDataFrame([], LOAD_MARKS)
         return self.spark.read.schema(LOAD_MARKS).parquet(self.marks_path)
 
@@ -119,7 +119,7 @@ def load_gold(wh: Warehouse, passing: set[str], run_date: dt.date) -> None:
         wh.replace("dim_customer", G.dim_customer(wh.read("dim_customer"), wh.read("silver_customer"), run_date))
     if "silver_policy" in passing:
         wh.replace("dim_policy", G.dim_policy(wh.read("dim_policy"), wh.read("silver_policy"), run_date))
-    if "silver_claims" in passing:
+    if {"silver_claims", "silver_policy"} <= passing:
         wh.replace(
             "fact_claims",
             G.fact_claims(wh.read("fact_claims"), wh.read("silver_claims"), wh.read("silver_policy"), run_date),
@@ -132,7 +132,7 @@ def refresh_warehouse(wh: Warehouse, raw, run_date: dt.date, run_id: str, run_ts
     A failing entity is logged and skipped, together with the tables built
     from it; marks advance only for tables that loaded.
     """
-    if not path_exists(wh.spark, wh.marks_path):
+    if not table_exists(wh.spark, wh.marks_path):
         # A new warehouse starts with every mark at never-loaded.
         wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
     bronze = {
@@ -157,7 +157,7 @@ def refresh_warehouse(wh: Warehouse, raw, run_date: dt.date, run_id: str, run_ts
 def rebuild_silver_layer(wh: Warehouse, raw, run_date: dt.date) -> DataFrame:
     """Empties silver, rewinds the silver marks and reloads every silver table."""
     wh.create_empty(SILVER_TABLES)
-    wh.save_marks(M.reset_marks(wh.marks() if path_exists(wh.spark, wh.marks_path) else raw.load_marks()))
+    wh.save_marks(M.reset_marks(wh.marks() if table_exists(wh.spark, wh.marks_path) else raw.load_marks()))
     everything = {"coverage", "agent", "customer", "policy", "claims"}
     newest = load_silver(wh, raw, everything, run_date)
     if newest:
@@ -189,7 +189,7 @@ class DailyLoad:
 
     def run_day(self, day: dt.date, policies: DataFrame, claims: DataFrame) -> None:
         wh = self.wh
-        if not path_exists(wh.spark, wh.marks_path):
+        if not table_exists(wh.spark, wh.marks_path):
             wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
         marks = wh.marks()
         newest = {}

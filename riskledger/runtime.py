@@ -17,9 +17,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and staging copies.
 
     Uses the cluster's checkpoint folder (``spark.checkpoint.dir``), which on
-    a cluster is shared storage every executor can reach.  Only when none is
-    configured (a local test session) does it create a private folder and
-    register it as the checkpoint folder.
+    a cluster is shared storage every executor can reach.  When none is
+    configured, a session in one process (master ``local``) gets a private
+    folder, and a cluster an error: its executors share no local disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -27,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskledger-"))
         root = sc.getCheckpointDir()

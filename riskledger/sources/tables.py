@@ -3,9 +3,10 @@
 Replacement never overwrites a path that the new contents are read from:
 the result is written to a staging folder first, the old table is moved
 aside to a ``_replaced`` folder, and the staging folder is renamed into
-place.  Moved-aside copies are kept (a rename is cheap and reversible);
-removing them is left to the operator's retention policy.  The layout
-assumes a single writer per table.
+place.  A stop between the two moves leaves no table but both copies, under
+one tag; the next access finishes the move.  Moved-aside copies are kept (a
+rename is cheap and reversible); removing them is left to the operator's
+retention policy.  The layout assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -40,6 +41,26 @@ def _sibling(path: str, folder: str, tag: str) -> str:
     return f"{parent}/{folder}/{name}-{tag}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a replaceable table exists, after finishing an interrupted replacement.
+
+    False only for a table that never was.  One that was moved aside and has
+    no finished successor raises an error, so it is never taken for empty.
+    """
+    if path_exists(spark, path):
+        return True
+    fs, earlier, jvm = _fs(spark, _sibling(path, "_replaced", "?" * 12))
+    tags = [str(s.getPath().getName())[-12:] for s in (fs.globStatus(earlier) or [])]
+    for tag in tags:
+        staging = _sibling(path, "_staging", tag)
+        if path_exists(spark, f"{staging}/_SUCCESS"):
+            _rename(spark, staging, path)
+            return True
+    if tags:
+        raise FileNotFoundError(f"{path} was moved aside and not replaced; earlier copies are in {earlier.getParent()}")
+    return False
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Full load: writes ``df`` as Parquet over ``path`` and reads it back."""
     df.write.mode("overwrite").parquet(path)
@@ -67,7 +88,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     tag = uuid.uuid4().hex[:12]
     staging = _sibling(path, "_staging", tag)
     df.write.mode("errorifexists").parquet(staging)
-    if path_exists(spark, path):
+    if table_exists(spark, path):
         _rename(spark, path, _sibling(path, "_replaced", tag))
     _rename(spark, staging, path)
     return spark.read.parquet(path)

@@ -26,7 +26,7 @@ from riskledger.plans import silver as S
 from riskledger.runtime import NEVER_LOADED
 from riskledger.schemas import CLAIM_SOURCE_COLUMNS, POLICY_SOURCE_COLUMNS, SILVER_CLAIMS, SILVER_POLICY
 from riskledger.sources.files import NULL_MARK
-from riskledger.sources.tables import path_exists, replace_table
+from riskledger.sources.tables import replace_table, table_exists
 
 ENTITIES = {
     "claims": (CLAIM_SOURCE_COLUMNS, SILVER_CLAIMS, S.silver_claims),
@@ -62,7 +62,7 @@ def upsert_into_silver(entity: str, silver_path: str, run_date: dt.date, mark: d
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if path_exists(spark, silver_path):
+        if table_exists(spark, silver_path):
             target = spark.read.schema(schema).parquet(silver_path)
         else:
             target = spark.createDataFrame([], schema)

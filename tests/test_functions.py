@@ -103,3 +103,10 @@ def test_strict_parsing_does_not_depend_on_ansi_mode(spark):
         assert apply(spark, lambda c: C.parse_money(c, RESERVE_SENTINELS, "null"), ["12,50"]) == [None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+@pytest.mark.parametrize("text", ["2024", "2024-1-5", "2024-01-05 junk", "2024-02-30"])
+def test_parse_date_takes_only_iso_dates(spark, text):
+    assert apply(spark, lambda c: C.parse_date(c, "null"), [text]) == [None]
+    with pytest.raises(Exception, match="cannot parse"):
+        apply(spark, C.parse_date, [text])

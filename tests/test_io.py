@@ -11,6 +11,7 @@ from riskledger.plans import ingest
 from riskledger.schemas import AGENT_SOURCE_COLUMNS, COVERAGE_SOURCE
 from riskledger.sources import files
 from riskledger.sources import marks as M
+from riskledger.sources import tables
 
 RUN_TS = dt.datetime(2025, 2, 1, 2, 0)
 
@@ -109,3 +110,32 @@ def test_json_array_file_gives_one_row_per_element(spark, scratch):
     docs = files.scan_json_documents(spark, f"{scratch}/arr", CUSTOMER_DOCUMENT, multi_line=True)
     got = sorted((r.id, r.address.city if r.address else None, r.meta.modifiedDate if r.meta else None) for r in docs.collect())
     assert got == [("C1", "Lyon", None), ("C2", None, "2024-01-01")]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_interrupted_replacement_keeps_the_table(spark, scratch, monkeypatch, stop_at):
+    path = f"{scratch}/silver/claims"
+    tables.replace_table(spark.range(3), path)
+    moves, rename = [], tables._rename
+
+    def stopping(*args):
+        moves.append(args)
+        if len(moves) == stop_at:
+            raise KeyboardInterrupt
+        rename(*args)
+
+    monkeypatch.setattr(tables, "_rename", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        tables.replace_table(spark.range(5), path)
+    monkeypatch.setattr(tables, "_rename", rename)
+    assert tables.table_exists(spark, path)
+    assert spark.read.parquet(path).count() == (3 if stop_at == 1 else 5)
+
+
+def test_a_lost_table_is_not_an_empty_one(spark, scratch):
+    path = f"{scratch}/claims"
+    assert not tables.table_exists(spark, path)
+    tables.replace_table(spark.range(3), path)
+    tables._rename(spark, path, f"{scratch}/_replaced/claims-0123456789ab")
+    with pytest.raises(FileNotFoundError):
+        tables.table_exists(spark, path)

@@ -6,9 +6,10 @@ import datetime as dt
 
 from riskledger.plans import silver
 from riskledger.plans.quality import validate_bronze
-from riskledger.plans.warehouse import Warehouse, rebuild_gold_layer, rebuild_silver_layer, refresh_warehouse
+from riskledger.plans.warehouse import Warehouse, load_gold, rebuild_gold_layer, rebuild_silver_layer, refresh_warehouse
 from riskledger.sources import marks as M
 from riskledger.sources.raw import RawSources
+from riskledger.sources.tables import path_exists, table_exists
 
 RUN_DATE = dt.date(2025, 2, 1)
 RUN_TS = dt.datetime(2025, 2, 1, 2, 0)
@@ -25,10 +26,8 @@ def test_refresh_skips_failing_entities_and_logs_them(spark, sf001, scratch):
     assert len(counts) == 10
     if gate["claims"] == "PASS":
         assert counts["silver_claims"] == silver.silver_claims(raw.claims(), RUN_DATE).count()
-        assert counts["fact_claims"] == counts["silver_claims"]
+        assert counts["fact_claims"] == (counts["silver_claims"] if gate["policy"] == "PASS" else 0)
     failed = {e for e, s in gate.items() if s == "FAIL"}
-    from riskledger.sources.tables import path_exists
-
     logged = set()
     if path_exists(spark, wh.log_path):
         logged = {r.table_name for r in spark.read.parquet(wh.log_path).where("layer = 'BRONZE'").collect()}
@@ -53,3 +52,9 @@ def test_rebuilds_are_repeatable(spark, sf0001, scratch):
     assert gold["dim_policy"] == dict(first)["silver_policy"] and gold["fact_claims"] == dict(first)["silver_claims"]
     again = dict(map(tuple, rebuild_gold_layer(wh, RUN_DATE).collect()))
     assert again == gold
+
+
+def test_facts_wait_for_policies(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    load_gold(wh, {"silver_claims"}, RUN_DATE)
+    assert wh.read("fact_claims").count() == 0 and not table_exists(spark, wh.path("fact_claims"))
