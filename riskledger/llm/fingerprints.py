@@ -66,7 +66,7 @@ def merge_groups(df: DataFrame, keys: Sequence[str], sketch_col: str, k: int = S
     key at most, however many parts a key has.  Keys that have only empty
     sketches get an empty one.
     """
-    single = df.select(*keys, F.explode_outer(sketch_col).alias("_h")).groupBy(*keys, "_h").agg()
+    single = df.select(*keys, F.explode_outer(sketch_col).alias("_h")).distinct()
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_h").asc_nulls_last()))
     return (
         single.withColumn("_rank", rank)

@@ -60,7 +60,7 @@ def labelled_page(rng: random.Random) -> tuple[str, set[str]]:
             items = "".join(f"<li><a href='/{i}'>{_words(rng, 1, 3)}</a></li>" for i in range(rng.randint(2, 8)))
             return _inside(rng.choice(LINKS), f"<ul>{items}</ul>" if rng.random() < 0.7 else items.replace("li>", "span>"))
         if kind < 0.75:
-            text = _sentence(rng, 3, 25)
+            text = _sentence(rng, 2, 25) if rng.random() < 0.7 else f"{rng.choice(['&copy; ', ''])}{_words(rng, 1, 5)}"
             return _inside(rng.choice(SENTENCES), text if rng.random() < 0.6 else block("p", text, False))
         if kind < 0.85:
             return _inside(rng.choice(FORMS), f"<label>{_words(rng, 1, 3)}</label><input><button>{_words(rng, 1, 2)}</button>")

@@ -122,7 +122,7 @@ def fit(bags: list[np.ndarray], labels: list[int], seed: int = 7) -> QualityMode
     model = QualityModel(every.mean(axis=0), every.std(axis=0) + 0.01, layers)
     y = np.array(labels, dtype=np.float32)
     positive = float(y.mean()) if len(y) else 0.5
-    if not 0 < positive < 1:
+    if len(set(labels)) < 2:
         layers["output"][:] = 0
         layers["bias"][:] = np.log(np.clip(positive, 0.01, 0.99) / (1 - np.clip(positive, 0.01, 0.99)))
         return model
