@@ -9,6 +9,7 @@ computed keys, never by cross joins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskledger.functions.cleanse import null_safe_differs
 from riskledger.operators.history import snapshot_as_of
 from riskledger.plans.gold import current
 from riskledger.schemas import SUM_MONEY
+from riskledger.sources.tables import stored
 
 CLOSED_OR_DENIED = ["Closed", "Denied"]
 
@@ -27,12 +29,13 @@ def claims_star(
     """Current claim facts with their current dimensions; missing dimensions give NULLs.
 
     Every dimension side is reduced to one row per key first, so a left
-    join can never multiply a claim.
+    join can never multiply a claim, and stored, so that a join can split a
+    key that many claims share.
     """
 
     def one_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
         picked = df.groupBy(key).agg(F.max(F.struct(*cols)).alias("_v"))
-        return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
+        return stored(picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols]), f"star-{key}")
 
     f = current(fact).select(
         "claim_id", "policy_id", "customer_id", "agent_id", "coverage_id", "peril_type", "claim_status",
@@ -92,8 +95,10 @@ def reopened_claims(lifecycle: DataFrame) -> DataFrame:
     return out.where(F.col("reopen_count") > 0)
 
 
-def loss_development_triangle(fact: DataFrame, first_year: int = 2019, last_year: int = 2024) -> DataFrame:
-    """Paid and reserved totals by accident year and development year.
+def loss_development_triangle(
+    fact: DataFrame, first_year: int = 2019, last_year: int = 2024, by: Sequence[str] = ()
+) -> DataFrame:
+    """Paid and reserved totals by accident year and development year, for each group of ``by``.
 
     Each version is expanded to the year-end valuation dates it is valid on
     (``start <= Dec 31 < end``, within the valuation years), which is at most
@@ -105,45 +110,48 @@ def loss_development_triangle(fact: DataFrame, first_year: int = 2019, last_year
     last_val = F.least(F.year("scd_end_date") - 1, F.lit(last_year))
     years = F.when(first_val <= last_val, F.sequence(first_val, last_val))
     valued = fact.where(F.col("loss_date").isNotNull()).select(
-        "loss_date", "reserve_amount", "settlement_amount", F.explode(years).alias("val_year")
+        *by, "loss_date", "reserve_amount", "settlement_amount", F.explode(years).alias("val_year")
     )
     val_date = F.make_date(F.col("val_year"), F.lit(12), F.lit(31))
     valued = valued.where(F.col("loss_date") <= val_date)
     acc = F.year("loss_date")
-    return valued.groupBy(acc.alias("accident_year"), (F.col("val_year") - acc + 1).alias("development_year")).agg(
+    return valued.groupBy(*by, acc.alias("accident_year"), (F.col("val_year") - acc + 1).alias("development_year")).agg(
         F.count(F.lit(1)).alias("claim_count"),
         F.sum(F.coalesce("settlement_amount", F.lit(0))).cast(SUM_MONEY).alias("paid_total"),
         F.sum(F.coalesce("reserve_amount", F.lit(0))).cast(SUM_MONEY).alias("reserve_total"),
     )
 
 
-def chain_ladder_ultimates(triangle: DataFrame) -> DataFrame:
+def chain_ladder_ultimates(triangle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Ultimate paid losses per accident year by the chain-ladder method.
 
-    The triangle has one row per accident and development year (a few dozen
-    rows), so the factor and cumulative-product windows run over tiny data.
+    Every group of the columns ``by`` is projected with its own factors.
+    The triangle has one row per group, accident year and development year
+    (a few dozen per group), so the windows run over small data.
     """
-    p = triangle.select("accident_year", F.col("development_year").alias("k"), F.col("paid_total").cast("double").alias("p"))
-    nxt = p.select("accident_year", (F.col("k") - 1).alias("k"), F.col("p").alias("p_next"))
-    pairs = p.join(nxt, ["accident_year", "k"])
-    factors = pairs.groupBy("k").agg(F.sum("p_next").alias("num"), F.sum("p").alias("den"))
-    max_k = triangle.agg(F.max("development_year").alias("max_k"))
-    all_k = max_k.select(F.explode(F.sequence(F.lit(1), F.greatest(F.col("max_k") - 1, F.lit(1)))).alias("k"), "max_k")
-    f = all_k.join(factors, "k", "left").select(
-        "k", "max_k", F.when(F.col("den") != 0, F.col("num") / F.col("den")).otherwise(F.lit(1.0)).alias("f")
-    ).where(F.col("k") <= F.col("max_k") - 1)
-    from_k = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cdf = f.select("k", F.product("f").over(from_k).alias("cdf"))
-    latest = p.groupBy("accident_year").agg(F.max_by("p", "k").alias("paid_to_date"), F.max("k").alias("latest_development_year"))
-    out = latest.join(cdf, latest["latest_development_year"] == cdf["k"], "left")
-    cdf_col = F.coalesce(F.col("cdf"), F.lit(1.0))
-    return out.select(
+    k = F.col("development_year")
+    paid = triangle.select(*by, "accident_year", "development_year", F.col("paid_total").cast("double").alias("p"))
+    along = Window.partitionBy(*by, "accident_year").orderBy("development_year")
+    pairs = paid.withColumn("p_next", F.when(F.lead(k).over(along) == k + 1, F.lead("p").over(along)))
+    factors = pairs.where(F.col("p_next").isNotNull()).groupBy(*by, "development_year").agg(
+        F.sum("p_next").alias("num"), F.sum("p").alias("den")
+    )
+    latest = paid.groupBy(*by, "accident_year").agg(F.max_by("p", k).alias("paid_to_date"), F.max(k).alias("development_year"))
+    # Each year multiplies the factors from its latest development year on; its own row counts as 1.
+    steps = factors.select(
+        *by, "development_year", F.when(F.col("den") != 0, F.col("num") / F.col("den")).otherwise(F.lit(1.0)).alias("f")
+    ).unionByName(latest.withColumn("f", F.lit(1.0)), allowMissingColumns=True)
+    from_k = Window.partitionBy(*by).orderBy(k.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    projected = steps.withColumn("cdf", F.product("f").over(from_k)).where(F.col("accident_year").isNotNull())
+    ultimate = F.col("paid_to_date") * F.col("cdf")
+    return projected.select(
+        *by,
         "accident_year",
-        "latest_development_year",
+        k.alias("latest_development_year"),
         "paid_to_date",
-        cdf_col.alias("cdf"),
-        (F.col("paid_to_date") * cdf_col).alias("ultimate_paid"),
-        (F.col("paid_to_date") * cdf_col - F.col("paid_to_date")).alias("reserve_needed"),
+        "cdf",
+        ultimate.alias("ultimate_paid"),
+        (ultimate - F.col("paid_to_date")).alias("reserve_needed"),
     )
 
 

@@ -18,13 +18,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.functions.cleanse import parse_date
+from riskledger.plans import agents as AG
 from riskledger.plans import analytics as A
+from riskledger.plans import exposure
 from riskledger.plans import gold as G
 from riskledger.plans import ingest as I
 from riskledger.plans import quality as Q
+from riskledger.plans import repair
 from riskledger.plans import replay as RP
 from riskledger.plans import reports as R
 from riskledger.plans import silver as S
+from riskledger.plans import star
 from riskledger.plans.warehouse import (
     Warehouse,
     load_silver,
@@ -36,6 +41,7 @@ from riskledger.runtime import checkpoint, new_run_dir
 from riskledger.schemas import RESERVE_SENTINELS
 from riskledger.sources import marks as M
 from riskledger.sources.raw import RawSources
+from riskledger.sources.tables import replace_table, stored
 
 RUN_DATE = dt.date(2025, 2, 1)
 RUN_TS = dt.datetime(2025, 2, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -83,16 +89,23 @@ def silver_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse(spark, "silver-coverage").replace("silver_coverage", S.silver_coverage(raw.coverages(), RUN_DATE))
 
 
+def _replay_daily(spark: SparkSession, table: str, landed: DataFrame, replay) -> DataFrame:
+    """Writes a replayed silver table, then saves the mark its last landing day leaves."""
+    wh = _warehouse(spark, f"{table}-daily")
+    loaded = wh.replace(table, replay(landed))
+    newest = M.newest_change(landed.select(parse_date("modified_date").alias("modified_date")), table)
+    wh.save_marks(M.advance_marks(M.set_marks(M.empty_marks(spark), {}, seed=M.MARKED_TABLES), newest))
+    return loaded
+
+
 def silver_claims_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver claims after the daily strict-mark load of every landing day."""
-    raw = RawSources(spark, source_dir)
-    return _warehouse(spark, "silver-claims-daily").replace("silver_claims", RP.silver_claims_daily(raw.claims()))
+    return _replay_daily(spark, "silver_claims", RawSources(spark, source_dir).claims(), RP.silver_claims_daily)
 
 
 def silver_policy_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver policy after the daily strict-mark load of every landing day."""
-    raw = RawSources(spark, source_dir)
-    return _warehouse(spark, "silver-policy-daily").replace("silver_policy", RP.silver_policy_daily(raw.policies()))
+    return _replay_daily(spark, "silver_policy", RawSources(spark, source_dir).policies(), RP.silver_policy_daily)
 
 
 def _since_mark(spark, source_dir, table, build, source_of) -> DataFrame:
@@ -176,6 +189,11 @@ def _fact_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return RP.fact_claims_history(raw.claims(), raw.policies())
 
 
+def _claim_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The claims history for reports that use no policy key."""
+    return RP.claim_versions(RawSources(spark, source_dir).claims())
+
+
 def _policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return RP.dim_policy_history(RawSources(spark, source_dir).policies())
 
@@ -183,13 +201,14 @@ def _policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def claims_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current claim facts joined to their current dimensions."""
     raw = RawSources(spark, source_dir)
+    wh = _warehouse(spark, "claims-star")
     customers = G.dim_customer(G.empty(spark, G.DIM_CUSTOMER), S.silver_customer(raw.customer_docs(), RUN_DATE), RUN_DATE)
     agents = G.dim_agent(S.silver_agent(raw.agents(), RUN_DATE), RUN_DATE)
     coverages = G.dim_coverage(S.silver_coverage(raw.coverages(), RUN_DATE), RUN_DATE)
     states = RP.policy_states(raw.policies())
     return A.claims_star(
-        RP.fact_claims_history(raw.claims(), raw.policies(), states),
-        RP.dim_policy_history(raw.policies(), states),
+        wh.replace("fact_claims", RP.fact_claims_history(raw.claims(), raw.policies(), states)),
+        wh.replace("dim_policy", RP.dim_policy_history(raw.policies(), states)),
         customers,
         agents,
         coverages,
@@ -207,19 +226,19 @@ def claims_snapshot_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def claim_lifecycle_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.claim_lifecycle(_fact_history(spark, source_dir))
+    return A.claim_lifecycle(_claim_versions(spark, source_dir))
 
 
 def reopened_claims_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.reopened_claims(A.claim_lifecycle(_fact_history(spark, source_dir)))
+    return A.reopened_claims(A.claim_lifecycle(_claim_versions(spark, source_dir)))
 
 
 def loss_development_triangle_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.loss_development_triangle(_fact_history(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year)
+    return A.loss_development_triangle(_claim_versions(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year)
 
 
 def chain_ladder_ultimates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    triangle = A.loss_development_triangle(_fact_history(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year)
+    triangle = A.loss_development_triangle(_claim_versions(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year)
     # The triangle is a few dozen rows read several times by the method: compute it once.
     return A.chain_ladder_ultimates(checkpoint(triangle))
 
@@ -229,7 +248,7 @@ def premium_in_force_by_month_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def reserve_movements_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.reserve_movements_by_month(_fact_history(spark, source_dir))
+    return A.reserve_movements_by_month(_claim_versions(spark, source_dir))
 
 
 def policy_version_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,7 +256,7 @@ def policy_version_changes_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def claim_status_durations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.claim_status_durations(_fact_history(spark, source_dir), RUN_DATE)
+    return A.claim_status_durations(_claim_versions(spark, source_dir), RUN_DATE)
 
 
 # --- warehouse runs --------------------------------------------------------------
@@ -332,8 +351,9 @@ def validate_silver_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_validation_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append one log record per failed bronze or silver check of the run."""
-    bronze = Q.validate_bronze(_bronze(RawSources(spark, source_dir)))
-    silver = Q.validate_silver(_single_run_silver(spark, source_dir))
+    # Ten gate rows in all: computed once, read by the log several times.
+    bronze = checkpoint(Q.validate_bronze(_bronze(RawSources(spark, source_dir))))
+    silver = checkpoint(Q.validate_silver(_single_run_silver(spark, source_dir)))
     wh = _warehouse(spark, "validation-log")
     return Q.append_to_log(spark, Q.validation_failures(bronze, silver, RUN_ID, RUN_TS), wh.log_path)
 
@@ -357,19 +377,26 @@ def _silver_pc(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFra
     return S.silver_policy(raw.policies(), RUN_DATE), S.silver_claims(raw.claims(), RUN_DATE)
 
 
-def orphan_claims_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stored_silver_pc(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Silver policies and claims as stored tables, for joins that keep every claim row."""
     policies, claims = _silver_pc(spark, source_dir)
+    wh = _warehouse(spark, "silver-pair")
+    return wh.replace("silver_policy", policies), wh.replace("silver_claims", claims)
+
+
+def orphan_claims_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    policies, claims = _stored_silver_pc(spark, source_dir)
     return Q.orphan_claims(claims, policies)
 
 
 def claims_on_cancelled_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    policies, claims = _silver_pc(spark, source_dir)
+    policies, claims = _stored_silver_pc(spark, source_dir)
     return Q.claims_on_cancelled_policies(claims, policies)
 
 
 def defect_census_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawSources(spark, source_dir)
-    policies, claims = _silver_pc(spark, source_dir)
+    policies, claims = _stored_silver_pc(spark, source_dir)
     return Q.defect_census(
         raw.customer_docs(), raw.policies(), raw.claims(),
         Q.orphan_claims(claims, policies), Q.claims_on_cancelled_policies(claims, policies),
@@ -527,7 +554,7 @@ def fraud_scoring_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud likelihood of every silver claim, learned from the known fraud labels."""
     from riskledger.plans import models
 
-    policies, claims = _silver_pc(spark, source_dir)
+    policies, claims = _stored_silver_pc(spark, source_dir)
     wh = _warehouse(spark, "fraud-scoring")
     scores, auc = models.fraud_scores(claims, policies)
     _save_metric(spark, wh, "fraud_holdout_auc", auc)
@@ -560,3 +587,81 @@ def open_claim_aging_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def policy_status_transitions_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy status changes per month, from the policy version history."""
     return A.policy_status_transitions_by_month(_policy_history(spark, source_dir))
+
+
+# --- agents and customers over time ----------------------------------------------------------
+
+
+def agent_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of every agent's agency, line and activity, from the kept snapshots."""
+    path = f"{_warehouse(spark, 'agent-history').root}/gold/agent_history"
+    return replace_table(AG.agent_history(RawSources(spark, source_dir).agent_snapshots()), path)
+
+
+def agent_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active agents per year end, and how many stayed, joined and left."""
+    return AG.agent_retention(RawSources(spark, source_dir).agent_snapshots(), HISTORY_FIRST.year, HISTORY_LAST.year)
+
+
+def replay_customer_loads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of every landing day's customer load; writes the final table and its mark."""
+    batches = RawSources(spark, source_dir).customer_batches()
+    wh = _warehouse(spark, "customer-loads")
+    wh.replace("silver_customer", repair.replayed_customers(batches))
+    log = replace_table(repair.customer_load_log(batches), f"{wh.root}/control/customer_load_log")
+    newest = M.newest_change(log, "silver_customer", "load_mark")
+    wh.save_marks(M.advance_marks(M.set_marks(M.empty_marks(spark), {}, seed=M.MARKED_TABLES), newest))
+    return log
+
+
+def repair_missed_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that strict daily loads left outdated; replaces them in both daily silver tables."""
+    raw = RawSources(spark, source_dir)
+    wh = _warehouse(spark, "repair")
+    found = []
+    for table, key, daily, right in [
+        ("silver_policy", "policy_id", RP.silver_policy_daily(raw.policies()), S.silver_policy(raw.policies(), RUN_DATE)),
+        ("silver_claims", "claim_id", RP.silver_claims_daily(raw.claims()), S.silver_claims(raw.claims(), RUN_DATE)),
+    ]:
+        compared = stored(repair.compare_with_right(wh.replace(table, daily), right, key), f"compared-{table}")
+        wh.replace(table, repair.repaired_table(compared, RUN_DATE))
+        found.append(repair.outdated_rows(compared, key, table))
+    return found[0].unionByName(found[1])
+
+
+# --- claims against cover ----------------------------------------------------------------------
+
+
+def claims_over_limit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims settled above the limit their policy had at the time of the loss."""
+    return exposure.claims_over_limit(_claims(spark, source_dir), _policy_history(spark, source_dir))
+
+
+def earned_loss_ratio_by_quarter_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settlements against premium earned in the same quarter, per line of business."""
+    policies, claims = _silver_pc(spark, source_dir)
+    return exposure.earned_loss_ratio_by_quarter(policies, claims, HISTORY_FIRST.year, HISTORY_LAST.year)
+
+
+def claims_ibnr_by_line_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain-ladder reserves per line of business and accident year."""
+    return exposure.claims_ibnr_by_line(
+        _claim_versions(spark, source_dir), _policy_history(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year
+    )
+
+
+def star_with_surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The claims fact linked to its dimension rows by surrogate keys; writes all five tables."""
+    raw = RawSources(spark, source_dir)
+    root = _warehouse(spark, "keyed-star").root
+    states = stored(RP.policy_states(raw.policies()), "policy-states")
+    customers = G.dim_customer(G.empty(spark, G.DIM_CUSTOMER), S.silver_customer(raw.customer_docs(), RUN_DATE), RUN_DATE)
+    dimensions = [
+        ("dim_policy", RP.dim_policy_history(raw.policies(), states), ["policy_id", "scd_start_date"], "policy_key"),
+        ("dim_customer", customers, ["customer_id"], "customer_key"),
+        ("dim_agent", G.dim_agent(S.silver_agent(raw.agents(), RUN_DATE), RUN_DATE), ["agent_id"], "agent_key"),
+        ("dim_coverage", G.dim_coverage(S.silver_coverage(raw.coverages(), RUN_DATE), RUN_DATE), ["coverage_id"], "coverage_key"),
+    ]
+    keyed = [replace_table(star.with_surrogate_key(df, natural, key), f"{root}/gold/{t}") for t, df, natural, key in dimensions]
+    fact = RP.fact_claims_history(raw.claims(), raw.policies(), states)
+    return replace_table(star.link_fact(fact, *keyed), f"{root}/gold/fact_claims")

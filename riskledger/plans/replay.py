@@ -34,6 +34,7 @@ from riskledger.operators.history import (
 )
 from riskledger.plans.silver import claim_order, policy_order, prepare_claims, prepare_policies
 from riskledger.runtime import utc_date
+from riskledger.sources.tables import stored
 from riskledger.schemas import (
     CLAIM_TRACKED,
     DIM_POLICY,
@@ -96,6 +97,12 @@ def dim_policy_history(raw_policies: DataFrame, states: DataFrame | None = None)
     return versions.withColumn("gold_load_date", F.col(DAY)).select(*DIM_POLICY.fieldNames())
 
 
+def claim_versions(raw_claims: DataFrame) -> DataFrame:
+    """The claims fact's Type 2 history without the keys taken from policies."""
+    versions = versions_from_states(claim_states(raw_claims), ["claim_id"], DAY, CLAIM_TRACKED)
+    return versions.withColumn("gold_load_date", F.col(DAY))
+
+
 def fact_claims_history(raw_claims: DataFrame, raw_policies: DataFrame, policy_states_: DataFrame | None = None) -> DataFrame:
     """The claims fact's full Type 2 history after replaying every day.
 
@@ -104,11 +111,12 @@ def fact_claims_history(raw_claims: DataFrame, raw_policies: DataFrame, policy_s
     whose policy is not loaded yet (or never) keep NULLs.  Pass the policy
     states when they are already computed for the policy history.
     """
-    versions = versions_from_states(claim_states(raw_claims), ["claim_id"], DAY, CLAIM_TRACKED)
     states = policy_states_ if policy_states_ is not None else policy_states(raw_policies)
-    intervals = state_intervals(states, ["policy_id"], DAY)
-    enriched = as_of_join(versions, intervals, "policy_id", DAY, ["customer_id", "agent_id", "coverage_id"])
-    return enriched.withColumn("gold_load_date", F.col(DAY)).select(*FACT_CLAIMS.fieldNames())
+    keys = ["customer_id", "agent_id", "coverage_id"]
+    intervals = state_intervals(states, ["policy_id"], DAY).select("policy_id", "valid_from", "valid_to", *keys)
+    # Stored, so that the join can split a policy with a large share of all claims.
+    enriched = as_of_join(claim_versions(raw_claims), stored(intervals, "policy-intervals"), "policy_id", DAY, keys)
+    return enriched.select(*FACT_CLAIMS.fieldNames())
 
 
 # --- reference SQL (DuckDB) for the replayed tables ----------------------------------

@@ -15,6 +15,7 @@ rows feed the daily replay (:mod:`riskledger.plans.history`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,9 +149,11 @@ def flatten_customers(docs: DataFrame) -> DataFrame:
     return flatten_paths(docs, CUSTOMER_PATHS)
 
 
-def prepare_customers(docs: DataFrame, run_date: dt.date, on_error: str = "fail") -> DataFrame:
-    """Flattens and cleans every customer document; keeps raw text for ranking."""
-    flat = flatten_customers(docs)
+def prepare_customers(
+    docs: DataFrame, run_date: dt.date, on_error: str = "fail", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Flattens and cleans every customer document; keeps raw text for ranking, and the columns ``keep``."""
+    flat = flatten_paths(docs, [*CUSTOMER_PATHS, *[(c, c) for c in keep]])
 
     def date(c):
         return C.parse_date(c, on_error).alias(c)
@@ -167,7 +170,7 @@ def prepare_customers(docs: DataFrame, run_date: dt.date, on_error: str = "fail"
         "risk_tier", "preferred_contact", date("customer_since"), "source_system",
         date("created_date"), date("modified_date"),
         F.lit(run_date).alias("silver_load_date"),
-        (~C.is_blank("customer_id")).alias("_has_key"), *_raw(CUSTOMER_FLAT),
+        (~C.is_blank("customer_id")).alias("_has_key"), *_raw(CUSTOMER_FLAT), *keep,
     )
 
 
@@ -178,7 +181,10 @@ def agent_order() -> list[Column]:
     return newest_first("modified_date") + _raw_order(AGENT_SOURCE_COLUMNS)
 
 
-def prepare_agents(raw: DataFrame, run_date: dt.date, on_error: str = "fail") -> DataFrame:
+def prepare_agents(
+    raw: DataFrame, run_date: dt.date, on_error: str = "fail", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Cleans every agent row; keeps raw text for ranking, and the columns ``keep``."""
     w = AGENT_WIDTHS
 
     def date(c):
@@ -198,7 +204,7 @@ def prepare_agents(raw: DataFrame, run_date: dt.date, on_error: str = "fail") ->
         C.parse_money("ytd_premium_written", ("",), on_error).alias("ytd_premium_written"),
         date("created_date"), date("modified_date"),
         F.lit(run_date).alias("silver_load_date"),
-        (~C.is_blank("agent_id")).alias("_has_key"), *_raw(AGENT_SOURCE_COLUMNS),
+        (~C.is_blank("agent_id")).alias("_has_key"), *_raw(AGENT_SOURCE_COLUMNS), *keep,
     )
 
 

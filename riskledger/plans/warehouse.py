@@ -24,10 +24,10 @@ from riskledger.operators.dedup import union_batches
 from riskledger.plans import gold as G
 from riskledger.plans import quality as Q
 from riskledger.plans import silver as S
-from riskledger.runtime import utc_date
+from riskledger.runtime import utc_date, utc_midnight
 from riskledger.schemas import GOLD_SCHEMAS, LOAD_MARKS, SILVER_SCHEMAS
 from riskledger.sources import marks as M
-from riskledger.sources.tables import create_empty_table, replace_table, table_exists
+from riskledger.sources.tables import create_empty_table, finish_replacement, replace_table, stage_replacement, table_exists
 
 SILVER_TABLES = list(SILVER_SCHEMAS)
 GOLD_TABLES = list(GOLD_SCHEMAS)
@@ -180,8 +180,9 @@ class DailyLoad:
     filtered by the strict silver marks and upserted into silver (stamped
     ``d``); the marks move to the newest change loaded; then silver policy
     and claims are merged into ``dim_policy`` and ``fact_claims`` with run
-    date ``d``.  Each step replaces its table through a staging copy, and a
-    failed day leaves tables and marks as they were.
+    date ``d``.  All four tables are computed and staged before any of them is
+    replaced, so a day that fails leaves tables and marks as they were; the
+    marks move last, so a day stopped in between can simply run again.
     """
 
     def __init__(self, wh: Warehouse):
@@ -192,22 +193,35 @@ class DailyLoad:
         if not table_exists(wh.spark, wh.marks_path):
             wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
         marks = wh.marks()
-        newest = {}
+        newest, staged, silver = {}, {}, {}
+
+        def stage(table: str, df: DataFrame) -> DataFrame:
+            staged[table], rows = stage_replacement(df.select(*wh.schema(table).fieldNames()), wh.path(table))
+            return rows
+
+        # Bounds on the landing time itself let the scan skip other days' files.
+        landed_today = (F.col("batch_ts") >= utc_midnight(F.lit(day))) & (
+            F.col("batch_ts") < utc_midnight(F.lit(day + dt.timedelta(days=1)))
+        )
         for table, build, batch in [
             ("silver_policy", S.silver_policy, policies),
             ("silver_claims", S.silver_claims, claims),
         ]:
             mark = M.mark_date(marks, table)
-            todays = batch.where(utc_date("batch_ts") == F.lit(day))
-            wh.replace(table, build(todays, day, mark, wh.read(table)))
+            todays = batch.where(landed_today)
+            silver[table] = stage(table, build(todays, day, mark, wh.read(table)))
             # The mark moves to the newest change landed today, loaded or not.
             top = todays.agg(F.max(parse_date("modified_date"))).first()[0]
             if top is not None and top > mark:
                 newest[table] = top
+        policies, claims = silver["silver_policy"], silver["silver_claims"]
+        stage("dim_policy", G.dim_policy(wh.read("dim_policy"), policies, day))
+        stage("fact_claims", G.fact_claims(wh.read("fact_claims"), claims, policies, day))
+        for table, tag in staged.items():
+            finish_replacement(wh.spark, wh.path(table), tag)
         if newest:
             updates = wh.spark.createDataFrame(list(newest.items()), "table_name string, newest_date date")
             wh.save_marks(M.advance_marks(marks, updates))
-        load_gold(wh, {"silver_policy", "silver_claims"}, day)
 
     def landing_days(self, batches: DataFrame) -> list[dt.date]:
         """The distinct landing days of a batch table (one row per day reaches the driver)."""

@@ -2,7 +2,8 @@
 
 Bronze CSV is written with every field quoted and NULL written as ``\\N``,
 so empty text and NULL stay distinct and leading or trailing spaces survive
-a round trip.  JSON is landed as JSON Lines, which splits across tasks,
+a round trip.  Line breaks inside a value are written as two characters, so
+that a row stays on one line and large files still split.  JSON is landed as JSON Lines, which splits across tasks,
 unlike one multi-line document.
 """
 
@@ -38,11 +39,29 @@ _CSV_READ = {
 }
 
 
+#: How characters that would break a line, and the mark itself, are written.
+_WRITTEN = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def escape_breaks(text: F.Column) -> F.Column:
+    """Text on one line: backslash as ``\\s``, line feed as ``\\n``, carriage return as ``\\r``."""
+    for plain, written in _WRITTEN:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def restore_breaks(text: F.Column) -> F.Column:
+    """Undoes :func:`escape_breaks`."""
+    for plain, written in reversed(_WRITTEN):
+        text = F.replace(text, F.lit(written), F.lit(plain))
+    return text
+
+
 def _as_text(field: T.StructField) -> F.Column:
     c = F.col(field.name)
     if isinstance(field.dataType, T.BooleanType):
         return F.when(c, F.lit("True")).when(~c, F.lit("False")).alias(field.name)
-    return c.cast("string").alias(field.name)
+    return escape_breaks(c.cast("string")).alias(field.name)
 
 
 def _typed(field: T.StructField) -> F.Column:
@@ -93,7 +112,8 @@ def land_csv_batch(df: DataFrame, root: str, run_ts: dt.datetime) -> str:
 def scan_csv_raw(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Reads bronze CSV as text, binding columns by header name."""
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**_CSV_READ).option("enforceSchema", False).schema(text_schema).csv(path)
+    rows = spark.read.options(**_CSV_READ).option("enforceSchema", False).schema(text_schema).csv(path)
+    return rows.select(*[restore_breaks(F.col(c)).alias(c) for c in columns])
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

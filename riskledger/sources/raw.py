@@ -3,7 +3,8 @@
 Each source is one Parquet dataset named after the table inside a source
 folder: ``coverages``, ``agents``, ``customer_docs``, ``policies``,
 ``claims`` and ``load_marks``.  Change batches (``policies``, ``claims``)
-carry ``batch_ts``, the UTC time the batch landed.
+carry ``batch_ts``, the UTC time the batch landed; so do ``agent_snapshots``
+and ``customer_batches``, which only the jobs on past loads need.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ class RawSources:
     def agents(self) -> DataFrame:
         return self._read("agents").select(*AGENT_SOURCE_COLUMNS)
 
+    def agent_snapshots(self) -> DataFrame:
+        return self._read("agent_snapshots").select(*AGENT_SOURCE_COLUMNS, "batch_ts")
+
+    def customer_batches(self) -> DataFrame:
+        return self._read("customer_batches").select(*CUSTOMER_DOCUMENT.fieldNames(), "batch_ts")
+
     def coverages(self) -> DataFrame:
         return self._read("coverages").select(*[f.name for f in COVERAGE_SOURCE.fields])
 

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskledger.runtime import new_run_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -77,6 +79,28 @@ def create_empty_table(spark: SparkSession, path: str, schema: T.StructType) ->
     return replace_table(spark.createDataFrame([], schema), path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    A join on stored rows shuffles both sides itself, so adaptive execution
+    can split a key that holds a large share of them.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_replacement(df: DataFrame, path: str) -> tuple[str, DataFrame]:
+    """Writes the next contents of the table at ``path`` beside it.
+
+    Returns the tag that :func:`finish_replacement` takes, and the staged rows.
+    """
+    tag = uuid.uuid4().hex[:12]
+    staging = _sibling(path, "_staging", tag)
+    df.write.mode("errorifexists").parquet(staging)
+    return tag, df.sparkSession.read.parquet(staging)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replaces the table at ``path`` with ``df``, which may read ``path``.
 
@@ -84,10 +108,13 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     moved aside, and staging is renamed into place.  Returns the new table
     read back, so downstream plans start from the written files.
     """
-    spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
+    tag, _ = stage_replacement(df, path)
+    return finish_replacement(df.sparkSession, path, tag)
+
+
+def finish_replacement(spark: SparkSession, path: str, tag: str) -> DataFrame:
+    """Moves the current table aside and the staged one into its place."""
     staging = _sibling(path, "_staging", tag)
-    df.write.mode("errorifexists").parquet(staging)
     if table_exists(spark, path):
         _rename(spark, path, _sibling(path, "_replaced", tag))
     _rename(spark, staging, path)

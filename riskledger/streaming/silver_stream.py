@@ -1,14 +1,15 @@
 """File stream from landed bronze batches into silver, and live status counts.
 
 The stream reads bronze CSV batch files (every column text, including the
-``batch_ts`` landing time) as they arrive.  Each micro-batch is cleaned once
-and upserted into the silver table, which holds the stream's state: the
-checkpoint only records which files were processed.  The upsert is
-deterministic and idempotent, so a micro-batch replayed after a failure
-gives the same table, and the file log guarantees no file is applied twice.
-
-The upsert rewrites the silver table through a staging copy, so its cost is
-one pass over silver per micro-batch: let triggers take many files at once
+``batch_ts`` landing time) as they arrive.  The stream's state is a table of
+the newest row per key together with everything that decides between rows of
+one change date: landing time and raw text.  So the result does not depend on
+how files are grouped into micro-batches or in which order they come, and a
+micro-batch replayed after a failure gives the same table.  Silver is the
+state without those columns.
+
+Both tables are rewritten through a staging copy, so a micro-batch costs one
+pass over them: let triggers take many files at once
 (``availableNow``, or a generous ``max_files_per_trigger``).
 """
 
@@ -21,16 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskledger.operators.dedup import latest_per_key
+from riskledger.operators.projection import filter_after_mark
 from riskledger.plans import reports as R
 from riskledger.plans import silver as S
 from riskledger.runtime import NEVER_LOADED
 from riskledger.schemas import CLAIM_SOURCE_COLUMNS, POLICY_SOURCE_COLUMNS, SILVER_CLAIMS, SILVER_POLICY
-from riskledger.sources.files import NULL_MARK
+from riskledger.sources.files import NULL_MARK, restore_breaks
 from riskledger.sources.tables import replace_table, table_exists
 
 ENTITIES = {
-    "claims": (CLAIM_SOURCE_COLUMNS, SILVER_CLAIMS, S.silver_claims),
-    "policy": (POLICY_SOURCE_COLUMNS, SILVER_POLICY, S.silver_policy),
+    "claims": (CLAIM_SOURCE_COLUMNS, SILVER_CLAIMS, S.prepare_claims, "claim_id", S.claim_order),
+    "policy": (POLICY_SOURCE_COLUMNS, SILVER_POLICY, S.prepare_policies, "policy_id", S.policy_order),
 }
 
 
@@ -53,20 +56,22 @@ def read_bronze_stream(spark: SparkSession, bronze_dir: str, entity: str, max_fi
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(bronze_dir)
-    return rows.withColumn("batch_ts", F.col("batch_ts").cast("timestamp"))
+    text = [restore_breaks(F.col(c)).alias(c) for c in ENTITIES[entity][0]]
+    return rows.select(*text, F.col("batch_ts").cast("timestamp").alias("batch_ts"))
 
 
 def upsert_into_silver(entity: str, silver_path: str, run_date: dt.date, mark: dt.date = NEVER_LOADED):
     """A ``foreachBatch`` function that cleans a micro-batch and upserts it into silver."""
-    _, schema, build = ENTITIES[entity]
+    _, schema, prepare, key, order = ENTITIES[entity]
+    state_path = f"{silver_path.rstrip('/')}_newest"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if table_exists(spark, silver_path):
-            target = spark.read.schema(schema).parquet(silver_path)
-        else:
-            target = spark.createDataFrame([], schema)
-        replace_table(build(batch, run_date, mark, target), silver_path)
+        rows = filter_after_mark(prepare(batch, run_date).where("_has_key"), "modified_date", mark)
+        if table_exists(spark, state_path):
+            rows = rows.unionByName(spark.read.parquet(state_path))
+        newest = replace_table(latest_per_key(rows, [key], order()), state_path)
+        replace_table(newest.select(*schema.fieldNames()), silver_path)
 
     return apply
 
