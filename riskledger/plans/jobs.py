@@ -663,5 +663,5 @@ def star_with_surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFr
         ("dim_coverage", G.dim_coverage(S.silver_coverage(raw.coverages(), RUN_DATE), RUN_DATE), ["coverage_id"], "coverage_key"),
     ]
     keyed = [replace_table(star.with_surrogate_key(df, natural, key), f"{root}/gold/{t}") for t, df, natural, key in dimensions]
-    fact = RP.fact_claims_history(raw.claims(), raw.policies(), states)
+    fact = stored(RP.fact_claims_history(raw.claims(), raw.policies(), states), "fact-versions")
     return replace_table(star.link_fact(fact, *keyed), f"{root}/gold/fact_claims")
