@@ -31,11 +31,15 @@ from riskledger.plans import reports as R
 from riskledger.plans import silver as S
 from riskledger.plans import star
 from riskledger.plans.warehouse import (
+    GOLD_TABLES,
+    SILVER_TABLES,
     Warehouse,
+    land_sources,
     load_silver,
     rebuild_gold_layer,
     rebuild_silver_layer,
     refresh_warehouse,
+    stamped_counts,
 )
 from riskledger.runtime import checkpoint, new_run_dir
 from riskledger.schemas import RESERVE_SENTINELS
@@ -46,6 +50,7 @@ from riskledger.sources.tables import replace_table, stored
 RUN_DATE = dt.date(2025, 2, 1)
 RUN_TS = dt.datetime(2025, 2, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 RUN_ID = "run-20250201"
+FIRST_NIGHT = dt.date(2024, 7, 1)
 AS_OF = dt.date(2023, 12, 31)
 HISTORY_FIRST = dt.date(2019, 1, 31)
 HISTORY_LAST = dt.date(2024, 12, 31)
@@ -265,7 +270,23 @@ def claim_status_durations_job(spark: SparkSession, source_dir: str) -> DataFram
 def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One full run from empty; row counts of the ten silver and gold tables."""
     wh = _warehouse(spark, "refresh")
-    return refresh_warehouse(wh, RawSources(spark, source_dir), RUN_DATE, RUN_ID, RUN_TS)
+    landed = land_sources(wh, RawSources(spark, source_dir), RUN_DATE, undated=True)
+    return refresh_warehouse(wh, landed, RUN_DATE, RUN_ID, RUN_TS)
+
+
+def nightly_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs on one warehouse, the second loading only what changed since; row counts around it."""
+    raw = RawSources(spark, source_dir)
+    wh = _warehouse(spark, "nightly")
+    tables = SILVER_TABLES + GOLD_TABLES
+    before = None
+    for day in (FIRST_NIGHT, RUN_DATE):
+        landed = land_sources(wh, raw, day)
+        run_ts = dt.datetime(day.year, day.month, day.day, 2, tzinfo=dt.timezone.utc)
+        counts = refresh_warehouse(wh, landed, day, f"run-{day:%Y%m%d}", run_ts)
+        # Counted now: the next run replaces the tables.
+        before = before or checkpoint(counts.withColumnRenamed("row_count", "rows_before"))
+    return before.join(stamped_counts(wh, tables, RUN_DATE), "table_name")
 
 
 def rebuild_silver_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:

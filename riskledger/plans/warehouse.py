@@ -27,6 +27,7 @@ from riskledger.plans import silver as S
 from riskledger.runtime import utc_date, utc_midnight
 from riskledger.schemas import GOLD_SCHEMAS, LOAD_MARKS, SILVER_SCHEMAS
 from riskledger.sources import marks as M
+from riskledger.sources.raw import RawSources
 from riskledger.sources.tables import create_empty_table, finish_replacement, replace_table, stage_replacement, table_exists
 
 SILVER_TABLES = list(SILVER_SCHEMAS)
@@ -86,6 +87,16 @@ class Warehouse:
         return union_batches(*parts)
 
 
+def stamped_counts(wh: Warehouse, tables, run_date: dt.date) -> DataFrame:
+    """``(table_name, row_count, stamped_rows)``: all rows, and those that carry the load date ``run_date``."""
+    parts = []
+    for t in tables:
+        stamp = "silver_load_date" if t in SILVER_SCHEMAS else "gold_load_date"
+        counts = wh.read(t).agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(stamp) == F.lit(run_date)).alias("stamped_rows"))
+        parts.append(counts.select(F.lit(t).alias("table_name"), "row_count", "stamped_rows"))
+    return union_batches(*parts)
+
+
 def load_silver(wh: Warehouse, raw, passing: set[str], run_date: dt.date) -> dict[str, dt.date]:
     """Loads the silver tables of passing bronze entities; returns each new mark."""
     marks = wh.marks()
@@ -126,15 +137,48 @@ def load_gold(wh: Warehouse, passing: set[str], run_date: dt.date) -> None:
         )
 
 
+def _start_marks(wh: Warehouse) -> None:
+    """A new warehouse starts with every mark at never-loaded."""
+    if not table_exists(wh.spark, wh.marks_path):
+        wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
+
+
+def land_sources(wh: Warehouse, raw: RawSources, run_date: dt.date, undated: bool = False) -> RawSources:
+    """Copies what is new in the sources into this run's bronze folder, then moves the source marks.
+
+    Coverages, agents and customer documents are copied whole; of policies and
+    claims, the rows that arrived before ``run_date`` and changed after the
+    source mark (and, with ``undated``, those without a change date).
+    Landing a run again replaces its folder only.
+    """
+    _start_marks(wh)
+    marks = wh.marks()
+    folder = wh.bronze(f"run_date={run_date.isoformat()}")
+    landed = RawSources(wh.spark, folder)
+    for name, rows in [("coverages", raw.coverages()), ("agents", raw.agents()), ("customer_docs", raw.customer_docs())]:
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    for name, mark_name, rows in [("policies", "policy", raw.policies()), ("claims", "claims", raw.claims())]:
+        changed = parse_date("modified_date")
+        keep = changed > F.lit(M.mark_date(marks, mark_name))
+        arrived = rows.where(F.col("batch_ts") < utc_midnight(F.lit(run_date)))
+        arrived.where(keep | changed.isNull() if undated else keep).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    newest = union_batches(
+        M.newest_change(landed.customer_docs().select(parse_date("meta.modifiedDate").alias("modified_date")), "customer"),
+        M.newest_change(landed.policies().select(parse_date("modified_date").alias("modified_date")), "policy"),
+        M.newest_change(landed.claims().select(parse_date("modified_date").alias("modified_date")), "claims"),
+    )
+    wh.save_marks(M.advance_marks(marks, newest))
+    return landed
+
+
 def refresh_warehouse(wh: Warehouse, raw, run_date: dt.date, run_id: str, run_ts: dt.datetime) -> DataFrame:
     """One run: validate bronze, load silver, validate silver, load gold, report row counts.
 
     A failing entity is logged and skipped, together with the tables built
-    from it; marks advance only for tables that loaded.
+    from it; marks advance only for tables that loaded.  ``raw`` holds the
+    rows to load: those of :func:`land_sources`, or complete sources.
     """
-    if not table_exists(wh.spark, wh.marks_path):
-        # A new warehouse starts with every mark at never-loaded.
-        wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
+    _start_marks(wh)
     bronze = {
         "coverage": raw.coverages(), "agent": raw.agents(), "customer": raw.customer_docs(),
         "policy": raw.policies(), "claims": raw.claims(),
@@ -144,6 +188,7 @@ def refresh_warehouse(wh: Warehouse, raw, run_date: dt.date, run_id: str, run_ts
     newest = load_silver(wh, raw, passing, run_date)
     silver_check = Q.validate_silver({t: wh.read(t) for t in SILVER_TABLES}).cache()
     silver_passing = {r["table_name"] for r in silver_check.collect() if r["check_status"] == "PASS"}
+    silver_passing &= {f"silver_{entity}" for entity in passing}
     Q.append_to_log(wh.spark, Q.validation_failures(bronze_check, silver_check, run_id, run_ts), wh.log_path)
     bronze_check.unpersist()
     silver_check.unpersist()
@@ -190,8 +235,7 @@ class DailyLoad:
 
     def run_day(self, day: dt.date, policies: DataFrame, claims: DataFrame) -> None:
         wh = self.wh
-        if not table_exists(wh.spark, wh.marks_path):
-            wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
+        _start_marks(wh)
         marks = wh.marks()
         newest, staged, silver = {}, {}, {}
 
@@ -234,9 +278,11 @@ __all__ = [
     "GOLD_TABLES",
     "SILVER_TABLES",
     "Warehouse",
+    "land_sources",
     "load_gold",
     "load_silver",
     "rebuild_gold_layer",
     "rebuild_silver_layer",
     "refresh_warehouse",
+    "stamped_counts",
 ]
