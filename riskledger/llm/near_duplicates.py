@@ -10,11 +10,16 @@ independent samples, in time nearly linear in the set.
 
 Bands of ``ROWS`` coordinates are the bucket keys.  At a similarity of 0.8
 two documents share no bucket with a probability below one in a million.
-Documents with equal sets count once.  First every document is compared with
-one other, the one that is the smallest in most of its buckets, which joins
-even very large groups by a number of pairs linear in their size.  Then all pairs that share a bucket and
-are still in different groups are compared.  Every link is confirmed on the
-full sets.
+Documents with equal sets count once.
+
+Every document is compared with the smallest one of each of its buckets, the
+hub, which takes a number of pairs linear in the documents.  Two documents
+that met the same hub and are still apart need no comparison of their own
+unless they differ from the hub in the same way: their distance is the sum
+of their distances from the hub, less twice the differences they share.  So
+an index of differences, rarest first, finds the pairs that can still be
+links, also among thousands of documents that resemble each other just too
+little.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -118,16 +123,56 @@ def full_sets(text: Column | str, words: int) -> Column:
     return F.arrow_udf(run, "array<long>")(text)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets have at least ``percent`` in common."""
-    pairs = stored(pairs, "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(needed, "id", "left_semi").select("id", full_sets("text", words).alias("set")), "shingle-sets")
-    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b").join(
-        sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a"
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (id, hub) with both sizes, the shingles that only one of the two has, and whether they are linked."""
+    both = pairs.join(sets.select("id", "set"), "id").join(sets.select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub")
+    differences = F.concat(F.array_except("set", "hub_set"), F.array_except("hub_set", "set"))
+    found = both.select("id", "hub", F.size("set").alias("size"), F.size("hub_set").alias("hub_size"), differences.alias("differences"))
+    # The same as: percent of the joint shingles are common.
+    linked = (100 + percent) * F.size("differences") <= (100 - percent) * (F.col("size") + F.col("hub_size"))
+    return found.withColumn("linked", linked)
+
+
+def _pairs_still_apart(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, hub) of different groups that may be links although neither is the other's hub.
+
+    ``met`` are the comparisons with hubs.  A pair whose documents share no
+    difference from their hub is a link only if both are linked to the hub.
+    Of any other link, one document (``far``) is not linked to the hub, and
+    the first difference that both share, rarest first, comes early enough
+    to leave room for all those that a link needs.
+    """
+    open_hubs = met.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.bool_and("linked").alias("done")).where("n > 1 AND NOT done")
+    each = met.join(open_hubs.select("hub"), "hub", "left_semi").select(
+        "hub", "id", "size", "hub_size", "linked", F.size("differences").alias("apart"), F.explode("differences").alias("shingle")
+    )
+    common = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    ranked = each.join(common, ["hub", "shingle"]).groupBy("hub", "id", "size", "hub_size", "linked", "apart").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ranked")
     )
-    shared = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sum"))
-    return shared.where(100 * F.col("shared") >= percent * (F.col("sum") - F.col("shared"))).select("a", "b")
+    # Differences that no other document has come first and are left out.
+    alone = F.col("apart") - F.size("ranked")
+    ranked = ranked.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).withColumn("alone", alone)
+    index = stored(
+        ranked.select("*", F.posexplode("ranked").alias("at", "one")).select(
+            "hub", "id", "size", "hub_size", "linked", "apart", "component", (F.col("alone") + F.col("at")).alias("at"), "one.shingle"
+        ),
+        "differences",
+    )
+    early = (100 + percent) * (2 * F.col("at") - F.col("apart")) < (100 - percent) * (F.col("size") - F.col("hub_size"))
+    near = index.where(early).alias("near")
+    far = index.where(~F.col("linked")).alias("far")
+    room = F.least(F.col("near.apart") - F.col("near.at"), F.col("far.apart") - F.col("far.at"))
+    distance = F.col("near.apart") + F.col("far.apart") - 2 * room
+    may_link = (
+        (F.col("near.hub") == F.col("far.hub"))
+        & (F.col("near.shingle") == F.col("far.shingle"))
+        & (F.col("near.component") != F.col("far.component"))
+        & ((100 + percent) * distance <= (100 - percent) * (F.col("near.size") + F.col("far.size")))
+    )
+    return near.join(far, may_link).select(
+        F.greatest("near.id", "far.id").alias("id"), F.least("near.id", "far.id").alias("hub")
+    ).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -142,29 +187,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Documents with equal sets are one class, named by its smallest id.
     classes = stored(found.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("id")), "equal-sets")
     members = found.where("size > 0").join(classes.select("id", "size"), ["id", "size"], "left_semi")
-    keys = members.select("id", "size", F.explode("keys").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "low")
-    shared = stored(keys.join(buckets, "key"), "shared-buckets")
-    meets = shared.where("low < id").groupBy("id", "low").agg(F.count(F.lit(1)).alias("times"))
-    first = meets.groupBy(F.col("id").alias("b")).agg(F.max_by("low", F.struct("times", -F.col("low"))).alias("a"))
-    links = stored(_confirmed(first, texts, words, percent), "links")
-    groups = connected_components(links)
-
-    # Whatever shares a bucket and is still apart: all against those outside the bucket's first group.
-    placed = shared.join(groups, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("component"))
-    spread = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-    mixed = stored(placed.join(spread.where("main < last").select("key", "main"), "key"), "mixed-buckets")
-    outside = mixed.where("component != main").select(
-        "key", F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("component").alias("component2")
-    )
-    close = 100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")
-    rest = (
-        mixed.join(outside, "key")
-        .where((F.col("component") != F.col("component2")) & close)
-        .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(rest.join(first, ["a", "b"], "left_anti"), texts, words, percent)
+    keys = members.select("id", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
+    meetings = stored(keys.join(hubs, "key").where("hub < id").select("id", "hub").distinct(), "hub-pairs")
+
+    needed = meetings.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    sets = stored(texts.join(needed, "id", "left_semi").select("id", full_sets("text", words).alias("set")), "shingle-sets")
+    met = stored(_compared(meetings, sets, percent), "hub-comparisons")
+    links = met.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    rest = stored(_pairs_still_apart(met, connected_components(links), percent), "candidate-pairs")
+    more = _compared(rest, sets, percent).where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.union(more))
 
     classes = classes.join(groups, "id", "left").select("digest", "size", F.coalesce("component", "id").alias("component_id"))

@@ -160,14 +160,16 @@ def test_extraction():
     assert [extraction.main_text(model, p) for p in (None, "", "<", "<p")] == ["", "", "<", ""]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize(("edits", "others"), [(9, 400), (12, 6)])
+def test_near_duplicates_match_brute_force(spark, edits, others):
+    """Copies with up to ``edits`` words replaced, at the limit of similarity; few other words make them share edits."""
     rng = random.Random(9)
     base = [f"w{rng.randint(0, 400)}" for _ in range(60)]
     texts: list[str | None] = [None, "", " ", "One", "one", "one two", "One  TWO"]
     for _ in range(150):
         copy = list(base)
-        for _ in range(rng.randint(0, 9)):
-            copy[rng.randrange(60)] = f"w{rng.randint(0, 400)}"
+        for _ in range(rng.randint(0, edits)):
+            copy[rng.randrange(60)] = f"w{rng.randint(0, others)}"
         texts.append(" ".join(copy))
     texts += [" ".join(base)] * 20
     sets = [{tuple(w[i : i + 2]) for i in range(max(1, len(w) - 1))} if (w := (t or "").lower().split()) else set() for t in texts]
