@@ -123,18 +123,35 @@ def full_sets(text: Column | str, words: int) -> Column:
     return F.arrow_udf(run, "array<long>")(text)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (id, hub) with both sizes, the shingles that only one of the two has, and whether they are linked."""
-    both = pairs.join(sets.select("id", "set"), "id").join(sets.select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub")
+def _linked(distance: Column, sizes: Column, percent: int) -> Column:
+    """Whether ``percent`` of the joint shingles are common, from the number of those that are not and the sum of sizes."""
+    return (100 + percent) * distance <= (100 - percent) * sizes
+
+
+def _compared(meetings: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``meetings`` (id, hub) with both sizes, the shingles that only one of the two has, and whether they are linked."""
+    # Every set is written with its hubs, at most one per bucket, so that it moves only to them.
+    needed = meetings.union(meetings.select(F.col("hub").alias("id"), F.lit(None))).groupBy("id")
+    needed = needed.agg(F.collect_list("hub").alias("hubs"), F.bool_or(F.col("hub").isNull()).alias("is_hub"))
+    sets = stored(texts.join(needed, "id").select("id", "hubs", "is_hub", full_sets("text", words).alias("set")), "shingle-sets")
+    both = sets.select("id", "set", F.explode("hubs").alias("hub")).join(
+        sets.where("is_hub").select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub"
+    )
     differences = F.concat(F.array_except("set", "hub_set"), F.array_except("hub_set", "set"))
     found = both.select("id", "hub", F.size("set").alias("size"), F.size("hub_set").alias("hub_size"), differences.alias("differences"))
-    # The same as: percent of the joint shingles are common.
-    linked = (100 + percent) * F.size("differences") <= (100 - percent) * (F.col("size") + F.col("hub_size"))
-    return found.withColumn("linked", linked)
+    return found.withColumn("linked", _linked(F.size("differences"), F.col("size") + F.col("hub_size"), percent))
+
+
+def _confirmed(pairs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """The links among ``pairs`` (a, b, hub), whose sets are known in full by their differences from the hub."""
+    sides = [met.select(F.col("id").alias(x), "hub", F.col("size").alias(f"size_{x}"), F.col("differences").alias(f"from_{x}")) for x in "ab"]
+    both = pairs.join(sides[0], ["a", "hub"]).join(sides[1], ["b", "hub"])
+    distance = F.size("from_a") + F.size("from_b") - 2 * F.size(F.array_intersect("from_a", "from_b"))
+    return both.where(_linked(distance, F.col("size_a") + F.col("size_b"), percent)).select("a", "b")
 
 
 def _pairs_still_apart(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (id, hub) of different groups that may be links although neither is the other's hub.
+    """Pairs (a, b, hub) of different groups that may be links although neither is the other's hub.
 
     ``met`` are the comparisons with hubs.  A pair whose documents share no
     difference from their hub is a link only if both are linked to the hub.
@@ -168,11 +185,10 @@ def _pairs_still_apart(met: DataFrame, groups: DataFrame, percent: int) -> DataF
         (F.col("near.hub") == F.col("far.hub"))
         & (F.col("near.shingle") == F.col("far.shingle"))
         & (F.col("near.component") != F.col("far.component"))
-        & ((100 + percent) * distance <= (100 - percent) * (F.col("near.size") + F.col("far.size")))
+        & _linked(distance, F.col("near.size") + F.col("far.size"), percent)
     )
-    return near.join(far, may_link).select(
-        F.greatest("near.id", "far.id").alias("id"), F.least("near.id", "far.id").alias("hub")
-    ).distinct()
+    pairs = near.join(far, may_link).select(F.least("near.id", "far.id").alias("a"), F.greatest("near.id", "far.id").alias("b"), "near.hub")
+    return pairs.groupBy("a", "b").agg(F.min("hub").alias("hub"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,12 +207,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
     meetings = stored(keys.join(hubs, "key").where("hub < id").select("id", "hub").distinct(), "hub-pairs")
 
-    needed = meetings.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
-    sets = stored(texts.join(needed, "id", "left_semi").select("id", full_sets("text", words).alias("set")), "shingle-sets")
-    met = stored(_compared(meetings, sets, percent), "hub-comparisons")
+    met = stored(_compared(meetings, texts, words, percent), "hub-comparisons")
     links = met.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     rest = stored(_pairs_still_apart(met, connected_components(links), percent), "candidate-pairs")
-    more = _compared(rest, sets, percent).where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    more = _confirmed(rest, met, percent)
     groups = connected_components(links.union(more))
 
     classes = classes.join(groups, "id", "left").select("digest", "size", F.coalesce("component", "id").alias("component_id"))
