@@ -1,30 +1,28 @@
 """Log-probability of texts by prediction by partial matching.
 
-The model reads a text as words and an end, and each word byte by byte.  A
-byte is predicted from the up to ``ORDER`` bytes before it in its word (a
-word's start counts as one).  If the context trie has not seen the byte after
-the longest context it knows, an escape is charged and the next shorter
+A text is read as its words with one space between them and an end, byte by
+byte.  Every byte is predicted from the up to ``ORDER`` bytes before it,
+across word boundaries.  If the training texts never have the byte after the
+longest context that they know, an escape is charged and the next shorter
 context is asked, without the bytes that the longer one could have given.
-Below the shortest context all bytes are equally likely.
-
-Above the bytes stand whole words: a word that the training texts of one
-group (say, of one language) have is predicted from their counts, others
-escape to the counts of all training texts, and then to its bytes.  A text's
-probability is the mean over the groups, weighted by their share of training
-tokens, so its own group need not be known.
-
-The trie is built from the counts of all training words.  Contexts that make
-up less than one part in ``CONTEXTS`` of all predictions are left to their
-shorter forms, so no order has more than ``CONTEXTS`` of them, however large
-the corpus.  Word counts stay in Spark: frequent words (again a fixed share,
-so a bounded number) are scored where the texts are, all others by a join.
+Below the empty context all bytes are equally likely.
+
+The counts of all contexts stay in Spark, however many there are.  Contexts
+of up to ``SHARED`` bytes are few at any corpus size and go to every task;
+longer ones are dealt out by their last ``SHARED`` + 1 bytes, so that a task
+has all the longer and shorter forms that it needs.  As a prediction depends
+on ``ORDER`` + 1 bytes only, it is made once for each such run of bytes.
+Frequent runs (a fixed share of all bytes, so a bounded number) are looked up
+where the texts are, all others by a join.
+
+Word frequencies give a second, simpler probability to compare with.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import chain, repeat
 
 import numpy as np
@@ -37,18 +35,21 @@ from riskledger.llm.language import held_out
 from riskledger.llm.tables import read, stored
 
 ORDER = 5
-CONTEXTS = 50_000
+#: Contexts of up to so many bytes are shared by all tasks.
+SHARED = 2
 #: A word is frequent if it makes up one part in so many of the tokens.
 FREQUENT = 250_000
-#: Distinct words that a task counts before it passes the counts on.
+#: A run of bytes is frequent if it makes up one part in so many of all bytes.
+FREQUENT_RUN = 10_000_000
+#: Distinct words or runs that a task counts before it passes the counts on.
 COUNTED = 500_000
+#: Bytes, or runs, that a task works on at a time.
+PIECE = 1 << 20
 
-#: Groups of training texts with word counts of their own, besides one for the rest.
-GROUPS = 8
-
-START, WORD_END, TEXT_END = 1, 32, 2
-#: Bytes of a token that ends a text; no word contains white space.
-END = "\n"
+#: Stands before and after every text; no UTF-8 text has this byte.
+EDGE = b"\xff"
+#: The token that ends a text; no word contains white space.
+END = b"\n"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -56,255 +57,275 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed contexts of ``ORDER`` bytes and their next byte, for every byte of every word.
+def context_pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every byte of every text and its end, in pieces: its run, which is the ``ORDER`` bytes
+    before it and itself as one number, and the index of its text."""
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    edge = EDGE * ORDER
+    data = np.frombuffer(edge + edge.join(texts) + edge, np.uint8)
+    for start in range(0, int(ends[-1]) if texts else 0, PIECE):
+        at = np.arange(start, min(start + PIECE, ends[-1]))
+        owner = np.searchsorted(ends, at, "right")
+        at += owner * (ORDER - 1)
+        part = data[at[0] : at[-1] + ORDER + 1].astype(np.int64)
+        runs = np.zeros(len(part) - ORDER, np.int64)
+        for i in range(ORDER + 1):
+            runs = (runs << 8) | part[i : i + len(runs)]
+        yield runs[at - at[0]], owner
 
-    Returns the keys, context in the high and next byte in the low bits, and
-    the index of the word each belongs to.
-    """
-    marked = [bytes([START]) + (bytes([TEXT_END]) if w == END.encode() else w + bytes([WORD_END])) for w in words]
-    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
-    data = np.frombuffer(bytes(ORDER) + (bytes(ORDER)).join(marked), np.uint8).astype(np.uint64)
-    keys = np.zeros(len(data) - ORDER, np.uint64)
-    for i in range(ORDER + 1):
-        keys = (keys << np.uint64(8)) | data[i : i + len(keys)]
-    # Skip the padding between words and each word's start, which is given.
-    starts = np.cumsum(sizes + ORDER) - sizes - ORDER
-    owner = np.repeat(np.arange(len(words)), sizes - 1)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - 1) - (sizes - 1), sizes - 1)
-    return keys[starts[owner] + 1 + inside], owner
+
+def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All of ``context_pieces`` at once."""
+    pieces = [(np.zeros(0, np.int64), np.zeros(0, np.int64)), *context_pieces(texts)]
+    return np.concatenate([runs for runs, _ in pieces]), np.concatenate([owner for _, owner in pieces])
+
+
+def _cut(runs: np.ndarray, order: int) -> np.ndarray:
+    """The runs with only ``order`` bytes of context."""
+    return runs & ((1 << 8 * (order + 1)) - 1)
 
 
-def _context(keys: np.ndarray, order: int) -> np.ndarray:
-    """The last ``order`` bytes of the keys' contexts."""
-    return (keys >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted ``known``, and whether they hold what is wanted."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
 
 
 @dataclass
 class ContextTrie:
-    """Per order: sorted keys (context and byte) with their log10 probability, and sorted
-    contexts with the log10 cost of an escape to the next shorter one."""
-
-    symbols: list[tuple[np.ndarray, np.ndarray]]
-    escapes: list[tuple[np.ndarray, np.ndarray]]
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word."""
-        if not words:
-            return np.zeros(0)
-        keys, owner = contexts(words)
-        found = np.full(len(keys), 0.0)
-        open_ = np.arange(len(keys))
-        for order in range(ORDER, -1, -1):
+    """Per order from 0: sorted runs with their log10 probability, and sorted contexts with the
+    log10 cost of an escape to the next shorter one."""
+
+    symbols: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    escapes: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+
+    def predict(self, runs: np.ndarray) -> np.ndarray:
+        """Log10 probability of each run's last byte after those before it."""
+        found = np.zeros(len(runs))
+        open_ = np.arange(len(runs))
+        for order in range(len(self.symbols) - 1, -1, -1):
+            now = _cut(runs[open_], order)
             known, logs = self.symbols[order]
-            if not len(open_) or not len(known):
-                continue
-            now = (_context(keys[open_], order) << np.uint64(8)) | (keys[open_] & np.uint64(255))
-            at = np.minimum(np.searchsorted(known, now), len(known) - 1)
-            hit = known[at] == now
+            at, hit = _find(known, now)
             found[open_[hit]] += logs[at[hit]]
-            open_, now = open_[~hit], now[~hit] >> np.uint64(8)
-            places, costs = self.escapes[order]
-            at = np.minimum(np.searchsorted(places, now), len(places) - 1)
-            left = places[at] == now
-            found[open_[left]] += costs[at[left]]
+            open_, now = open_[~hit], now[~hit] >> 8
+            known, costs = self.escapes[order]
+            at, hit = _find(known, now)
+            found[open_[hit]] += costs[at[hit]]
         found[open_] -= np.log10(256)
-        return np.bincount(owner, found, minlength=len(words))
+        return found
 
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Log10 probability of each text."""
+        runs, owner = contexts(texts)
+        return np.bincount(owner, self.predict(runs), minlength=len(texts))
 
-def build_trie(keys: np.ndarray, counts: np.ndarray) -> ContextTrie:
-    """The trie of distinct keys of full order and how often each occurred.
 
-    Escapes are estimated from the number of different bytes a context has
-    seen.  As a longer context's bytes are a subset of the shorter one's,
-    excluding them only changes the shorter one's total, which goes into the
-    longer one's escape cost.
+def build_trie(runs: np.ndarray, counts: np.ndarray, longest: int = ORDER, shorter: ContextTrie | None = None) -> ContextTrie:
+    """The trie of distinct runs and how often each occurred, with contexts of up to ``longest`` bytes.
+
+    Contexts that ``shorter`` has are taken from there.  Half a count of every
+    different byte that a context has seen goes to its escape.  As a longer
+    context's bytes are a subset of the shorter one's, excluding them only
+    changes the shorter one's total, which goes into the longer one's escape.
     """
-    least = counts.sum() / CONTEXTS
-    symbols, escapes, shorter = [], [], None
-    for order in range(ORDER + 1):
-        own, place = np.unique((_context(keys, order) << np.uint64(8)) | (keys & np.uint64(255)), return_inverse=True)
+    trie = ContextTrie(list(shorter.symbols), list(shorter.escapes)) if shorter else ContextTrie()
+    for order in range(len(trie.symbols), longest + 1):
+        own, place = np.unique(_cut(runs, order), return_inverse=True)
         n = np.bincount(place, counts, minlength=len(own))
-        above, first, group = np.unique(own >> np.uint64(8), return_index=True, return_inverse=True)
+        above, group = np.unique(own >> 8, return_inverse=True)
         total = np.bincount(group, n, minlength=len(above))
-        kept = total >= (least if order else 0)
-        own, n, group = own[kept[group]], n[kept[group]], (np.cumsum(kept) - 1)[group[kept[group]]]
-        above, total = above[kept], total[kept]
         kinds = np.bincount(group, minlength=len(above))
-        # Half a count of every kind goes to the escape.
-        logs = np.log10(np.maximum(n - 0.5, 0.25) / np.maximum(total, 1e-9)[group]) if len(own) else np.zeros(0)
-        given = np.bincount(group, 10**logs, minlength=len(above))
-        cost = np.log10(np.maximum(1 - given, 1e-12))
-        if order and len(above):
-            # What the shorter context gives to the bytes that are excluded is free for the others.
-            s_keys, s_logs, s_order = shorter
-            mask = np.uint64((1 << 8 * s_order) - 1)
-            lower = (((own >> np.uint64(8)) & mask) << np.uint64(8)) | (own & np.uint64(255))
-            at = np.minimum(np.searchsorted(s_keys, lower), len(s_keys) - 1)
-            excluded = np.bincount(group, np.where(s_keys[at] == lower, 10 ** s_logs[at], 0), minlength=len(above))
-            cost -= np.log10(np.maximum(1 - excluded, 1e-12))
-        symbols.append((own, logs))
-        escapes.append((above, np.minimum(cost, 0) if order == 0 else cost))
-        shorter = (own, logs, order)
-    return ContextTrie(symbols, escapes)
-
-
-def count_words(docs: DataFrame, learns: Column, group: Column, groups: int) -> DataFrame:
-    """(word, known, known_0, ...): every distinct token of ``docs``, and how often the training
-    texts of all and of each group have it.
-
-    ``group`` numbers a text's group.  Tasks add up their own counts before
-    anything is shuffled.
+        # What the shorter context gives to the bytes that are excluded is free for the others.
+        given = np.full(len(own), 1 / 256)
+        if order:
+            known, logs = trie.symbols[-1]
+            given = 10 ** logs[_find(known, _cut(own, order - 1))[0]] if len(own) else given
+        free = 1 - np.bincount(group, given, minlength=len(above))
+        trie.symbols.append((own, np.log10((n - 0.5) / total[group])))
+        trie.escapes.append((above, np.log10(0.5 * kinds / total) - np.log10(np.maximum(free, 1e-15))))
+    return trie
+
+
+def count_words(docs: DataFrame, learns: Column) -> DataFrame:
+    """(word, known): every distinct token of ``docs``, and how often the training texts have it.
+
+    Tasks add up their own counts before anything is shuffled.
     """
-    names = [f"known_{g}" for g in range(groups)]
 
     def run(batches):
-        seen: set[bytes] = set()
-        trained: list[Counter[bytes]] = [Counter() for _ in names]
+        known: Counter[bytes] = Counter()
 
         def out():
-            every = list(seen.union(*trained))
-            counts = {name: pa.array([own[w] for w in every], pa.int64()) for name, own in zip(names, trained)}
-            return pa.RecordBatch.from_pydict({"word": pa.array(every, pa.binary())} | counts)
+            return pa.RecordBatch.from_pydict({"word": pa.array(list(known), pa.binary()), "known": pa.array(list(known.values()), pa.int64())})
 
         for batch in batches:
-            for text, place in zip(batch["text"].to_pylist(), batch["place"].to_pylist()):
-                words = tokens(text)
-                words.append(END.encode())
-                (seen if place is None else trained[place]).update(words)
-            if len(seen) + sum(map(len, trained)) > COUNTED:
+            for text, learned in zip(batch["text"].to_pylist(), batch["learns"].to_pylist()):
+                words = [*tokens(text), END]
+                known.update(words if learned else dict.fromkeys(words, 0))
+            if len(known) > COUNTED:
                 yield out()
-                seen, trained = set(), [Counter() for _ in names]
+                known.clear()
         yield out()
 
-    place = F.when(learns, group.cast("int"))
-    schema = "word binary, " + ", ".join(f"{name} long" for name in names)
-    counted = docs.select("text", place.alias("place")).mapInArrow(run, schema).groupBy("word").agg(*[F.sum(n).alias(n) for n in names])
-    return counted.withColumn("known", sum((F.col(n) for n in names), F.lit(0)))
+    counted = docs.select("text", learns.alias("learns")).mapInArrow(run, "word binary, known long")
+    return counted.groupBy("word").agg(F.sum("known").alias("known"))
+
+
+def _added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sums the counts of equal runs."""
+    runs, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return runs, *(np.bincount(place, np.concatenate(c), minlength=len(runs)).astype(np.int64) for c in list(zip(*parts))[1:])
 
 
-def train(words: DataFrame) -> ContextTrie:
-    """The context trie of counted words; contexts are counted by Spark, full order first."""
+def count_runs(docs: DataFrame, learns: Column) -> DataFrame:
+    """(run, seen, known): every distinct run, and how often all and the training texts have it."""
 
     def run(batches):
+        held, size = [], 0
         for batch in batches:
-            found = batch["word"].to_pylist()
-            if found:
-                keys, owner = contexts(found)
-                own, place = np.unique(keys, return_inverse=True)
-                counts = np.bincount(place, batch["known"].to_numpy()[owner])
-                yield pa.RecordBatch.from_pydict({"key": own.view(np.int64), "n": counts.astype(np.int64)})
-
-    keys = stored(words.where("known > 0").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    total = keys.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Rare full contexts only matter to their shorter forms: shorten them until they are frequent.
-    level = keys.select(F.col("key"), "n", F.lit(ORDER).alias("order"))
-    kept = []
-    for order in range(ORDER, 0, -1):
-        frequent = level.groupBy(F.shiftright("key", 8).alias("above")).agg(F.sum("n").alias("all")).where(F.col("all") * CONTEXTS >= total)
-        joined = level.join(frequent, F.shiftright("key", 8) == F.col("above"), "left")
-        joined = stored(joined.select("key", "n", F.col("above").isNotNull().alias("own")), "contexts")
-        kept += joined.where("own").select("key", "n").collect()
-        cut = (F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)) * 256) + F.col("key").bitwiseAND(F.lit(255))
-        level = joined.where("not own").groupBy(cut.alias("key")).agg(F.sum("n").alias("n"))
-    kept += level.select("key", "n").collect()
-    return build_trie(np.array([r["key"] for r in kept], np.int64).view(np.uint64), np.array([r["n"] for r in kept], float))
-
-
-def score_words(trie: Broadcast[ContextTrie], word: Column | str) -> Column:
-    return F.arrow_udf(lambda w: pa.array(trie.value.score(w.to_pylist())), "double")(word)
-
-
-def text_groups(docs: DataFrame, learns: Column, label: str) -> tuple[Column, int]:
-    """Numbers the ``GROUPS`` most frequent values of a column among the training texts; 0 is for all others."""
-    counts = docs.where(learns & F.col(label).isNotNull()).groupBy(label).count()
-    values = [r[0] for r in counts.orderBy(F.desc("count"), label).limit(GROUPS).collect()]
-    number = F.lit(0)
-    for i, value in enumerate(values, 1):
-        number = F.when(F.col(label) == value, i).otherwise(number)
-    return number, len(values) + 1
-
-
-def text_log_probability(docs: DataFrame, learns: Column, label: str = "lang") -> DataFrame:
+            learned = np.array(batch["learns"].to_pylist(), bool)
+            for runs, owner in context_pieces([b" ".join(tokens(t)) for t in batch["text"].to_pylist()]):
+                # The lowest bit tells training texts apart.
+                marked, times = np.unique((runs << 1) | learned[owner], return_counts=True)
+                held.append((marked >> 1, times, times * (marked & 1)))
+                size += len(marked)
+                if size > 4 * COUNTED:
+                    held = [_added(held)]
+                    size = len(held[0][0])
+                    if size > COUNTED:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held[0])), ["run", "seen", "known"])
+                        held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _added(held))), ["run", "seen", "known"])
+
+    counted = docs.select("text", learns.alias("learns")).mapInArrow(run, "run long, seen long, known long")
+    return counted.groupBy("run").agg(F.sum("seen").alias("seen"), F.sum("known").alias("known"))
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches, joined to pieces that do not part rows with an equal first column."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        held.append([c.to_numpy() for c in batch.columns])
+        if sum(len(h[0]) for h in held) >= PIECE and held[0][0][0] != held[-1][0][-1]:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            end = np.searchsorted(columns[0], columns[0][-1])
+            yield [c[:end] for c in columns]
+            held = [[c[end:] for c in columns]]
+    if held:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def predict_runs(counted: DataFrame) -> DataFrame:
+    """(run, seen, score): the log10 probability of every counted run's last byte after those before it."""
+    low = counted.where("known > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1)).alias("run")).agg(F.sum("known").alias("known")).toPandas()
+    shared: Broadcast[ContextTrie] = counted.sparkSession.sparkContext.broadcast(
+        build_trie(low["run"].to_numpy(np.int64), low["known"].to_numpy(float), SHARED)
+    )
+
+    def run(batches):
+        for _, runs, seen, known in _whole_groups(b for b in batches if b.num_rows):
+            trained = known > 0
+            trie = build_trie(runs[trained], known[trained].astype(float), ORDER, shared.value)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (runs, seen, trie.predict(runs)))), ["run", "seen", "score"])
+
+    ending = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * (SHARED + 1)) - 1)).alias("ending")
+    dealt = counted.select(ending, "run", "seen", "known").repartition("ending").sortWithinPartitions("ending")
+    return dealt.mapInArrow(run, "run long, seen long, score double")
+
+
+def text_log_probability(docs: DataFrame, learns: Column) -> DataFrame:
     """Scores all texts with a model of those that ``learns`` marks.
 
     Returns per row doc_id, n_tokens (words and one end), n_known (tokens
     that the training texts have), train_tokens, base_score (log10
     probability under smoothed word frequencies) and score (log10 probability
-    under the model).  ``label`` groups the training texts; texts are scored
-    without it.  doc_ids are distinct.  A NULL text is an empty one.
+    of all bytes under the context model).  doc_ids are distinct.  A NULL
+    text is an empty one.
     """
-    spark = docs.sparkSession
-    group, groups = text_groups(docs, learns, label)
-    words = stored(count_words(docs, learns, group, groups), "word-counts")
-    names = ["known", *[f"known_{g}" for g in range(groups)]]
-    sums = words.agg(*[f(n).alias(f"{k}_{n}") for n in names for k, f in (("n", lambda c: F.coalesce(F.sum(c), F.lit(0))), ("v", lambda c: F.count(F.when(F.col(c) > 0, 1))))]).first()
-    n, kinds = sums["n_known"], sums["v_known"]
-    trie = spark.sparkContext.broadcast(train(words))
-    base = F.log10((F.col("known") + 0.5) / F.lit(n + 0.5 * (kinds + 1)))
-
-    def predicted(column: str, otherwise: Column) -> Column:
-        """Log10 probability from a column of counts; half a count of every word goes to the escape."""
-        total, distinct = sums[f"n_{column}"], sums[f"v_{column}"]
-        if not total:
-            return otherwise
-        return F.when(F.col(column) > 0, F.log10((F.col(column) - 0.5) / total)).otherwise(otherwise + math.log10(0.5 * distinct / total))
-
-    spelled = words.withColumn("spelled", score_words(trie, "word")).withColumn("common", predicted("known", F.col("spelled")))
-    values = ["base", *[f"score_{g}" for g in range(groups)]]
-    scored = stored(
-        spelled.select("word", "known", base.alias("base"), *[predicted(f"known_{g}", F.col("common")).alias(f"score_{g}") for g in range(groups)]),
-        "word-scores",
-    )
-    head = scored.where(F.col("known") * FREQUENT >= max(n, 1)).toPandas()
-    frequent = spark.sparkContext.broadcast(
-        (dict(zip(map(bytes, head["word"]), range(1, len(head) + 1))), np.vstack([np.zeros(len(values)), head[values].to_numpy(float)]))
-    )
+    context = docs.sparkSession.sparkContext
+    learns = F.coalesce(learns, F.lit(False))
+    words = stored(count_words(docs, learns), "word-counts")
+    n, kinds = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count(F.when(F.col("known") > 0, 1))).first()
+    words = words.withColumn("base", F.log10((F.col("known") + 0.5) / F.lit(n + 0.5 * (kinds + 1))))
+    common = F.col("known") * FREQUENT >= max(n, 1)
+    head = words.where(common).toPandas()
+    frequent_words = context.broadcast((dict(zip(map(bytes, head["word"]), range(1, len(head) + 1))), np.append(0.0, head["base"].to_numpy(float))))
+
+    runs = stored(predict_runs(stored(count_runs(docs, learns), "context-counts")), "context-scores")
+    size = runs.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    often = F.col("seen") * FREQUENT_RUN >= size
+    head = runs.where(often).select("run", "score").toPandas().sort_values("run")
+    frequent_runs = context.broadcast((head["run"].to_numpy(np.int64), head["score"].to_numpy(float)))
+
+    def score_runs(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+        """Each text's score from its frequent runs, and its other runs with how often it has them."""
+        known, logs = frequent_runs.value
+        summed, rare = np.zeros(len(texts)), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for found, owner in context_pieces(texts):
+            at, hit = _find(known, found)
+            if len(known):
+                summed += np.bincount(owner, np.where(hit, logs[at], 0), minlength=len(texts))
+            rare.append((owner[~hit], found[~hit]))
+        owner, found = (np.concatenate(c) for c in zip(*rare))
+        order = np.lexsort((found, owner))
+        owner, found = owner[order], found[order]
+        first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (found[1:] != found[:-1]))[: len(owner)])
+        times = np.diff(np.append(first, len(owner)))
+        offsets = np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32)
+        return summed, pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(found[first]), pa.array(times)], ["item", "times"]))
 
     def run(batches):
-        places, table = frequent.value
+        places, table = frequent_words.value
         for batch in batches:
             docs_, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             for start in range(0, len(texts), 512):
-                sizes, known, summed, rare = [], [], [], []
+                sizes, known, base, rare, plain = [], [], [], [], []
                 for text in texts[start : start + 512]:
                     found = tokens(text)
-                    found.append(END.encode())
+                    plain.append(b" ".join(found))
+                    found.append(END)
                     at = np.fromiter(map(places.get, found, repeat(0)), np.int64, len(found))
                     sizes.append(len(found))
                     known.append(int((at > 0).sum()))
-                    summed.append(table[at].sum(axis=0))
+                    base.append(table[at].sum())
                     rare.append(Counter([found[i] for i in np.flatnonzero(at == 0)]))
                 offsets = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
                 pairs = [pa.array(list(chain.from_iterable(rare)), pa.binary()), pa.array(list(chain.from_iterable(r.values() for r in rare)), pa.int64())]
+                score, rare_runs = score_runs(plain)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(docs_[start : start + 512], pa.int64()), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
-                        *[pa.array(column) for column in np.array(summed).T],
-                        pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(pairs, ["word", "times"])),
+                        pa.array(base, pa.float64()), pa.array(score),
+                        pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(pairs, ["item", "times"])), rare_runs,
                     ],
-                    ["doc_id", "n_tokens", "n_known", *values, "rare"],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "runs"],
                 )
 
-    schema = f"doc_id long, n_tokens long, n_known long, {', '.join(f'{v} double' for v in values)}, rare array<struct<word: binary, times: long>>"
-    parts = stored(docs.select("doc_id", "text").mapInArrow(run, schema), "text-scores")
-    rare = parts.select("doc_id", F.explode("rare").alias("r")).select("doc_id", "r.word", "r.times")
-    tail = rare.join(scored.where(F.col("known") * FREQUENT < max(n, 1)), "word").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("known") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        *[F.sum(F.col("times") * F.col(v)).alias(f"rare_{v}") for v in values],
+    schema = (
+        "doc_id long, n_tokens long, n_known long, base_score double, score double, "
+        "words array<struct<item: binary, times: long>>, runs array<struct<item: long, times: long>>"
     )
-    whole = parts.drop("rare").join(tail, "doc_id", "left").select(
+    parts = stored(docs.select("doc_id", "text").mapInArrow(run, schema), "text-scores")
+
+    def rest(column: str, table: DataFrame, **sums: Column) -> DataFrame:
+        """Per document, sums over the items that were not looked up yet."""
+        items = parts.select("doc_id", F.explode(column).alias("r")).select("doc_id", "r.item", "r.times")
+        return items.join(table, "item").groupBy("doc_id").agg(*[F.sum(F.col("times") * value).alias(name) for name, value in sums.items()])
+
+    rare_words = rest("words", words.where(~common).withColumnRenamed("word", "item"), rest_known=(F.col("known") > 0).cast("long"), rest_base=F.col("base"))
+    rare_runs = rest("runs", runs.where(~often).select(F.col("run").alias("item"), "score"), rest_score=F.col("score"))
+    return parts.drop("words", "runs").join(rare_words, "doc_id", "left").join(rare_runs, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        *[(F.col(v) + F.coalesce(f"rare_{v}", F.lit(0.0))).alias(v) for v in values],
+        (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
+        F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("rest_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"),
     )
-    # Groups weigh by their training tokens, with one more for each, so none is impossible.
-    shares = [math.log10((sums[f"n_known_{g}"] + 1) / (n + groups)) for g in range(groups)]
-    weighted = F.array(*[F.col(f"score_{g}") + shares[g] for g in range(groups)])
-    best = F.array_max(weighted)
-    total = F.aggregate(weighted, F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - best))
-    return whole.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (best + F.log10(total)).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

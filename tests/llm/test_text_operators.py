@@ -203,6 +203,33 @@ def test_text_scores(spark, docs):
         assert rows[i].n_known == sum(counts[w] > 0 for w in words) and rows[i].score < 0
 
 
+def predicted(texts, byte, context):
+    """Probability of a byte after a context by brute force over the training texts."""
+    after = Counter(t[i + len(context)] for t in texts for i in range(len(t) - len(context)) if t.startswith(context, i) and (i + len(context)) >= compression_model.ORDER)
+    if not after:
+        return predicted(texts, byte, context[1:]) if context else 1 / 256
+    total = sum(after.values())
+    if after[byte]:
+        return (after[byte] - 0.5) / total
+    below = (lambda b: predicted(texts, b, context[1:])) if context else (lambda b: 1 / 256)
+    return 0.5 * len(after) / total * below(byte) / (1 - sum(map(below, list(+after))))
+
+
+@pytest.mark.parametrize("share", [1, 60, 10_000_000])
+def test_every_byte_is_scored_after_the_bytes_before_it(spark, monkeypatch, share):
+    """Also across words, in training texts, and for runs of bytes that are joined because they are not frequent."""
+    monkeypatch.setattr(compression_model, "FREQUENT_RUN", share)
+    texts = ["one two  Two one", "two one two", "a one", "", "one two two one", "one one two two", "été two"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in compression_model.text_log_probability(df, F.col("doc_id") < 4).collect()}
+    edge = compression_model.EDGE
+    whole = [edge * compression_model.ORDER + b" ".join(compression_model.tokens(t)) + edge for t in texts]
+    for i, text in enumerate(whole):
+        steps = range(compression_model.ORDER, len(text))
+        assert found[i] == pytest.approx(sum(math.log10(predicted(whole[:4], text[j], text[j - compression_model.ORDER : j])) for j in steps))
+    assert found[4] > found[5] + 0.1  # the same words in another order
+
+
 def test_byte_predictions_add_up_to_one(spark):
     words = [b"abab", b"abc", b"\n", b"b", b"abd"]
     keys, owner = compression_model.contexts(words)
