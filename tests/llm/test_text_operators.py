@@ -230,6 +230,15 @@ def test_every_byte_is_scored_after_the_bytes_before_it(spark, monkeypatch, shar
     assert found[4] > found[5] + 0.1  # the same words in another order
 
 
+def test_rare_contexts_are_kept(spark):
+    """A context that makes up less than one part in 80,000 still predicts its byte."""
+    rng = random.Random(8)
+    rare = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(30))
+    df = spark.createDataFrame([(0, "the " * 20000), (1, rare), (2, rare)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in compression_model.text_log_probability(df, F.col("doc_id") < 2).collect()}
+    assert found[2] == found[1] == pytest.approx((len(rare) + 1) * math.log10(0.5), abs=1)
+
+
 def test_byte_predictions_add_up_to_one(spark):
     words = [b"abab", b"abc", b"\n", b"b", b"abd"]
     keys, owner = compression_model.contexts(words)
