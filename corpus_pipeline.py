@@ -31,9 +31,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so doc_ids may repeat or be
+    NULL (those come last).  Documents without words are nobody's duplicates.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    # Rows with one doc_id are ordered by what they hold, so that it does not matter how they are stored.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "_row")
+    places = rows.select("_row", order.alias("_order")).join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    kept = places.groupBy("component_id").agg(F.min_by("_row", "_order").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskledger.llm import (
     components, compression_model, extraction, fingerprints, labelled_pages, language, lengths, mixture, near_duplicates,
     neighbours, quality, tokens,
@@ -184,6 +185,15 @@ def test_near_duplicates_match_brute_force(spark, edits, others):
     assert near_duplicates.near_duplicate_groups(df.where("false")).count() == 0
 
 
+def test_pipeline_keeps_one_of_near_duplicates(spark):
+    """Also where doc_ids repeat or are NULL."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, a, "s"), (5, a, "s"), (7, a, "t"), (None, a, "s"), (None, b, "s"), (None, b, "s"), (9, c, "s"), (9, a + " " + b, "s"), (11, None, "s")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[4], *rows[6:]])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in components.connected_components(edges).collect()}
