@@ -21,9 +21,8 @@ from riskledger.llm.language import held_out
 from riskledger.llm.tables import read
 
 PASSAGE_BYTES = 1024
-#: Labelled documents to train on, at most, and the passages taken of each.
+#: Labelled documents to train on, at most.
 TRAINING_DOCUMENTS = 3000
-TRAINING_PASSAGES = 16
 HIDDEN, ATTENTION = 24, 12
 EPOCHS, LEARNING_RATE, DECAY = 60, 0.01, 1e-4
 
@@ -146,17 +145,17 @@ def fit(bags: list[np.ndarray], labels: list[int], seed: int = 7) -> QualityMode
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fits a model on a bounded sample of labelled documents, drawn by a hash of doc_id."""
+    """Fits a model on the whole texts of a bounded sample of labelled documents, drawn by a hash of doc_id."""
     chosen = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_DOCUMENTS)
     )
-    sample = docs.select("doc_id", F.substring("text", 1, TRAINING_PASSAGES * PASSAGE_BYTES).alias("text")).join(chosen, "doc_id")
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([passage_features(t)[:TRAINING_PASSAGES].ravel() for t in texts.to_pylist()], pa.list_(pa.float32()))
+        return pa.array([passage_features(t).ravel() for t in texts.to_pylist()], pa.list_(pa.float32()))
 
     rows = sample.select("doc_id", F.arrow_udf(encode, "array<float>")("text").alias("x"), "quality").toPandas()
     rows = rows.sort_values("doc_id")

@@ -57,6 +57,16 @@ def test_quality(spark, docs):
     assert made.select(quality.predict(untrained, "text").alias("s")).distinct().collect() == [(0.5,)]
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    """Made-up texts that begin alike; the bad ones turn to junk after 20,000 characters."""
+    rng = random.Random(6)
+    rows = [(i, invented(rng, "the an ing er", 6000)[:20000] + (invented(rng, "the an ing er", 6000)[:20000] if i % 2 else "### !! " * 2857)) for i in range(80)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality.train(made, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int"))
+    score = {r[0]: r[1] for r in made.select("doc_id", quality.predict(model, "text")).collect()}
+    assert all((score[i] >= 0.5) == bool(i % 2) for i in range(60, 80))
+
+
 def test_mixture_reaches_its_targets(spark):
     rng = random.Random(1)
     rows = [(i, s, rng.randint(1, 30)) for i, s in enumerate(rng.choices(["a", "b", "c", None], [60, 2, 30, 8], k=4000))]
