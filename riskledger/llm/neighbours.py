@@ -15,6 +15,7 @@ finds too few neighbours visits every bucket.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from math import erf
 
 import numpy as np
@@ -142,13 +143,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
 
     ``vectors`` has the columns vec_id (distinct) and embedding; ``queries``
     marks the rows to search for.  Ties go to the smaller vec_id.  NULL, zero
-    and not finite vectors take no part, nor do those whose dimension is not
-    the table's most frequent one.
+    and not finite vectors take no part.  Vectors of different dimensions are
+    no neighbours, so each dimension is searched on its own.
     """
     found = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
-    common = found.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    found = found.where(F.size("embedding") == (common["n"] if common else 0))
-    found = found.select("vec_id", F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
+    asks = F.coalesce(queries, F.lit(False))
+    sizes = found.groupBy(F.size("embedding").alias("n")).agg(F.bool_or(asks).alias("asks")).where("asks").orderBy("n").collect()
+    found = found.select("vec_id", F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("vector"), asks.alias("asks"))
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, [_neighbours_of_one_size(found.where(F.size("vector") == r["n"]), k) for r in sizes] or [empty])
+
+
+def _neighbours_of_one_size(found: DataFrame, k: int) -> DataFrame:
+    """The neighbours among vectors (vec_id, vector, asks) of one dimension, of which at least one asks."""
     # One row per distinct vector, named by its smallest id, with the ids that can be among k neighbours.
     first = Window.partitionBy("vector").orderBy("vec_id")
     held = (
@@ -158,9 +165,6 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     held = stored(held, "distinct-vectors")
     asking = stored(found.where("asks").select("vec_id", "vector").join(held.select("id", "vector"), "vector").select("vec_id", "id"), "queries")
     sample = held.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    if not len(sample):
-        return empty
     hashes = fit(np.stack(sample).astype(np.float64), k)
 
     def name(column: pa.Array) -> pa.Array:

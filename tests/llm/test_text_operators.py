@@ -134,6 +134,12 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 16 * 5 and len(found) == 80
 
 
+def test_neighbours_of_every_dimension(spark):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(8)] + [(10 + i, [float(i * i), 1.0]) for i in range(4)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id").isin(0, 10), k=2)
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found.collect()) == [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 11, 1.0), (10, 2, 12, 4.0)]
+
+
 def test_length_histogram(spark):
     sizes = [0, 3, 3, 10, None]
     rows = {r.n_tokens: r for r in lengths.length_histogram(spark.createDataFrame([(n,) for n in sizes], "n_tokens int")).collect()}
