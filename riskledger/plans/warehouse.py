@@ -8,38 +8,61 @@ Layout under one root folder::
     control/load_marks/          the load-mark control table
     control/validation_log/      append-only failure records
 
-Every merge goes through :func:`riskledger.sources.tables.replace_table`
-and marks advance only after the tables they guard are written.
+Policies and claims, in silver and gold, are stored in buckets by key
+(:mod:`riskledger.sources.buckets`): a load rewrites only the buckets in
+which something changed, and closed versions never.  Other tables are
+replaced as a whole.  Marks advance only after the tables they guard are
+written.  Each silver table names the landed runs it has taken in, and each
+versioned gold table the silver loads, so a run loads whatever earlier ones
+left behind.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions.cleanse import parse_date
 from riskledger.operators.dedup import union_batches
+from riskledger.operators.merge import upsert_latest
 from riskledger.plans import gold as G
 from riskledger.plans import quality as Q
 from riskledger.plans import silver as S
 from riskledger.runtime import utc_date, utc_midnight
 from riskledger.schemas import GOLD_SCHEMAS, LOAD_MARKS, SILVER_SCHEMAS
 from riskledger.sources import marks as M
-from riskledger.sources.raw import RawSources
-from riskledger.sources.tables import create_empty_table, finish_replacement, replace_table, stage_replacement, table_exists
+from riskledger.sources.buckets import TAKEN, finish_interrupted, merge_buckets, taken_batches
+from riskledger.sources.raw import LandedRun, RawSources
+from riskledger.sources.tables import (
+    create_empty_table,
+    create_marker,
+    finish_replacement,
+    path_exists,
+    replace_table,
+    stage_replacement,
+    stored,
+    table_exists,
+)
 
 SILVER_TABLES = list(SILVER_SCHEMAS)
 GOLD_TABLES = list(GOLD_SCHEMAS)
 
 
 class Warehouse:
-    """Paths and typed reads of the tables under one root folder."""
+    """Paths, typed reads and writes of the tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` is the number of buckets of tables that are created; existing
+    ones keep theirs.  On a large warehouse choose it so that a bucket holds
+    a few gigabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def path(self, table: str) -> str:
         layer = "silver" if table in SILVER_SCHEMAS else "gold" if table in GOLD_SCHEMAS else "control"
@@ -62,12 +85,24 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """A stored table under its declared schema; an absent table reads as empty."""
         schema = self.schema(table)
+        finish_interrupted(self.spark, self.path(table))
         if not table_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+
+    def replace(self, table: str, df: DataFrame, batches: Iterable[str] = ()) -> DataFrame:
+        """Replaces a whole table, which then has taken in ``batches``."""
+        return replace_table(df.select(*self.schema(table).fieldNames()), self.path(table), [f"{TAKEN}/{b}" for b in batches])
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        return replace_table(df.select(*self.schema(table).fieldNames()), self.path(table))
+    def merge(
+        self, table: str, key: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batches: Iterable[str] = ()
+    ) -> None:
+        """Replaces the buckets of the keys in ``changes`` by what ``merge`` makes of their current rows."""
+        merge_buckets(self.path(table), self.schema(table), [key], changes, merge, self.buckets, batches)
+
+    def taken(self, table: str) -> set[str]:
+        """The batches that a table has taken in."""
+        return taken_batches(self.spark, self.path(table))
 
     def create_empty(self, tables) -> None:
         for t in tables:
@@ -97,29 +132,51 @@ def stamped_counts(wh: Warehouse, tables, run_date: dt.date) -> DataFrame:
     return union_batches(*parts)
 
 
-def load_silver(wh: Warehouse, raw, passing: set[str], run_date: dt.date) -> dict[str, dt.date]:
-    """Loads the silver tables of passing bronze entities; returns each new mark."""
+def load_silver(wh: Warehouse, raw: RawSources, passing: set[str], run_date: dt.date) -> dict[str, dt.date]:
+    """Loads the silver tables of passing bronze entities; returns each new mark.
+
+    Customers, policies and claims load every landed row they have not taken
+    in yet and that changed after their mark.
+    """
     marks = wh.marks()
     newest: dict[str, dt.date] = {}
     if "coverage" in passing:
         wh.replace("silver_coverage", S.silver_coverage(raw.coverages(), run_date))
     if "agent" in passing:
         wh.replace("silver_agent", S.silver_agent(raw.agents(), run_date))
-    for entity, table, build, source in [
-        ("customer", "silver_customer", S.silver_customer, raw.customer_docs),
-        ("policy", "silver_policy", S.silver_policy, raw.policies),
-        ("claims", "silver_claims", S.silver_claims, raw.claims),
+    if "customer" in passing:
+        mark, taken = M.mark_date(marks, "silver_customer"), wh.taken("silver_customer")
+        docs, batches = raw.not_taken("customer_docs", taken)
+        # Each load stamps every customer, so this table is replaced as a whole.
+        loaded = wh.replace("silver_customer", S.silver_customer(docs, run_date, mark, wh.read("silver_customer")), taken.union(batches))
+        newest["silver_customer"] = loaded.agg(F.max("modified_date")).first()[0] or mark
+    for entity, table, key, build, source in [
+        ("policy", "silver_policy", "policy_id", S.silver_policy, "policies"),
+        ("claims", "silver_claims", "claim_id", S.silver_claims, "claims"),
     ]:
         if entity not in passing:
             continue
         mark = M.mark_date(marks, table)
-        loaded = wh.replace(table, build(source(), run_date, mark, wh.read(table)))
-        top = loaded.agg(F.max("modified_date")).first()[0]
-        if top is not None and top > mark:
-            newest[table] = top
+        rows, batches = raw.not_taken(source, wh.taken(table))
+        changes = stored(build(rows, run_date, mark), f"{table}-changes")
+        wh.merge(table, key, changes, lambda held: upsert_latest(held, changes, [key], "modified_date"), batches)
+        newest[table] = changes.agg(F.max("modified_date")).first()[0] or mark
     return newest
 
 
+def _silver_changes(wh: Warehouse, silver: str, gold: str) -> tuple[DataFrame, list[str]]:
+    """Silver rows stamped on or after the newest load that the gold table has taken in, and that table's next load.
+
+    The newest load counts again, as it may have been repeated since;
+    merging unchanged rows changes nothing.
+    """
+    taken, rows = wh.taken(gold), wh.read(silver)
+    if taken:
+        rows = rows.where(F.col("silver_load_date") >= F.lit(dt.date.fromisoformat(max(taken))))
+    newest = rows.agg(F.max("silver_load_date")).first()[0]
+    return rows, [newest.isoformat()] if newest else []
+
+
 def load_gold(wh: Warehouse, passing: set[str], run_date: dt.date) -> None:
     """Merges the passing silver tables into gold (fact claims needs silver policy too)."""
     if "silver_coverage" in passing:
@@ -129,12 +186,12 @@ def load_gold(wh: Warehouse, passing: set[str], run_date: dt.date) -> None:
     if "silver_customer" in passing:
         wh.replace("dim_customer", G.dim_customer(wh.read("dim_customer"), wh.read("silver_customer"), run_date))
     if "silver_policy" in passing:
-        wh.replace("dim_policy", G.dim_policy(wh.read("dim_policy"), wh.read("silver_policy"), run_date))
+        policies, loads = _silver_changes(wh, "silver_policy", "dim_policy")
+        wh.merge("dim_policy", "policy_id", policies, lambda held: G.dim_policy(held, policies, run_date), loads)
     if {"silver_claims", "silver_policy"} <= passing:
-        wh.replace(
-            "fact_claims",
-            G.fact_claims(wh.read("fact_claims"), wh.read("silver_claims"), wh.read("silver_policy"), run_date),
-        )
+        claims, loads = _silver_changes(wh, "silver_claims", "fact_claims")
+        every_policy = wh.read("silver_policy")
+        wh.merge("fact_claims", "claim_id", claims, lambda held: G.fact_claims(held, claims, every_policy, run_date), loads)
 
 
 def _start_marks(wh: Warehouse) -> None:
@@ -143,25 +200,27 @@ def _start_marks(wh: Warehouse) -> None:
         wh.save_marks(M.set_marks(M.empty_marks(wh.spark), {}, seed=M.MARKED_TABLES))
 
 
-def land_sources(wh: Warehouse, raw: RawSources, run_date: dt.date, undated: bool = False) -> RawSources:
+def land_sources(wh: Warehouse, raw: RawSources, run_date: dt.date, undated: bool = False) -> LandedRun:
     """Copies what is new in the sources into this run's bronze folder, then moves the source marks.
 
     Coverages, agents and customer documents are copied whole; of policies and
     claims, the rows that arrived before ``run_date`` and changed after the
     source mark (and, with ``undated``, those without a change date).
-    Landing a run again replaces its folder only.
+    A run that was interrupted lands again; one that has landed keeps its
+    rows, as the marks have moved past them.
     """
     _start_marks(wh)
     marks = wh.marks()
-    folder = wh.bronze(f"run_date={run_date.isoformat()}")
-    landed = RawSources(wh.spark, folder)
-    for name, rows in [("coverages", raw.coverages()), ("agents", raw.agents()), ("customer_docs", raw.customer_docs())]:
-        rows.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    for name, mark_name, rows in [("policies", "policy", raw.policies()), ("claims", "claims", raw.claims())]:
-        changed = parse_date("modified_date")
-        keep = changed > F.lit(M.mark_date(marks, mark_name))
-        arrived = rows.where(F.col("batch_ts") < utc_midnight(F.lit(run_date)))
-        arrived.where(keep | changed.isNull() if undated else keep).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    landed = LandedRun(wh.spark, f"{wh.root}/bronze", f"run_date={run_date.isoformat()}")
+    if not path_exists(wh.spark, landed.complete):
+        for name in ("coverages", "agents", "customer_docs"):
+            getattr(raw, name)().write.mode("overwrite").parquet(f"{landed.folder}/{name}.parquet")
+        for name, mark_name in [("policies", "policy"), ("claims", "claims")]:
+            changed = parse_date("modified_date")
+            keep = changed > F.lit(M.mark_date(marks, mark_name))
+            arrived = getattr(raw, name)().where(F.col("batch_ts") < utc_midnight(F.lit(run_date)))
+            arrived.where(keep | changed.isNull() if undated else keep).write.mode("overwrite").parquet(f"{landed.folder}/{name}.parquet")
+        create_marker(wh.spark, landed.complete)
     newest = union_batches(
         M.newest_change(landed.customer_docs().select(parse_date("meta.modifiedDate").alias("modified_date")), "customer"),
         M.newest_change(landed.policies().select(parse_date("modified_date").alias("modified_date")), "policy"),

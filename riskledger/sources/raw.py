@@ -19,6 +19,7 @@ from riskledger.schemas import (
     LOAD_MARKS,
     POLICY_SOURCE_COLUMNS,
 )
+from riskledger.sources.tables import find_paths
 
 
 class RawSources:
@@ -52,5 +53,38 @@ class RawSources:
     def customer_docs(self) -> DataFrame:
         return self._read("customer_docs").select(*CUSTOMER_DOCUMENT.fieldNames())
 
+    def not_taken(self, name: str, taken: set[str]) -> tuple[DataFrame, list[str]]:
+        """The rows of table ``name`` to load into a table that has taken in the batches ``taken``, and their batches.
+
+        A plain source folder has no batches: all of its rows are to load.
+        """
+        return getattr(self, name)(), []
+
     def load_marks(self) -> DataFrame:
         return self._read("load_marks").select(*LOAD_MARKS.fieldNames())
+
+
+class LandedRun(RawSources):
+    """What one run landed in its bronze folder, beside the folders of earlier runs.
+
+    The run's own rows are those that its gates check.  What a table has to
+    load are the rows of all runs that it has not taken in yet, so those held
+    back by a failed gate or a stopped run come with the next good one.
+    """
+
+    def __init__(self, spark: SparkSession, bronze: str, run: str):
+        super().__init__(spark, f"{bronze.rstrip('/')}/{run}")
+        self.bronze, self.run = bronze.rstrip("/"), run
+
+    @property
+    def complete(self) -> str:
+        """The marker of a run that has landed all of its sources."""
+        return f"{self.folder}/_LANDED"
+
+    def not_taken(self, name: str, taken: set[str]) -> tuple[DataFrame, list[str]]:
+        landed = [path.split("/")[-2] for path in find_paths(self.spark, f"{self.bronze}/*/_LANDED")]
+        waiting = [run for run in landed if run not in taken and run <= self.run]
+        own = getattr(self, name)()
+        if not waiting:
+            return own.limit(0), []
+        return self.spark.read.parquet(*[f"{self.bronze}/{run}/{name}.parquet" for run in waiting]).select(own.columns), waiting

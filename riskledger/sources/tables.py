@@ -12,6 +12,7 @@ retention policy.  The layout assumes a single writer per table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,7 +31,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file, with its folders."""
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    fs.createNewFile(p)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    fs, p, _ = _fs(spark, folder)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    fs, p, _ = _fs(spark, pattern)
+    return sorted(str(s.getPath()) for s in (fs.globStatus(p) or []))
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
     fs, s, jvm = _fs(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(d.getParent())
@@ -38,7 +58,8 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _sibling(path: str, folder: str, tag: str) -> str:
+def beside(path: str, folder: str, tag: str) -> str:
+    """Where a copy of the table at ``path`` is kept under a tag: next to it, in ``folder``."""
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/{folder}/{name}-{tag}"
 
@@ -51,15 +72,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """
     if path_exists(spark, path):
         return True
-    fs, earlier, jvm = _fs(spark, _sibling(path, "_replaced", "?" * 12))
-    tags = [str(s.getPath().getName())[-12:] for s in (fs.globStatus(earlier) or [])]
+    earlier = find_paths(spark, beside(path, "_replaced", "?" * 12))
+    tags = [copy[-12:] for copy in earlier]
     for tag in tags:
-        staging = _sibling(path, "_staging", tag)
+        staging = beside(path, "_staging", tag)
         if path_exists(spark, f"{staging}/_SUCCESS"):
-            _rename(spark, staging, path)
+            move(spark, staging, path)
             return True
     if tags:
-        raise FileNotFoundError(f"{path} was moved aside and not replaced; earlier copies are in {earlier.getParent()}")
+        raise FileNotFoundError(f"{path} was moved aside and not replaced; earlier copies: {', '.join(earlier)}")
     return False
 
 
@@ -96,26 +117,29 @@ def stage_replacement(df: DataFrame, path: str) -> tuple[str, DataFrame]:
     Returns the tag that :func:`finish_replacement` takes, and the staged rows.
     """
     tag = uuid.uuid4().hex[:12]
-    staging = _sibling(path, "_staging", tag)
+    staging = beside(path, "_staging", tag)
     df.write.mode("errorifexists").parquet(staging)
     return tag, df.sparkSession.read.parquet(staging)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, markers: Iterable[str] = ()) -> DataFrame:
     """Replaces the table at ``path`` with ``df``, which may read ``path``.
 
     ``df`` is written to a staging folder, the current table (if any) is
     moved aside, and staging is renamed into place.  Returns the new table
-    read back, so downstream plans start from the written files.
+    read back, so downstream plans start from the written files.  ``markers``
+    are empty files that appear together with the table.
     """
     tag, _ = stage_replacement(df, path)
+    for marker in markers:
+        create_marker(df.sparkSession, f"{beside(path, '_staging', tag)}/{marker}")
     return finish_replacement(df.sparkSession, path, tag)
 
 
 def finish_replacement(spark: SparkSession, path: str, tag: str) -> DataFrame:
     """Moves the current table aside and the staged one into its place."""
-    staging = _sibling(path, "_staging", tag)
+    staging = beside(path, "_staging", tag)
     if table_exists(spark, path):
-        _rename(spark, path, _sibling(path, "_replaced", tag))
-    _rename(spark, staging, path)
+        move(spark, path, beside(path, "_replaced", tag))
+    move(spark, staging, path)
     return spark.read.parquet(path)

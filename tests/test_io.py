@@ -116,7 +116,7 @@ def test_json_array_file_gives_one_row_per_element(spark, scratch):
 def test_interrupted_replacement_keeps_the_table(spark, scratch, monkeypatch, stop_at):
     path = f"{scratch}/silver/claims"
     tables.replace_table(spark.range(3), path)
-    moves, rename = [], tables._rename
+    moves, rename = [], tables.move
 
     def stopping(*args):
         moves.append(args)
@@ -124,10 +124,10 @@ def test_interrupted_replacement_keeps_the_table(spark, scratch, monkeypatch, st
             raise KeyboardInterrupt
         rename(*args)
 
-    monkeypatch.setattr(tables, "_rename", stopping)
+    monkeypatch.setattr(tables, "move", stopping)
     with pytest.raises(KeyboardInterrupt):
         tables.replace_table(spark.range(5), path)
-    monkeypatch.setattr(tables, "_rename", rename)
+    monkeypatch.setattr(tables, "move", rename)
     assert tables.table_exists(spark, path)
     assert spark.read.parquet(path).count() == (3 if stop_at == 1 else 5)
 
@@ -136,6 +136,6 @@ def test_a_lost_table_is_not_an_empty_one(spark, scratch):
     path = f"{scratch}/claims"
     assert not tables.table_exists(spark, path)
     tables.replace_table(spark.range(3), path)
-    tables._rename(spark, path, f"{scratch}/_replaced/claims-0123456789ab")
+    tables.move(spark, path, f"{scratch}/_replaced/claims-0123456789ab")
     with pytest.raises(FileNotFoundError):
         tables.table_exists(spark, path)

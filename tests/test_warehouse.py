@@ -6,7 +6,15 @@ import datetime as dt
 
 from riskledger.plans import silver
 from riskledger.plans.quality import validate_bronze
-from riskledger.plans.warehouse import Warehouse, load_gold, rebuild_gold_layer, rebuild_silver_layer, refresh_warehouse
+from riskledger.plans.warehouse import (
+    Warehouse,
+    land_sources,
+    load_gold,
+    rebuild_gold_layer,
+    rebuild_silver_layer,
+    refresh_warehouse,
+)
+from riskledger.schemas import AGENT_SOURCE_COLUMNS, CLAIM_SOURCE_COLUMNS, COVERAGE_SOURCE, CUSTOMER_DOCUMENT, POLICY_SOURCE_COLUMNS
 from riskledger.sources import marks as M
 from riskledger.sources.raw import RawSources
 from riskledger.sources.tables import path_exists, table_exists
@@ -37,7 +45,7 @@ def test_refresh_skips_failing_entities_and_logs_them(spark, sf001, scratch):
         assert M.mark_date(wh.marks(), "silver_customer") == dt.date(1900, 1, 1)
     if gate["claims"] == "PASS":
         assert M.mark_date(wh.marks(), "silver_claims") > dt.date(1900, 1, 1)
-    gold = spark.read.parquet(wh.path("dim_policy"))
+    gold = wh.read("dim_policy")
     assert gold.where("scd_start_date != date'2025-02-01' or is_current != 1").count() == 0
 
 
@@ -58,3 +66,62 @@ def test_facts_wait_for_policies(spark, scratch):
     wh = Warehouse(spark, scratch)
     load_gold(wh, {"silver_claims"}, RUN_DATE)
     assert wh.read("fact_claims").count() == 0 and not table_exists(spark, wh.path("fact_claims"))
+
+
+FIRST, SECOND = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+
+
+def _sources(spark, folder, policies, claims):
+    """A source folder with invented policies and claims: (id, other id, status, change date, landing time)."""
+    def table(columns, rows):
+        schema = ", ".join(f"{c} string" for c in columns) + ", batch_ts timestamp"
+        return spark.createDataFrame([(*[v.get(c) for c in columns], t) for v, t in rows], schema)
+
+    policy_rows = [
+        ({"policy_id": i, "policy_number": "N", "customer_id": c, "policy_status": s, "modified_date": d}, dt.datetime.fromisoformat(t))
+        for i, c, s, d, t in policies
+    ]
+    claim_rows = [
+        ({"claim_id": i, "claim_number": "N", "policy_id": p, "claim_status": s, "modified_date": d}, dt.datetime.fromisoformat(t))
+        for i, p, s, d, t in claims
+    ]
+    table(POLICY_SOURCE_COLUMNS, policy_rows).write.parquet(f"{folder}/policies.parquet")
+    table(CLAIM_SOURCE_COLUMNS, claim_rows).write.parquet(f"{folder}/claims.parquet")
+    agent = {c: "x" for c in AGENT_SOURCE_COLUMNS} | dict.fromkeys(
+        ["hire_date", "termination_date", "created_date", "modified_date", "ytd_policies_written", "ytd_premium_written"]
+    )
+    spark.createDataFrame([tuple(agent.values())], ", ".join(f"{c} string" for c in agent)).write.parquet(f"{folder}/agents.parquet")
+    spark.createDataFrame([("C",) + (None,) * (len(COVERAGE_SOURCE) - 1)], COVERAGE_SOURCE).write.parquet(f"{folder}/coverages.parquet")
+    document = ("C1",) + (None,) * (len(CUSTOMER_DOCUMENT) - 2) + ((None, None, "2024-01-05"),)
+    spark.createDataFrame([document], CUSTOMER_DOCUMENT).write.parquet(f"{folder}/customer_docs.parquet")
+    return RawSources(spark, folder)
+
+
+def _run(wh, raw, day):
+    return dict(map(tuple, refresh_warehouse(wh, land_sources(wh, raw, day), day, f"run-{day}", RUN_TS).collect()))
+
+
+def test_rows_behind_a_failed_gate_load_with_the_next_good_run(spark, scratch):
+    policies = [(f"P{i}", "C1" if i else " ", "Active", "2024-01-10", "2024-01-11 02:00") for i in range(40)]
+    policies += [("P1", "C1", "Lapsed", "2024-03-10", "2024-03-11 02:00")]
+    claims = [(f"K{i}", f"P{i}", "Open", "2024-01-20", "2024-01-21 02:00") for i in range(40)]
+    claims += [("K2", "P2", "Closed", "2024-03-10", "2024-03-11 02:00")]
+    raw = _sources(spark, f"{scratch}/raw", policies, claims)
+    wh = Warehouse(spark, f"{scratch}/wh", buckets=8)
+    first = _run(wh, raw, FIRST)
+    # One policy has no customer: its gate fails, and the facts wait with it.
+    assert (first["silver_policy"], first["silver_claims"], first["fact_claims"]) == (0, 40, 0)
+    second = _run(wh, raw, SECOND)
+    assert (second["silver_policy"], second["dim_policy"], second["silver_claims"], second["fact_claims"]) == (40, 40, 40, 40)
+    assert wh.taken("silver_policy") == {"run_date=2024-03-01", "run_date=2024-04-01"} == wh.taken("silver_claims")
+    assert _run(wh, raw, SECOND) == second
+    status = {r.claim_id: (r.claim_status, r.scd_start_date) for r in wh.read("fact_claims").collect()}
+    assert status["K2"] == ("Closed", SECOND) and status["K3"] == ("Open", SECOND)
+
+
+def test_landing_again_keeps_what_the_marks_have_passed(spark, scratch):
+    raw = _sources(spark, f"{scratch}/raw", [("P1", "C1", "Active", "2024-01-10", "2024-01-11 02:00")], [])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert land_sources(wh, raw, FIRST).policies().count() == 1
+    assert land_sources(wh, raw, FIRST).policies().count() == 1
+    assert land_sources(wh, raw, SECOND).policies().count() == 0
