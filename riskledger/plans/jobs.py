@@ -18,13 +18,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.functions.cleanse import parse_date
+from riskledger.functions.cleanse import cut, parse_date
+from riskledger.operators.dedup import union_batches
+from riskledger.operators.sketches import estimates, merge_sketches, sketch_columns
 from riskledger.plans import agents as AG
 from riskledger.plans import analytics as A
 from riskledger.plans import exposure
 from riskledger.plans import gold as G
 from riskledger.plans import ingest as I
 from riskledger.plans import quality as Q
+from riskledger.plans import recovery
 from riskledger.plans import repair
 from riskledger.plans import replay as RP
 from riskledger.plans import reports as R
@@ -41,8 +44,9 @@ from riskledger.plans.warehouse import (
     refresh_warehouse,
     stamped_counts,
 )
-from riskledger.runtime import checkpoint, new_run_dir
-from riskledger.schemas import RESERVE_SENTINELS
+from riskledger.runtime import checkpoint, new_run_dir, utc_date
+from riskledger.schemas import CLAIM_WIDTHS, POLICY_SOURCE_COLUMNS, POLICY_WIDTHS, RESERVE_SENTINELS
+from riskledger.sources import files
 from riskledger.sources import marks as M
 from riskledger.sources.raw import RawSources
 from riskledger.sources.tables import replace_table, stored
@@ -50,6 +54,7 @@ from riskledger.sources.tables import replace_table, stored
 RUN_DATE = dt.date(2025, 2, 1)
 RUN_TS = dt.datetime(2025, 2, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 RUN_ID = "run-20250201"
+FIRST_MONTH = dt.date(2019, 2, 1)
 FIRST_NIGHT = dt.date(2024, 7, 1)
 AS_OF = dt.date(2023, 12, 31)
 HISTORY_FIRST = dt.date(2019, 1, 31)
@@ -686,3 +691,65 @@ def star_with_surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFr
     keyed = [replace_table(star.with_surrogate_key(df, natural, key), f"{root}/gold/{t}") for t, df, natural, key in dimensions]
     fact = stored(RP.fact_claims_history(raw.claims(), raw.policies(), states), "fact-versions")
     return replace_table(star.link_fact(fact, *keyed), f"{root}/gold/fact_claims")
+
+
+# --- loads that depend on earlier ones ---------------------------------------------------------
+
+
+def silver_policy_from_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Silver policies from all landed policy batch files, whatever columns each of them has, in any order."""
+    landed = files.scan_csv_raw(spark, bronze_dir, POLICY_SOURCE_COLUMNS, batch_time=True)
+    return _warehouse(spark, "policy-files").replace("silver_policy", S.silver_policy(landed, RUN_DATE))
+
+
+def recover_failed_loads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly loads whose gates hold entities back until they pass: the log of all runs.
+
+    Computed in one pass over the landed rows.  Writes the silver tables as
+    the last run leaves them, with the runs that each has taken in, and logs
+    the failed checks.
+    """
+    raw = RawSources(spark, source_dir)
+    wh = _warehouse(spark, "monthly-loads")
+    log = []
+    for entity, rows, key, required, silver_key, changed, build in [
+        ("customer", raw.customer_batches(), "id", [], F.col("id"), "meta.modifiedDate", S.silver_customer),
+        ("policy", raw.policies(), "policy_id", ["customer_id"], cut("policy_id", POLICY_WIDTHS["policy_id"]), "modified_date", S.silver_policy),
+        ("claims", raw.claims(), "claim_id", [], cut("claim_id", CLAIM_WIDTHS["claim_id"]), "modified_date", S.silver_claims),
+    ]:
+        landed = rows.withColumn("run_date", recovery.monthly_run("batch_ts", FIRST_MONTH)).where(F.col("run_date") <= F.lit(RUN_DATE))
+        runs = stored(recovery.run_results(landed, key, required, FIRST_MONTH, RUN_DATE), f"{entity}-runs")
+        taken = recovery.taken_rows(landed, runs)
+        batches = [r[0].isoformat() for r in runs.where("taken_on is not null").select("run_date").collect()]
+        wh.replace(f"silver_{entity}", build(taken.select(rows.columns), RUN_DATE), batches)
+        counts = recovery.rows_after_runs(taken, runs, silver_key, parse_date(changed))
+        log.append(runs.join(counts, "run_date").withColumn("table_name", F.lit(entity)))
+    runs = stored(union_batches(*log), "monthly-runs")
+    failed = runs.where("check_status = 'FAIL'").withColumnRenamed("landed_rows", "row_count")
+    Q.append_to_log(spark, Q.validation_failures(failed, None, F.col("run_date").cast("string"), RUN_TS), wh.log_path)
+    return runs.select("run_date", "table_name", "landed_rows", "check_status", "waiting_rows", "silver_rows")
+
+
+def attach_late_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim versions recorded before their policy arrived, with the ids they take from it; writes the filled fact."""
+    raw = RawSources(spark, source_dir)
+    states = stored(RP.policy_states(raw.policies()), "policy-states")
+    facts = stored(RP.fact_claims_history(raw.claims(), raw.policies(), states), "fact-versions")
+    attached = stored(recovery.attach_policies(facts, states, RP.DAY), "attached-facts")
+    _warehouse(spark, "attached-policies").replace("fact_claims", attached)
+    return attached.where("_waited").select("claim_id", "scd_start_date", "policy_id", "attached_on", *recovery.POLICY_IDS)
+
+
+def profile_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles of every policy and claim column per landing month and over all months, from stored monthly sketches."""
+    raw = RawSources(spark, source_dir)
+    month = F.trunc(utc_date("batch_ts"), "MM")
+    parts = []
+    for table, rows, amounts in [("policies", raw.policies(), S.POLICY_MONEY_COLUMNS), ("claims", raw.claims(), S.CLAIM_MONEY_COLUMNS)]:
+        columns = [c for c in rows.columns if c != "batch_ts"]
+        parts.append(sketch_columns(rows.withColumn("month", month), "month", columns, amounts).withColumn("table_name", F.lit(table)))
+    monthly = stored(union_batches(*parts), "monthly-profiles")
+    overall = merge_sketches(monthly, ["table_name", "column_name"]).withColumn("month", F.lit(None).cast("date"))
+    return estimates(monthly.unionByName(overall)).select(
+        "table_name", "month", "column_name", "row_count", "blank_count", "distinct_estimate", "median_estimate"
+    )

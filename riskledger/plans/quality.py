@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions.cleanse import is_blank
@@ -80,13 +80,18 @@ def validate_silver(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def validation_failures(
-    bronze: DataFrame | None, silver: DataFrame | None, run_id: str, run_ts: dt.datetime
+    bronze: DataFrame | None, silver: DataFrame | None, run_id: str | Column, run_ts: dt.datetime
 ) -> DataFrame:
-    """One log record per failed check: bronze entities, and silver tables under their gold name."""
+    """One log record per failed check: bronze entities, and silver tables under their gold name.
+
+    ``run_id`` may be a column, where the checks are those of several runs.
+    """
+    run = run_id if isinstance(run_id, Column) else F.lit(run_id)
     parts = []
     if bronze is not None:
         parts.append(
             bronze.where(F.col("check_status") == "FAIL").select(
+                run.alias("run_id"),
                 F.lit("BRONZE").alias("layer"),
                 F.col("table_name"),
                 F.lit("Bronze Validation").alias("check_name"),
@@ -99,6 +104,7 @@ def validation_failures(
         gold_name = F.create_map(*[x for kv in GOLD_OF_SILVER.items() for x in map(F.lit, kv)])
         parts.append(
             silver.where(F.col("check_status") == "FAIL").select(
+                run.alias("run_id"),
                 F.lit("GOLD").alias("layer"),
                 gold_name[F.col("table_name")].alias("table_name"),
                 F.lit("Silver Validation").alias("check_name"),
@@ -108,10 +114,10 @@ def validation_failures(
             )
         )
     failed = union_batches(*parts)
-    log_id = F.xxhash64(F.lit(run_id), F.col("layer"), F.col("table_name"), F.col("check_name"))
+    log_id = F.xxhash64("run_id", F.col("layer"), F.col("table_name"), F.col("check_name"))
     return failed.select(
         log_id.alias("log_id"),
-        F.lit(run_id).alias("run_id"),
+        "run_id",
         "layer",
         "table_name",
         "check_name",

@@ -220,6 +220,7 @@ def _latest(prepared: DataFrame, key: str, order, schema, mark: dt.date | None)
 
 CLAIM_DATE_COLUMNS = ["loss_date", "fnol_date", "reported_date", "close_date", "created_date", "modified_date"]
 CLAIM_MONEY_COLUMNS = ["reserve_amount", "settlement_amount"]
+POLICY_MONEY_COLUMNS = ["annual_premium", "monthly_premium", "deductible", "coverage_limit"]
 
 
 def silver_claims(

@@ -9,8 +9,11 @@ unlike one multi-line document.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,11 +112,41 @@ def land_csv_batch(df: DataFrame, root: str, run_ts: dt.datetime) -> str:
     return path
 
 
-def scan_csv_raw(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Reads bronze CSV as text, binding columns by header name."""
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = spark.read.options(**_CSV_READ).option("enforceSchema", False).schema(text_schema).csv(path)
-    return rows.select(*[restore_breaks(F.col(c)).alias(c) for c in columns])
+def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path`` by the column names of their first line.
+
+    Only names of files and distinct headers reach the driver.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file_path").collect():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        layouts.setdefault(tuple(names), []).append(unquote(row["file_path"]))
+    return layouts
+
+
+def scan_csv_raw(spark: SparkSession, path: str, columns: Sequence[str], batch_time: bool = False) -> DataFrame:
+    """Reads bronze CSV as text, binding columns by the header of each file.
+
+    So files may have the columns in any order.  A column that a file lacks
+    is NULL for its rows, and one that is not asked for is left out.  With
+    ``batch_time``, adds ``batch_ts``, which the folder of a batch names
+    (see :func:`land_csv_batch`).
+    """
+    found = [restore_breaks(F.col(c)).alias(c) for c in columns]
+    if batch_time:
+        name = F.regexp_extract("_metadata.file_path", "/batch_ts(?:=|%3D)([0-9]{14})/", 1)
+        found.append(F.to_timestamp(F.concat(name, F.lit("+0000")), "yyyyMMddHHmmssZ").alias("batch_ts"))
+    scans = []
+    for header, files in header_layouts(spark, path).items():
+        text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        rows = spark.read.options(**_CSV_READ).schema(text_schema).csv(files)
+        scans.append(rows.withColumns({c: F.lit(None).cast("string") for c in columns if c not in header}).select(*found))
+    if not scans:
+        fields = ", ".join([*(f"`{c}` string" for c in columns), *(["batch_ts timestamp"] if batch_time else [])])
+        return spark.createDataFrame([], fields)
+    return reduce(DataFrame.unionByName, scans)
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -50,6 +50,8 @@ def read_bronze_stream(spark: SparkSession, bronze_dir: str, entity: str, max_fi
         .option("escape", '"')
         .option("nullValue", NULL_MARK)
         .option("mode", "FAILFAST")
+        # Columns are bound by position: a file whose header has another order or other names fails the stream.
+        .option("enforceSchema", False)
         # Landing time is a column inside each file: skip inferring partitions from folder names.
         .option("recursiveFileLookup", True)
     )
