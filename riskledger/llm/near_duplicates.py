@@ -25,6 +25,7 @@ little.  Every link is confirmed on the full sets.
 from __future__ import annotations
 
 import hashlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.components import connected_components
-from riskledger.llm.tables import read, stored
+from riskledger.llm.tables import pieces, read, sent_if_small, stored
 
 BANDS, ROWS = 48, 6
 COORDINATES = BANDS * ROWS
@@ -103,7 +104,7 @@ def describe(text: Column | str, words: int) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         sizes, digests, keys = [], [], []
-        for text in texts.to_pylist():
+        for text in chain.from_iterable(pieces(texts)):
             found = shingle_set(text, words)
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
@@ -118,7 +119,7 @@ def full_sets(text: Column | str, words: int) -> Column:
     """The whole shingle set as a sorted array."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t, words).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([shingle_set(t, words).view(np.int64) for t in chain.from_iterable(pieces(texts))], pa.list_(pa.int64()))
 
     return F.arrow_udf(run, "array<long>")(text)
 
@@ -132,7 +133,8 @@ def _compared(meetings: DataFrame, texts: DataFrame, words: int, percent: int) -
     """``meetings`` (id, hub) with both sizes, the shingles that only one of the two has, and whether they are linked."""
     # Every set is written with its hubs, at most one per bucket, so that it moves only to them.
     needed = meetings.union(meetings.select(F.col("hub").alias("id"), F.lit(None))).groupBy("id")
-    needed = needed.agg(F.collect_list("hub").alias("hubs"), F.bool_or(F.col("hub").isNull()).alias("is_hub"))
+    needed = stored(needed.agg(F.collect_list("hub").alias("hubs"), F.bool_or(F.col("hub").isNull()).alias("is_hub")), "compared-documents")
+    texts = texts.join(sent_if_small(needed.select("id")), "id", "left_semi")
     sets = stored(texts.join(needed, "id").select("id", "hubs", "is_hub", full_sets("text", words).alias("set")), "shingle-sets")
     both = sets.select("id", "set", F.explode("hubs").alias("hub")).join(
         sets.where("is_hub").select(F.col("id").alias("hub"), F.col("set").alias("hub_set")), "hub"
@@ -204,8 +206,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(found.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("id")), "equal-sets")
     members = found.where("size > 0").join(classes.select("id", "size"), ["id", "size"], "left_semi")
     keys = members.select("id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
-    meetings = stored(keys.join(hubs, "key").where("hub < id").select("id", "hub").distinct(), "hub-pairs")
+    buckets = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    buckets = stored(buckets.where("n > 1"), "shared-buckets")
+    # Most buckets hold two documents, which are known now; the members of the others are looked up.
+    others = keys.join(sent_if_small(buckets.where("n > 2").select("key", "hub")), "key").where("hub < id")
+    meetings = stored(buckets.where("n = 2").select("id", "hub").union(others.select("id", "hub")).distinct(), "hub-pairs")
 
     met = stored(_compared(meetings, texts, words, percent), "hub-comparisons")
     links = met.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
