@@ -28,18 +28,20 @@ import os
 import re
 import unicodedata
 from dataclasses import dataclass, field
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm.tables import read
+from riskledger.llm.tables import pieces, read
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose encoding a task remembers; it starts anew when they are more.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 
 #: Unicode white space; Python's own ``split`` also splits at the four separators FS to US.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
@@ -97,6 +99,8 @@ class Automaton:
         """Whether the state after ``u`` has the arc ``v``."""
         found = self.known.get((u, v))
         if found is None:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
             found = self.known[u, v] = self._resolve(u, v)
         return found
 
@@ -220,8 +224,13 @@ def encode(automaton: Broadcast[Automaton], text: Column | str) -> Column:
     """Token ids of a text; an empty array for NULL."""
 
     def run(texts: pa.Array) -> pa.Array:
-        found = automaton.value
-        return pa.array([[int(i) for i in found.encode(t).split()] for t in texts.to_pylist()], pa.list_(pa.int32()))
+        known = automaton.value
+        ids, sizes = [], [0]
+        for part in pieces(texts):
+            for text in part:
+                ids.append(np.array(known.encode(text).split(), np.int32))
+                sizes.append(len(ids[-1]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]))
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -242,7 +251,7 @@ def digests(automaton: Broadcast[Automaton], text: Column | str) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         known = automaton.value
         counts, ids, decoded = [], [], []
-        for text in texts.to_pylist():
+        for text in chain.from_iterable(pieces(texts)):
             found = known.encode(text)
             counts.append(found.count(" ") + 1 if found else 0)
             ids.append(hashlib.sha256(found.encode()).hexdigest())
