@@ -7,16 +7,17 @@ and kernel ridge regression, one language against the rest, is fitted there.
 Scoring a batch of texts is one product of its presence matrix with the
 landmarks' matrix, which already holds the regression weights.
 
-Case and rare letters are folded: the most frequent letters of the training
-texts have symbols of their own, other letters share one, and everything
-that is not a letter is a separator.
+Letters count by their code points, whatever the script, in lower case;
+everything that is not a letter is a separator.  N-grams are hashed to the
+columns of the presence matrix, so a text of any length is a row of bits of
+one size.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,129 +25,107 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskledger.llm.tables import read
+from riskledger.llm.tables import pieces, read
 
 UNDETERMINED = "und"
-#: Training texts per language, and the characters taken of each to train on.
+#: Training texts per language; each is used whole.
 TEXTS_PER_LANGUAGE = 300
-TRAINING_CHARS = 20_000
 LANDMARKS_PER_LANGUAGE = 40
-#: N-grams that the kernel counts: those that occur in most training texts.
-VOCABULARY = 6144
-SYMBOLS = 64
+#: Columns that n-grams are hashed to, as a power of two.
+COLUMN_BITS = 15
 RIDGE = 0.1
 #: Texts whose presence matrix is held at a time.
-BATCH = 256
+BATCH = 64
 
-SEPARATOR, OTHER_LETTER = 0, 1
+_FACTORS = [np.uint32(f) for f in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)]
 
 
 @dataclass
 class LanguageModel:
-    """``symbols``: symbol per code point; ``columns``: presence column per n-gram
-    length and packed n-gram, ``VOCABULARY`` for none; ``weights``: column by language."""
+    """``weights``: presence column by language."""
 
     languages: list[str]
-    symbols: np.ndarray
-    columns: list[np.ndarray]
     weights: np.ndarray
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text; ``und`` and 0 without any letter."""
-        names, best = [], np.zeros(len(texts))
-        for start in range(0, len(texts), BATCH):
-            part = texts[start : start + BATCH]
-            seen = presence(part, self.symbols, self.columns)
-            scores = seen @ self.weights
-            top = scores.argmax(axis=1)
-            norms = np.sqrt(np.maximum(seen.sum(axis=1), 1))
-            value = np.clip(scores[np.arange(len(part)), top] / norms, 0, 1)
-            for i, text in enumerate(part):
-                known = text is not None and has_letter(text)
-                names.append(self.languages[top[i]] if known else UNDETERMINED)
-                best[start + i] = value[i] if known else 0.0
-        return names, best
+        seen = np.stack([ngram_columns(text) for text in texts]).astype(np.float32)
+        scores = seen @ self.weights
+        top = scores.argmax(axis=1)
+        value = np.clip(scores[np.arange(len(texts)), top] / np.sqrt(np.maximum(seen.sum(axis=1), 1)), 0, 1)
+        known = np.array([text is not None and has_letter(text) for text in texts])
+        return [self.languages[t] if k else UNDETERMINED for t, k in zip(top, known)], np.where(known, value, 0.0).astype(float)
 
 
 def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+@lru_cache(1)
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(point).isalpha() for point in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
-def ngrams(codes: np.ndarray) -> list[np.ndarray]:
-    """Packed 1-, 2- and 3-grams of a text's symbols."""
-    one = codes.astype(np.int32)
-    two = one[:-1] * SYMBOLS + one[1:]
-    return [one, two, two[:-1] * SYMBOLS + one[2:]]
+def ngram_columns(text: str | None) -> np.ndarray:
+    """One flag per presence column, true where an n-gram of the text falls."""
+    seen = np.zeros(1 << COLUMN_BITS, bool)
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    grams = codes = np.where(letters()[codes], codes, np.uint32(0))
+    for n, factor in enumerate(_FACTORS):
+        if n:
+            grams = grams[:-1] * np.uint32(0x01000193) + codes[n:]
+        mixed = (grams + np.uint32(n)) * factor
+        seen[(mixed ^ (mixed >> np.uint32(15))) * _FACTORS[0] >> np.uint32(32 - COLUMN_BITS)] = True
+        if len(grams) < 2:
+            break
+    return seen
 
 
-def presence(texts: list[str | None], symbols: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """One row per text, 1 where it contains the column's n-gram."""
-    seen = np.zeros((len(texts), VOCABULARY + 1), dtype=np.float32)
-    for row, text in zip(seen, texts):
-        if text:
-            for grams, column in zip(ngrams(symbols[code_points(text)]), columns):
-                row[column[grams]] = 1
-    return seen[:, :VOCABULARY]
+def packed_columns(text: Column | str) -> Column:
+    """The flags of :func:`ngram_columns`, eight to a byte."""
 
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([np.packbits(ngram_columns(t)).tobytes() for part in pieces(texts) for t in part], pa.binary())
 
-def fold_symbols(texts: list[str]) -> np.ndarray:
-    """The symbol of every code point, learned from the letters of ``texts``."""
-    counts: Counter[str] = Counter()
-    for text in texts:
-        counts.update(text.lower())
-    letters = sorted((c for c in counts if c.isalpha()), key=lambda c: (-counts[c], c))
-    own = {c: i + 2 for i, c in enumerate(letters[: SYMBOLS - 2])}
-    symbols = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
-    for point in range(sys.maxunicode + 1):
-        c = chr(point)
-        if c.isalpha():
-            symbols[point] = own.get(c.lower(), OTHER_LETTER)
-    return symbols
+    return F.arrow_udf(run, "binary")(text)
 
 
-def fit(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Trains on texts and their languages; without any, every text is undetermined."""
+def _normed(packed: np.ndarray) -> np.ndarray:
+    seen = np.unpackbits(packed, axis=1).astype(np.float32)
+    return seen / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
+
+
+def fit(packed: list[bytes], languages: list[str]) -> LanguageModel:
+    """Trains on packed presence columns of texts and their languages; without any, every text is undetermined."""
     names = sorted(set(languages))
-    symbols = fold_symbols(texts)
-    frequency: Counter[tuple[int, int]] = Counter()
-    for text in texts:
-        for n, grams in enumerate(ngrams(symbols[code_points(text)])):
-            frequency.update((n, g) for g in np.unique(grams).tolist())
-    kept = sorted(frequency, key=lambda g: (-frequency[g], g))[:VOCABULARY]
-    columns = [np.full(SYMBOLS**n, VOCABULARY, dtype=np.int32) for n in (1, 2, 3)]
-    for i, (n, gram) in enumerate(kept):
-        columns[n][gram] = i
     if not names:
-        return LanguageModel([UNDETERMINED], symbols, columns, np.zeros((VOCABULARY, 1), np.float32))
-    seen = presence(texts, symbols, columns).astype(np.float64)
-    seen /= np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
+        return LanguageModel([UNDETERMINED], np.zeros((1 << COLUMN_BITS, 1), np.float32))
+    rows = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
     chosen: list[int] = []
     for name in names:
         chosen += [i for i, lang in enumerate(languages) if lang == name][:LANDMARKS_PER_LANGUAGE]
-    landmarks = seen[chosen]
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-    values, vectors = values[values > 1e-6], vectors[:, values > 1e-6]
-    project = landmarks.T @ (vectors / np.sqrt(values))
-    features = seen @ project
+    landmarks = _normed(rows[chosen])
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    values, vectors = values[values > 1e-5], vectors[:, values > 1e-5]
+    project = landmarks.T @ (vectors / np.sqrt(values)).astype(np.float32)
+    features = np.concatenate([_normed(rows[i : i + BATCH]) @ project for i in range(0, len(rows), BATCH)]).astype(np.float64)
     targets = np.array([[float(lang == name) for name in names] for lang in languages])
     # Languages weigh alike, however many of the texts are theirs.
-    share = (targets / targets.sum(axis=0)).sum(axis=1, keepdims=True) * len(texts) / len(names)
+    share = (targets / targets.sum(axis=0)).sum(axis=1, keepdims=True) * len(rows) / len(names)
     gram = features.T @ (features * share) + RIDGE * np.eye(features.shape[1])
     regression = np.linalg.solve(gram, features.T @ (targets * share))
-    return LanguageModel(names, symbols, columns, (project @ regression).astype(np.float32))
+    return LanguageModel(names, project @ regression.astype(np.float32))
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Fits a model on a bounded sample of the rows that have a text and a lang.
 
     The sample is drawn by a hash of doc_id: ``TEXTS_PER_LANGUAGE`` texts a
-    language, and no more than ``TRAINING_CHARS`` characters of each.
+    language, or somewhat more where doc_ids repeat or are NULL.  Of each
+    text, only its presence columns reach the driver.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "doc_id", "text")
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labelled.select("lang", "doc_id")
@@ -155,21 +134,21 @@ def train(docs: DataFrame) -> LanguageModel:
         .select(F.col("lang").alias("_lang"), F.col("doc_id").alias("_id"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("lang") == F.col("_lang"))
-    sample = (
-        labelled.join(chosen, same, "left_semi")
-        .select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text"), "lang")
-        .toPandas()
-        .sort_values(["doc_id", "text"])
-    )
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+    sample = labelled.join(chosen, same, "left_semi").select("lang", packed_columns("text").alias("seen")).collect()
+    sample.sort(key=lambda row: (row["lang"], bytes(row["seen"])))
+    return fit([bytes(row["seen"]) for row in sample], [row["lang"] for row in sample])
 
 
 def predict(model: LanguageModel, text: Column | str) -> Column:
     """A struct with the language and score (0 to 1) of a text; ``und`` and 0 if it has no letter."""
 
     def score(texts: pa.Array) -> pa.Array:
-        names, best = model.score(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best)], ["lang", "score"])
+        names, best = [], []
+        for part in pieces(texts, BATCH):
+            found, values = model.score(part)
+            names += found
+            best += values.tolist()
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best, pa.float64())], ["lang", "score"])
 
     return F.arrow_udf(score, "lang string, score double")(text)
 
