@@ -114,13 +114,16 @@ def mix_sources(
     units = units.withColumn("stretch", F.shiftright("draw", 63 - bits) if bits else F.lit(0).cast("long"))
     queued = running_total(units, ["source"], "stretch", ["draw", "doc_id"], "size", "sent")
     targets = source_targets(units, weights, max_repeats).withColumnRenamed("source", "_source")
-    copies = F.greatest(F.lit(1), F.least(F.lit(max_repeats), F.ceil(F.col("target") / F.col("source_size")))).cast("int")
+    copies = F.coalesce(F.ceil(F.try_divide("target", "source_size")), F.lit(1))
+    copies = F.greatest(F.lit(1), F.least(F.lit(max_repeats), copies)).cast("int")
     finish = F.when(F.col("target") > 0, (F.col("copy") * F.col("source_size") + F.col("sent")) / F.col("target"))
+    # Documents of a source without words take no room in the sequence: they are spread over it.
+    anywhere = F.col("draw") / F.lit(2.0**64) + 0.5
     queued = (
         queued.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left")
         .drop("_source", "stretch")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.coalesce(copies, F.lit(1)) - 1)))
-        .withColumn("finish", F.coalesce(finish, F.lit(0.0)))
+        .withColumn("finish", F.coalesce(finish, anywhere))
         .withColumn("slot", F.floor(F.col("finish") * (1 << bits)).cast("long"))
     )
     ordered = running_total(queued, [], "slot", ["finish", "draw", "copy", "doc_id"], "size", "position")
@@ -136,12 +139,15 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Words the mix takes of every document, with its source's size and target."""
+    """Words the mix takes of every document, with its source's size and target.
+
+    Rows with one doc_id and source count as one document.
+    """
     mix = mix_sources(document_sizes(read(spark, folder, "documents")))
-    return mix.groupBy("doc_id").agg(
+    return mix.groupBy("doc_id", "source").agg(
         F.first("size").alias("size"),
         F.first("source_size").alias("source_size"),
         F.first("target").alias("target"),
         F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken"),
         F.sum(F.col("taken").cast("int")).alias("copies"),
-    )
+    ).drop("source")
