@@ -243,8 +243,8 @@ def text_log_probability(docs: DataFrame, learns: Column) -> DataFrame:
     Returns per row doc_id, n_tokens (words and one end), n_known (tokens
     that the training texts have), train_tokens, base_score (log10
     probability under smoothed word frequencies) and score (log10 probability
-    of all bytes under the context model).  doc_ids are distinct.  A NULL
-    text is an empty one.
+    of all bytes under the context model).  Each row is scored for itself,
+    also where doc_ids repeat or are NULL.  A NULL text is an empty one.
     """
     context = docs.sparkSession.sparkContext
     learns = F.coalesce(learns, F.lit(False))
@@ -309,16 +309,17 @@ def text_log_probability(docs: DataFrame, learns: Column) -> DataFrame:
         "doc_id long, n_tokens long, n_known long, base_score double, score double, "
         "words array<struct<item: binary, times: long>>, runs array<struct<item: long, times: long>>"
     )
-    parts = stored(docs.select("doc_id", "text").mapInArrow(run, schema), "text-scores")
+    # Rows get a number of their own, as doc_ids may repeat or be NULL.
+    parts = stored(docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
     def rest(column: str, table: DataFrame, **sums: Column) -> DataFrame:
-        """Per document, sums over the items that were not looked up yet."""
-        items = parts.select("doc_id", F.explode(column).alias("r")).select("doc_id", "r.item", "r.times")
-        return items.join(table, "item").groupBy("doc_id").agg(*[F.sum(F.col("times") * value).alias(name) for name, value in sums.items()])
+        """Per row, sums over the items that were not looked up yet."""
+        items = parts.select("row", F.explode(column).alias("r")).select("row", "r.item", "r.times")
+        return items.join(table, "item").groupBy("row").agg(*[F.sum(F.col("times") * value).alias(name) for name, value in sums.items()])
 
     rare_words = rest("words", words.where(~common).withColumnRenamed("word", "item"), rest_known=(F.col("known") > 0).cast("long"), rest_base=F.col("base"))
     rare_runs = rest("runs", runs.where(~often).select(F.col("run").alias("item"), "score"), rest_score=F.col("score"))
-    return parts.drop("words", "runs").join(rare_words, "doc_id", "left").join(rare_runs, "doc_id", "left").select(
+    return parts.drop("words", "runs").join(rare_words, "row", "left").join(rare_runs, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
