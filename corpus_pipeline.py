@@ -36,22 +36,22 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Rows are told apart by a number of their own, so doc_ids may repeat or be
     NULL (those come last).  Documents without words are nobody's duplicates.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     # Rows with one doc_id are ordered by what they hold, so that it does not matter how they are stored.
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "_row")
-    places = rows.select("_row", order.alias("_order")).join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    kept = places.groupBy("component_id").agg(F.min_by("_row", "_order").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc"), "row")
+    places = rows.select("row", order.alias("place")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    kept = places.groupBy("component_id").agg(F.min_by("row", "place").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents so that every source has its target share of words."""
     mix = mixture.mix_sources(mixture.document_sizes(docs)).where("taken")
-    copies = mix.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    repeated = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(docs.columns)
+    copies = mix.groupBy("doc_id", "source").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    taken = docs.select(F.struct(*docs.columns).alias("doc")).join(copies, same)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
