@@ -25,7 +25,7 @@ from riskledger.llm.labelled_pages import labelled_page
 from riskledger.llm.tables import read
 
 #: Pages to train on, and passes over them.
-TRAINING_PAGES, EPOCHS = 400, 8
+TRAINING_PAGES, EPOCHS = 1000, 6
 RATE, DECAY = 0.2, 1e-4
 
 _BLOCKS = frozenset(
@@ -34,89 +34,187 @@ _BLOCKS = frozenset(
     "th thead tr ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose content is no text of the page; without an end tag they count as any other.
+_SKIPPED = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in "noscript template svg title textarea iframe object canvas".split()}
 #: An opening tag ends these elements if they are the innermost blocks.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "option": {"option"}}
+#: Parts of a page that have a tag of their own, and the roles that say the same.
+_LANDMARKS = frozenset("article aside footer form header main nav".split())
+_ROLES = {"article": "article", "banner": "header", "complementary": "aside", "contentinfo": "footer", "form": "form", "main": "main", "navigation": "nav", "search": "form"}
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(script|style)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(noscript|template|svg|title|textarea|iframe|object|canvas)\b[^>]*+>.*?</\2\s*>"""
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|<[!?/][^>]*+>|<[a-z!/?][^>]*+\Z""",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: What closing lines and notices say, in the languages of the corpus.
+_COPYRIGHT = re.compile(r"©|\(c\) ?\d|\bcopyright\b|all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados", re.IGNORECASE)
+_NOTICE = re.compile(r"\b(?:cookies?|newsletter|subscribe|sponsored|advertisement|anzeige|werbung|publicité|publicidad)\b", re.IGNORECASE)
+
+
+@dataclass(eq=False)
+class Element:
+    """An open element: ``names`` are the features that no element above it has; ``block`` is the innermost
+    block's tag and ``landmark`` the innermost landmark, this element included; ``inside`` counts the
+    characters of running text in blocks right below it."""
+
+    tag: str = ""
+    above: Element | None = None
+    names: tuple[str, ...] = ()
+    block: Element | None = None
+    landmark: str = ""
+    inside: int = 0
 
 
 @dataclass
 class Block:
+    """A text, what is known of it alone, and the element that holds all of it."""
+
     text: str
-    features: tuple[str, ...]
+    features: list[str]
+    element: Element
+    running: bool = False
 
 
-def _describe(text: str, linked: int) -> list[str]:
+def _describe(text: str, linked: int) -> tuple[list[str], bool]:
+    """Features of a text, and whether it reads like running text."""
     words = text.count(" ") + 1
     size = next(i for i, limit in enumerate((2, 5, 10, 25, math.inf)) if words < limit)
     share = min(3, 4 * linked // max(1, len(text)))
     ends = "stop" if text[-1] in ".!?:;\"'”»。" else "open"
-    return [f"size {size}", f"links {share}", f"ends {ends}", f"size {size} links {share} ends {ends}"] + ["copyright"] * ("©" in text)
+    found = [f"size {size}", f"links {share}", f"ends {ends}", f"size {size} links {share} ends {ends}"]
+    found += [f"{kind} {size}" for kind, says in (("copyright", _COPYRIGHT), ("notice", _NOTICE)) if says.search(text)]
+    return found, size > 2 and share == 0 and ends == "stop"
+
+
+def _element_names(tag: str, attributes: str) -> tuple[list[str], str]:
+    """Features of an element, and the landmark it is, if any."""
+    names, landmark = [f"in {tag}"], tag if tag in _LANDMARKS else ""
+    for kind, value in _NAMES.findall(attributes):
+        value = value.strip("\"'")
+        if kind.lower() == "role" and value.lower() in _ROLES:
+            landmark = _ROLES[value.lower()]
+            names.append(f"in {landmark}")
+        for word in _WORD.findall(value):
+            names += [f"named {word.lower()}", f"begins {word[:3].lower()}"]
+    return names, landmark
+
+
+def _add_places(blocks: list[Block]) -> None:
+    """Features that need the whole page: where a block stands, and how much running text stands beside it."""
+    for b in blocks:
+        holder = b.element.block or b.element
+        if b.running and holder.above:
+            holder.above.inside += len(b.text)
+    most = max((b.element.block.above.inside for b in blocks if b.element.block and b.element.block.above), default=0)
+    heading = next((i for i, b in enumerate(blocks) if "is h1" in b.features), -1)
+    last = max((i for i, b in enumerate(blocks) if b.running), default=len(blocks))
+    for i, b in enumerate(blocks):
+        beside = b.element.block.above if b.element.block else None
+        for name in ("beside", "around"):
+            share = 3 * beside.inside // most if beside and most else 0
+            b.features.append(f"{name} {share if share or not beside or not beside.inside else 'few'}")
+            beside = beside.above if beside else None
+        b.features += ["before heading"] * (i < heading) + ["after text"] * (i > last)
 
 
 def leaf_blocks(page: str | None) -> list[Block]:
-    """The texts of a page in order, each with white space as single spaces."""
+    """The texts of a page in order, each with white space as single spaces.
+
+    Takes time in proportion to the page, however deep it is nested and
+    whatever is left open.
+    """
     blocks: list[Block] = []
-    elements: list[tuple[str, tuple[str, ...]]] = []
-    open_tags: Counter[str] = Counter()
+    elements = [Element()]
+    opened: dict[str, list[int]] = defaultdict(list)
+    present: Counter[str] = Counter()
     texts: list[str] = []
+    # The element that holds all texts of the block, its depth, and the least depth since its first text.
+    holder, depth, least = elements[0], 0, 0
     linked, place = 0, 0
+    endless: set[str] = set()
     page = page or ""
 
+    def take(piece: str) -> None:
+        nonlocal holder, depth, least, linked
+        if not piece.isspace():
+            if not any(texts):
+                holder, depth, least = elements[-1], len(elements), len(elements)
+            elif least < depth:
+                holder, depth = elements[least - 1], least
+            linked += len(piece) if opened["a"] else 0
+            texts.append(piece)
+        elif texts:
+            texts.append(" ")
+
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            above = dict.fromkeys(name for _, names in elements for name in names)
-            blocks.append(Block(text, (*above, *_describe(text, linked))))
+            features, running = _describe(text, linked)
+            own = holder.block.tag if holder.block else ""
+            # Rights and notices mean less in a paragraph of the article than elsewhere.
+            features += [f"{f} as {own} of {holder.landmark}" for f in features if f.startswith(("copyright", "notice"))]
+            features += [f"is {own}", f"part {holder.landmark}"]
+            blocks.append(Block(text, features, holder, running))
         texts.clear()
         linked = 0
 
     def close(tag: str) -> None:
-        while elements:
-            name, _ = elements.pop()
-            open_tags[name] -= 1
-            if name == tag:
-                break
-
-    for found in _MARKUP.finditer(page):
-        piece = page[place : found.start()]
+        """Closes the innermost element of this tag and all within it."""
+        nonlocal least
+        size = opened[tag][-1]
+        while len(elements) > size:
+            element = elements.pop()
+            opened[element.tag].pop()
+            present.subtract(element.names)
+        least = min(least, size)
+
+    while found := _MARKUP.search(page, place):
+        if found.start() > place:
+            take(page[place : found.start()])
         place = found.end()
-        if piece:
-            texts.append(piece)
-            linked += len(piece) if open_tags["a"] else 0
-        tag = (found[4] or "").lower()
+        tag = (found[3] or "").lower()
         if not tag:
             continue
+        if tag in _SKIPPED and not found[2] and tag not in endless:
+            if end := _SKIPPED[tag].search(page, place):
+                place = end.end()
+                continue
+            endless.add(tag)
         if tag in _BLOCKS:
             flush()
         elif tag == "br":
-            texts.append(" ")
-        if found[3]:
-            if open_tags[tag]:
+            take(" ")
+        if found[2]:
+            # The end of an inline element closes no block.
+            inner = elements[-1].block
+            if opened[tag] and (tag in _BLOCKS or not inner or opened[tag][-1] > opened[inner.tag][-1]):
                 close(tag)
             continue
         if tag in _BLOCKS:
-            if open_tags["p"]:
+            if opened["p"]:
                 close("p")
-            while (inner := next((n for n, _ in reversed(elements) if n in _BLOCKS), "")) in _ENDED_BY.get(tag, ()):
-                close(inner)
+            while (inner := elements[-1].block) and inner.tag in _ENDED_BY.get(tag, ()):
+                close(inner.tag)
         if tag not in _EMPTY:
-            names = [f"in {tag}"]
-            for value in _NAMES.findall(found[5]):
-                names += [f"named {w}" for w in _WORD.findall(value.lower())]
-            elements.append((tag, tuple(names)))
-            open_tags[tag] += 1
-    texts.append(page[place:])
+            above = elements[-1]
+            names, landmark = _element_names(tag, found[4])
+            if landmark and above.landmark:
+                names.append(f"{landmark} in {above.landmark}")
+            element = Element(tag, above, tuple(n for n in dict.fromkeys(names) if not present[n]), above.block, landmark or above.landmark)
+            if tag in _BLOCKS:
+                element.block = element
+            present.update(element.names)
+            opened[tag].append(len(elements))
+            elements.append(element)
+    if place < len(page):
+        take(page[place:])
     flush()
+    _add_places(blocks)
     return blocks
 
 
@@ -128,8 +226,21 @@ class Field:
     moves: list[list[float]] = field(default_factory=lambda: [[0.0, 0.0], [0.0, 0.0]])
 
     def scores(self, blocks: list[Block]) -> list[float]:
-        known = self.weights.get
-        return [sum([known(f, 0.0) for f in b.features]) for b in blocks]
+        weight = self.weights.get
+        above: dict[Element | None, float] = {None: 0.0}
+
+        def inherited(element: Element | None) -> float:
+            """Weight of the names of an element and all above it; each element's is added up once."""
+            way = []
+            while element not in above:
+                way.append(element)
+                element = element.above
+            total = above[element]
+            for e in reversed(way):
+                total = above[e] = total + sum([weight(n, 0.0) for n in e.names])
+            return total
+
+        return [inherited(b.element) + sum([weight(f, 0.0) for f in b.features]) for b in blocks]
 
     def label(self, blocks: list[Block]) -> list[int]:
         """The likeliest labels, 1 for main text."""
@@ -165,7 +276,11 @@ class Field:
         total = add(*ahead[-1])
         for i, (block, label) in enumerate(zip(blocks, labels)):
             error = label - math.exp(min(0.0, ahead[i][1] + behind[i][1] - total))
-            for f in block.features:
+            element, features = block.element, list(block.features)
+            while element:
+                features += element.names
+                element = element.above
+            for f in features:
                 self.weights[f] += rate * (error - DECAY * self.weights[f])
         for i in range(1, len(blocks)):
             for x in (0, 1):
