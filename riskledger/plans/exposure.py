@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from riskledger.plans.analytics import chain_ladder_ultimates, loss_development_triangle
 from riskledger.plans.gold import current
-from riskledger.runtime import checkpoint
+from riskledger.plans.replay import FACT_CLAIMS_HISTORY_SQL
+from riskledger.plans.reports import OPEN_STATUSES, _with_silver
+from riskledger.runtime import OPEN_END, checkpoint
 from riskledger.schemas import SUM_MONEY
 from riskledger.sources.tables import stored
 
@@ -97,3 +99,70 @@ def claims_ibnr_by_line(
     )
     # A few dozen rows per line, read twice by the method: computed once.
     return chain_ladder_ultimates(checkpoint(triangle), by=["line_of_business"])
+
+
+def claims_outside_cover(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Claims whose loss happened before their policy's cover began or once it had ended.
+
+    Cover ends on the earlier of expiry and cancellation; that day itself is
+    not covered.  A missing date sets no bound.  ``policies`` should be a
+    stored table, so that the join can split a policy with very many claims.
+    """
+    cover = policies.select(
+        "policy_id", "effective_date", F.least("expiration_date", "cancellation_date").alias("cover_end"),
+        F.when(F.col("cancellation_date") < F.coalesce("expiration_date", F.lit(OPEN_END)), "cancelled").otherwise("expired").alias("_ended"),
+    ).where(F.col("effective_date").isNotNull() | F.col("cover_end").isNotNull())
+    early, late = F.col("loss_date") < F.col("effective_date"), F.col("loss_date") >= F.col("cover_end")
+    losses = claims.where(F.col("loss_date").isNotNull()).select("claim_id", "policy_id", "claim_status", "loss_date", "settlement_amount")
+    return losses.join(cover, "policy_id").where(early | late).select(
+        "claim_id", "policy_id", "claim_status", "loss_date", "effective_date", "cover_end",
+        F.when(early, "not started").otherwise(F.col("_ended")).alias("reason"), "settlement_amount",
+    )
+
+
+def reserve_runoff(claim_versions: DataFrame, first_year: int = 2019, last_year: int = 2023) -> DataFrame:
+    """Reserves held on open claims at each year end against what was paid since and is still reserved.
+
+    One window per claim brings its current amounts to all of its versions,
+    so the history is shuffled once by claim and then summed.
+    """
+    paid, reserve = (F.coalesce(c, F.lit(0)) for c in ("settlement_amount", "reserve_amount"))
+    is_open, is_current = F.col("claim_status").isin(OPEN_STATUSES), F.col("is_current") == 1
+    claim = Window.partitionBy("claim_id")
+    versions = claim_versions.select(
+        "scd_start_date", "scd_end_date", is_open.alias("open"), F.year("loss_date").alias("accident_year"), paid.alias("paid"), reserve.alias("reserve"),
+        F.max(F.when(is_current, paid)).over(claim).alias("paid_now"), F.max(F.when(is_current & is_open, reserve)).over(claim).alias("reserve_now"),
+    )
+    year_ends = F.array(*[F.lit(dt.date(y, 12, 31)) for y in range(first_year, last_year + 1)])
+    valid = F.filter(year_ends, lambda v: (v >= F.col("scd_start_date")) & (v < F.col("scd_end_date")))
+    held = versions.where("open").withColumn("valuation_date", F.explode(valid))
+    sums = held.groupBy("valuation_date", "accident_year").agg(
+        F.count(F.lit(1)).alias("open_claims"),
+        F.sum("reserve").cast(SUM_MONEY).alias("reserves_held"),
+        F.sum(F.col("paid_now") - F.col("paid")).cast(SUM_MONEY).alias("paid_since"),
+        F.sum(F.coalesce("reserve_now", F.lit(0))).cast(SUM_MONEY).alias("reserves_left"),
+    )
+    return sums.withColumn("shortfall", (F.col("paid_since") + F.col("reserves_left") - F.col("reserves_held")).cast(SUM_MONEY))
+
+
+CLAIMS_OUTSIDE_COVER_SQL = _with_silver("""
+SELECT c.claim_id, c.policy_id, c.claim_status, c.loss_date, p.effective_date, LEAST(p.expiration_date, p.cancellation_date) AS cover_end,
+  CASE WHEN c.loss_date < p.effective_date THEN 'not started'
+       WHEN p.cancellation_date < p.expiration_date OR p.expiration_date IS NULL THEN 'cancelled' ELSE 'expired' END AS reason,
+  c.settlement_amount
+FROM silver_claims c JOIN silver_policy p ON p.policy_id = c.policy_id
+WHERE c.loss_date < p.effective_date OR c.loss_date >= LEAST(p.expiration_date, p.cancellation_date)""")
+
+RESERVE_RUNOFF_SQL = f"""
+WITH versions AS ({FACT_CLAIMS_HISTORY_SQL}),
+held AS (
+  SELECT MAKE_DATE(y.y::INT, 12, 31) AS valuation_date, YEAR(v.loss_date)::INT AS accident_year,
+    COALESCE(v.reserve_amount, 0) AS held, COALESCE(n.settlement_amount, 0) - COALESCE(v.settlement_amount, 0) AS paid,
+    CASE WHEN n.claim_status IN ('Open', 'Pending', 'Reopened') THEN COALESCE(n.reserve_amount, 0) ELSE 0 END AS remaining
+  FROM versions v JOIN versions n ON n.claim_id = v.claim_id AND n.is_current = 1
+  JOIN RANGE(2019, 2024) y(y) ON MAKE_DATE(y.y::INT, 12, 31) >= v.scd_start_date AND MAKE_DATE(y.y::INT, 12, 31) < v.scd_end_date
+  WHERE v.claim_status IN ('Open', 'Pending', 'Reopened')
+)
+SELECT valuation_date, accident_year, COUNT(*) AS open_claims, SUM(held) AS reserves_held, SUM(paid) AS paid_since,
+  SUM(remaining) AS reserves_left, SUM(paid) + SUM(remaining) - SUM(held) AS shortfall
+FROM held GROUP BY 1, 2"""

@@ -31,6 +31,7 @@ from riskledger.plans import recovery
 from riskledger.plans import repair
 from riskledger.plans import replay as RP
 from riskledger.plans import reports as R
+from riskledger.plans import risk
 from riskledger.plans import silver as S
 from riskledger.plans import star
 from riskledger.plans.warehouse import (
@@ -663,6 +664,24 @@ def claims_over_limit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return exposure.claims_over_limit(_claims(spark, source_dir), _policy_history(spark, source_dir))
 
 
+def claims_outside_cover_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims whose loss happened while their policy gave no cover, to stop or recover payments."""
+    policies, claims = _silver_pc(spark, source_dir)
+    dates = policies.select("policy_id", "effective_date", "expiration_date", "cancellation_date")
+    return exposure.claims_outside_cover(claims, stored(dates, "policy-dates"))
+
+
+def reserve_runoff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past year-end reserves against what was paid since and is still reserved."""
+    return exposure.reserve_runoff(_claim_versions(spark, source_dir), HISTORY_FIRST.year, HISTORY_LAST.year - 1)
+
+
+def yearly_loss_risk_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How large a year's losses can get per line of business, for capital planning."""
+    policies, claims = _silver_pc(spark, source_dir)
+    return risk.yearly_loss_risk(claims, policies, HISTORY_FIRST.year, HISTORY_LAST.year)
+
+
 def earned_loss_ratio_by_quarter_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settlements against premium earned in the same quarter, per line of business."""
     policies, claims = _silver_pc(spark, source_dir)

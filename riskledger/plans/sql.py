@@ -7,7 +7,7 @@ names (``claims``, ``policies``, ``customer_docs``, ``agents``,
 
 from __future__ import annotations
 
-from riskledger.plans import analytics, ingest, quality, replay, reports, silver
+from riskledger.plans import analytics, exposure, ingest, quality, replay, reports, silver
 
 REFERENCE_SQL: dict[str, str] = {
     "silver_claims": silver.SILVER_CLAIMS_SQL,
@@ -57,5 +57,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_policies_to_silver": silver.SILVER_POLICY_SQL,
     "stream_claims_by_status": reports.CLAIMS_BY_STATUS_SQL,
     **quality.REFERENCE_SQL,
+    "claims_outside_cover": exposure.CLAIMS_OUTSIDE_COVER_SQL,
+    "reserve_runoff": exposure.RESERVE_RUNOFF_SQL,
     "open_claim_aging": reports.OPEN_CLAIM_AGING_SQL,
 }
