@@ -12,8 +12,8 @@ Bands of ``ROWS`` coordinates are the bucket keys.  At a similarity of 0.8
 two documents share no bucket with a probability below one in a million.
 Documents with equal sets count once.
 
-Every document is compared with the smallest one of each of its buckets, the
-hub, which takes a number of pairs linear in the documents.  Two documents
+Every document is compared with the most typical one of each of its buckets,
+the hub, which takes a number of pairs linear in the documents.  Two documents
 that met the same hub and are still apart need no comparison of their own
 unless they differ from the hub in the same way: their distance is the sum
 of their distances from the hub, less twice the differences they share.  So
@@ -129,6 +129,19 @@ def _linked(distance: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * distance <= (100 - percent) * sizes
 
 
+def _met_hubs(crowded: DataFrame) -> DataFrame:
+    """Pairs (id, hub) of the members of ``crowded`` (id, key, n) buckets and the bucket's hub.
+
+    The hub is the member that meets the most documents over all its
+    buckets, the smallest id of several: it is the most typical one, so the
+    others differ little from it.
+    """
+    members = crowded.groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("key").alias("keys"))
+    members = stored(members.select("id", "met", F.explode("keys").alias("key")), "crowded-buckets")
+    hubs = stored(members.groupBy("key").agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("hub")), "hubs")
+    return members.join(sent_if_small(hubs), "key").where("id != hub").select("id", "hub")
+
+
 def _compared(meetings: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``meetings`` (id, hub) with both sizes, the shingles that only one of the two has, and whether they are linked."""
     # Every set is written with its hubs, at most one per bucket, so that it moves only to them.
@@ -209,8 +222,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     buckets = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("id"), F.count(F.lit(1)).alias("n"))
     buckets = stored(buckets.where("n > 1"), "shared-buckets")
     # Most buckets hold two documents, which are known now; the members of the others are looked up.
-    others = keys.join(sent_if_small(buckets.where("n > 2").select("key", "hub")), "key").where("hub < id")
-    meetings = stored(buckets.where("n = 2").select("id", "hub").union(others.select("id", "hub")).distinct(), "hub-pairs")
+    crowded = keys.join(sent_if_small(buckets.where("n > 2").select("key", "n")), "key")
+    meetings = stored(buckets.where("n = 2").select("id", "hub").union(_met_hubs(crowded)).distinct(), "hub-pairs")
 
     met = stored(_compared(meetings, texts, words, percent), "hub-comparisons")
     links = met.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
