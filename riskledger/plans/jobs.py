@@ -25,6 +25,7 @@ from riskledger.plans import agents as AG
 from riskledger.plans import analytics as A
 from riskledger.plans import exposure
 from riskledger.plans import gold as G
+from riskledger.plans import gold_loads
 from riskledger.plans import ingest as I
 from riskledger.plans import quality as Q
 from riskledger.plans import recovery
@@ -749,6 +750,37 @@ def recover_failed_loads_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.select("run_date", "table_name", "landed_rows", "check_status", "waiting_rows", "silver_rows")
 
 
+def restore_gold_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuilds the policy and claim histories from all landed rows after gold was reset; writes both tables."""
+    raw = RawSources(spark, source_dir)
+    wh = _warehouse(spark, "restored-gold")
+    policies = wh.replace("dim_policy", gold_loads.restored_policies(raw.policies(), RUN_DATE))
+    claims = wh.replace("fact_claims", gold_loads.restored_claims(raw.claims(), raw.policies(), RUN_DATE))
+    return gold_loads.version_list(policies, claims)
+
+
+def replay_gold_loads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every landing day's incremental merge into gold read, added and changed.
+
+    Computed in one pass over the landed rows.  Writes both gold tables as
+    the last day leaves them, then their marks.
+    """
+    raw = RawSources(spark, source_dir)
+    wh = _warehouse(spark, "gold-loads")
+    states = stored(RP.policy_states(raw.policies()), "policy-states")
+    days = stored(gold_loads.landing_days(raw.policies(), raw.claims()), "landing-days")
+    logs = []
+    for table, loaded, key, history in [
+        ("dim_policy", RP.loaded_policies(raw.policies()), "policy_id", RP.dim_policy_history(raw.policies(), states)),
+        ("fact_claims", RP.loaded_claims(raw.claims()), "claim_id", RP.fact_claims_history(raw.claims(), raw.policies(), states)),
+    ]:
+        logs.append(gold_loads.merge_log(days, loaded, wh.replace(table, history), key, table))
+    log = stored(logs[0].unionByName(logs[1]), "gold-load-log")
+    marks = {r.table_name: r.mark for r in log.groupBy("table_name").agg(F.max("gold_mark").alias("mark")).collect()}
+    wh.save_marks(M.set_marks(M.empty_marks(spark), marks, seed=M.MARKED_TABLES))
+    return log
+
+
 def attach_late_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim versions recorded before their policy arrived, with the ids they take from it; writes the filled fact."""
     raw = RawSources(spark, source_dir)

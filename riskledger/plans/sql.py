@@ -7,7 +7,7 @@ names (``claims``, ``policies``, ``customer_docs``, ``agents``,
 
 from __future__ import annotations
 
-from riskledger.plans import analytics, exposure, ingest, quality, replay, reports, silver
+from riskledger.plans import analytics, exposure, gold_loads, ingest, quality, replay, reports, silver
 
 REFERENCE_SQL: dict[str, str] = {
     "silver_claims": silver.SILVER_CLAIMS_SQL,
@@ -59,5 +59,7 @@ REFERENCE_SQL: dict[str, str] = {
     **quality.REFERENCE_SQL,
     "claims_outside_cover": exposure.CLAIMS_OUTSIDE_COVER_SQL,
     "reserve_runoff": exposure.RESERVE_RUNOFF_SQL,
+    "restore_gold_history": gold_loads.RESTORE_GOLD_HISTORY_SQL,
+    "replay_gold_loads": gold_loads.REPLAY_GOLD_LOADS_SQL,
     "open_claim_aging": reports.OPEN_CLAIM_AGING_SQL,
 }
