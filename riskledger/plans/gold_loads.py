@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskledger.operators.dedup import gather
 from riskledger.operators.history import as_of_join, daily_states, state_intervals, versions_from_states
 from riskledger.plans.replay import DAY, DIM_POLICY_HISTORY_SQL, FACT_CLAIMS_HISTORY_SQL
 from riskledger.plans.silver import (
@@ -29,7 +30,8 @@ POLICY_IDS = ["customer_id", "agent_id", "coverage_id"]
 
 def _changes(prepared: DataFrame, key: str, order) -> DataFrame:
     """The row that counts for each key and change date; rows without either drop out."""
-    return daily_states(prepared.where(F.col("_has_key") & F.col(CHANGED_ON).isNotNull()), [key], CHANGED_ON, order)
+    changed = prepared.where(F.col("_has_key") & F.col(CHANGED_ON).isNotNull())
+    return daily_states(gather(changed, key), [key], CHANGED_ON, order)
 
 
 def restored_policies(raw_policies: DataFrame, run_date: dt.date) -> DataFrame:

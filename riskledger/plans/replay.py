@@ -24,10 +24,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.dedup import latest_per_key
+from riskledger.operators.dedup import gather, latest_per_key
 from riskledger.operators.history import (
     as_of_join,
     daily_states,
+    load_marks_by_day,
     loaded_rows,
     state_intervals,
     versions_from_states,
@@ -55,6 +56,16 @@ def _loaded(prepared: DataFrame) -> DataFrame:
     return loaded_rows(rows, DAY, "modified_date").where("_has_key")
 
 
+def flagged_rows(prepared: DataFrame) -> DataFrame:
+    """Every cleaned row with its landing day, and as ``_loads`` whether the daily strict-mark load takes it in."""
+    rows = prepared.withColumn(DAY, utc_date("_batch_ts"))
+    marks = load_marks_by_day(rows, DAY, "modified_date")
+    # One row per landing day: bounded by the calendar.
+    marked = rows.join(F.broadcast(marks), DAY, "left")
+    loads = F.col("_has_key") & (F.col("modified_date") > F.col("mark_date"))
+    return marked.withColumn("_loads", F.coalesce(loads, F.lit(False))).drop("mark_date")
+
+
 def loaded_claims(raw_claims: DataFrame) -> DataFrame:
     """Cleaned claim rows that the daily strict-mark load takes in, with their landing day."""
     return _loaded(prepare_claims(raw_claims, _ANY_DAY))
@@ -66,7 +77,7 @@ def loaded_policies(raw_policies: DataFrame) -> DataFrame:
 
 
 def _silver_daily(loaded: DataFrame, key: str, order, schema) -> DataFrame:
-    latest = latest_per_key(loaded, [key], order)
+    latest = latest_per_key(gather(loaded, key), [key], order)
     return latest.withColumn("silver_load_date", F.col(DAY)).select(*schema.fieldNames())
 
 
@@ -82,12 +93,12 @@ def silver_policy_daily(raw_policies: DataFrame) -> DataFrame:
 
 def policy_states(raw_policies: DataFrame) -> DataFrame:
     """Each policy's silver row after every landing day on which it changed."""
-    return daily_states(loaded_policies(raw_policies), ["policy_id"], DAY, policy_order())
+    return daily_states(gather(loaded_policies(raw_policies), "policy_id"), ["policy_id"], DAY, policy_order())
 
 
 def claim_states(raw_claims: DataFrame) -> DataFrame:
     """Each claim's silver row after every landing day on which it changed."""
-    return daily_states(loaded_claims(raw_claims), ["claim_id"], DAY, claim_order())
+    return daily_states(gather(loaded_claims(raw_claims), "claim_id"), ["claim_id"], DAY, claim_order())
 
 
 def dim_policy_history(raw_policies: DataFrame, states: DataFrame | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each entity has a ``prepare_*`` step that cleans every landed row (so a bad
 value anywhere fails the load, as the strict casts demand) and keeps the
-raw text in hidden ``_r_*`` columns for the final tie-break, and a
-``*_order()`` that ranks rows newest first with a full tie-break:
+raw text in hidden ``_r_*`` columns for the final tie-break (of claims only
+where cleaning changed it), and a ``*_order()`` that ranks rows newest first
+with a full tie-break:
 
     change date (NULL last), landing time, then the raw values column by
     column as binary text (NULL lowest).
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions import cleanse as C
-from riskledger.operators.dedup import latest_per_key, newest_first
+from riskledger.operators.dedup import gather, latest_per_key, newest_first
 from riskledger.operators.merge import upsert_latest
 from riskledger.operators.projection import conform_schema, filter_after_mark, flatten_paths, stamp_load_date
 from riskledger.runtime import NEVER_LOADED
@@ -54,6 +55,17 @@ def _raw_order(columns: list[str]) -> list[Column]:
     return newest_first(*[RAW + c for c in columns])
 
 
+def _keep_changed_text(cleaned: DataFrame, columns: list[str]) -> DataFrame:
+    """Drops raw text that equals the cleaned value, so that a shuffle does not carry it twice."""
+    return cleaned.withColumns({
+        RAW + c: F.when(~F.col(RAW + c).eqNullSafe(F.col(c).cast("string")), F.col(RAW + c)) for c in columns
+    })
+
+
+def _changed_text_order(columns: list[str]) -> list[Column]:
+    return newest_first(*[F.coalesce(RAW + c, F.col(c).cast("string")) for c in columns])
+
+
 def _text(c: str, widths: dict[str, int]) -> Column:
     return C.cut(c, widths[c]) if c in widths else F.col(c)
 
@@ -68,7 +80,7 @@ def _batch(df: DataFrame) -> Column:
 
 def claim_order() -> list[Column]:
     """Newest first with a full tie-break."""
-    return newest_first("modified_date", "_batch_ts") + _raw_order(CLAIM_SOURCE_COLUMNS)
+    return newest_first("modified_date", "_batch_ts") + _changed_text_order(CLAIM_SOURCE_COLUMNS)
 
 
 def prepare_claims(raw: DataFrame, run_date: dt.date, on_error: str = "fail") -> DataFrame:
@@ -85,7 +97,7 @@ def prepare_claims(raw: DataFrame, run_date: dt.date, on_error: str = "fail") ->
         return C.cut(C.blank_to_null(c), w[c]).alias(c)
 
     loss, fnol = C.parse_date("loss_date", on_error), C.parse_date("fnol_date", on_error)
-    return raw.select(
+    cleaned = raw.select(
         text("claim_id"), text("claim_number"), text("policy_id"),
         date("loss_date"), date("fnol_date"), date("reported_date"),
         text("peril_type"), text("loss_description"), text("claim_status"),
@@ -99,6 +111,7 @@ def prepare_claims(raw: DataFrame, run_date: dt.date, on_error: str = "fail") ->
         F.lit(run_date).alias("silver_load_date"),
         _batch(raw), (~C.is_blank("claim_id")).alias("_has_key"), *_raw(CLAIM_SOURCE_COLUMNS),
     )
+    return _keep_changed_text(cleaned, CLAIM_SOURCE_COLUMNS)
 
 
 # --- policies ---------------------------------------------------------------
@@ -215,7 +228,7 @@ def _latest(prepared: DataFrame, key: str, order, schema, mark: dt.date | None)
     rows = prepared.where("_has_key")
     if mark is not None:
         rows = filter_after_mark(rows, "modified_date", mark)
-    return latest_per_key(rows, [key], order).select(*schema.fieldNames())
+    return latest_per_key(gather(rows, key), [key], order).select(*schema.fieldNames())
 
 
 CLAIM_DATE_COLUMNS = ["loss_date", "fnol_date", "reported_date", "close_date", "created_date", "modified_date"]

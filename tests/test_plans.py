@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation, map-side top-1, pushed filters, few shuffles."""
+"""Physical plans: no Python evaluation, no wide sorts before a shuffle, pushed filters, few shuffles."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ def test_silver_plan_is_one_shuffle_with_partial_top1(spark, sf0001):
     plan = _plan(silver.silver_claims(RawSources(spark, sf0001).claims(), RUN_DATE))
     assert not any(n in plan for n in PYTHON_NODES)
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # One top-1 pass, after the shuffle: before it, each scan task would sort its whole share of the input.
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in above and "WindowGroupLimit" not in below and "Sort" not in below
     assert "PushedFilters: [IsNotNull(claim_id)]" in plan
 
 
@@ -36,3 +38,11 @@ def test_history_replay_has_no_python_and_no_nested_loops(spark, sf0001):
     plan = _plan(replay.fact_claims_history(raw.claims(), raw.policies()))
     assert not any(n in plan for n in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_claims_are_sorted_after_the_shuffle_not_per_scan_task(spark, sf0001):
+    raw = RawSources(spark, sf0001)
+    for df in (silver.silver_claims(raw.claims(), RUN_DATE), replay.silver_claims_daily(raw.claims()), replay.claim_versions(raw.claims())):
+        before_shuffle = _plan(df).split("Exchange hashpartitioning(claim_id", 1)[1]
+        assert "WindowGroupLimit" not in before_shuffle
+        assert "Exchange hashpartitioning(claim_id" not in before_shuffle
