@@ -8,12 +8,13 @@ from decimal import Decimal
 
 import pytest
 
-from riskledger.plans import agents, exposure, repair, star
+from riskledger.plans import agents, exposure, repair, replay, star
 from riskledger.plans import silver as S
 from riskledger.plans.warehouse import DailyLoad, Warehouse
 from riskledger.runtime import OPEN_END
-from riskledger.schemas import AGENT_SOURCE_COLUMNS, CLAIM_SOURCE_COLUMNS, CUSTOMER_DOCUMENT, POLICY_SOURCE_COLUMNS
+from riskledger.schemas import AGENT_SOURCE_COLUMNS, CLAIM_SOURCE_COLUMNS, CUSTOMER_DOCUMENT, POLICY_SOURCE_COLUMNS, SILVER_CLAIMS
 from riskledger.sources import files
+from riskledger.sources.raw import RawSources
 from riskledger.streaming.silver_stream import upsert_into_silver
 
 D = dt.date
@@ -182,3 +183,29 @@ def test_stream_result_does_not_depend_on_file_order(spark):
         for i, batch in enumerate(order):
             apply(batch, i)
         assert [tuple(r) for r in spark.read.parquet(path).collect()] == want
+
+
+def test_one_pass_finds_the_daily_and_the_right_claims(spark, odd):
+    claims = RawSources(spark, odd).claims()
+    columns = [c for c in SILVER_CLAIMS.fieldNames() if c != "silver_load_date"]
+    cleaned = S.prepare_claims(claims, D(2025, 2, 1))
+    compared = repair.compare_loads(replay.flagged_rows(cleaned), "claim_id", S.claim_order(), columns).cache()
+    pairs = [
+        (repair.daily_table(compared, columns), replay.silver_claims_daily(claims)),
+        (compared.select(*columns), S.silver_claims(claims, D(2025, 2, 1)).select(*columns)),
+    ]
+    for got, expected in pairs:
+        assert expected.count() > 0
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_raw_text_beyond_the_stored_width_decides_between_equal_changes(spark):
+    # Made up for this test: two changes of one claim that landed together.
+    row = dict.fromkeys(CLAIM_SOURCE_COLUMNS, None) | {"claim_id": "C1", "policy_id": "P1", "modified_date": "2024-01-02"}
+    landed = [
+        row | {"loss_description": "x" * 200 + "b", "claim_status": "Closed"},
+        row | {"loss_description": "x" * 200 + "a", "claim_status": "Open"},
+    ]
+    schema = ", ".join(f"{c} string" for c in CLAIM_SOURCE_COLUMNS)
+    df = spark.createDataFrame([tuple(r[c] for c in CLAIM_SOURCE_COLUMNS) for r in landed], schema)
+    assert [r.claim_status for r in S.silver_claims(df, D(2025, 2, 1)).collect()] == ["Closed"]
