@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.cleanse import tracked_changed
-from riskledger.operators.dedup import latest_per_key, union_batches
+from riskledger.operators.dedup import gather, latest_per_key, union_batches
 from riskledger.operators.projection import split_current_history
 from riskledger.runtime import OPEN_END
 
@@ -39,7 +39,7 @@ def upsert_latest(
         incoming.withColumn("_incoming", F.lit(1)),
     )
     order = [F.col(ts_col).desc_nulls_last(), F.col("_incoming").desc(), *tie_break]
-    return latest_per_key(both, keys, order).select(*columns)
+    return latest_per_key(gather(both, *keys), keys, order).select(*columns)
 
 
 def scd1_merge(
@@ -86,10 +86,14 @@ def scd2_merge(
     ``on_missing='drop'``.  Expired history passes through untouched.
 
     One full outer join of current rows to the source classifies every key;
-    each joined row then explodes into one or two output rows.
+    each joined row then explodes into one or two output rows.  Into an empty
+    (stored) target every source row opens a version, without a join.
     """
     columns = target.columns
     data_cols = [c for c in columns if c not in ("scd_start_date", "scd_end_date", "is_current", load_col)]
+    if target.isEmpty():
+        opening = {"scd_start_date": run_date, "scd_end_date": OPEN_END, "is_current": 1, load_col: run_date}
+        return source.select(*data_cols, *[F.lit(v).alias(c) for c, v in opening.items()]).select(*columns)
     current, history = split_current_history(target)
 
     cur = current.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_t"))

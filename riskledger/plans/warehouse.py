@@ -159,7 +159,12 @@ def load_silver(wh: Warehouse, raw: RawSources, passing: set[str], run_date: dt.
         mark = M.mark_date(marks, table)
         rows, batches = raw.not_taken(source, wh.taken(table))
         changes = stored(build(rows, run_date, mark), f"{table}-changes")
-        wh.merge(table, key, changes, lambda held: upsert_latest(held, changes, [key], "modified_date"), batches)
+
+        def merged(held: DataFrame) -> DataFrame:
+            # The changes hold one row per key: a first load has nothing to compare them with.
+            return changes if held.isEmpty() else upsert_latest(held, changes, [key], "modified_date")
+
+        wh.merge(table, key, changes, merged, batches)
         newest[table] = changes.agg(F.max("modified_date")).first()[0] or mark
     return newest
 

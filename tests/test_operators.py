@@ -142,3 +142,12 @@ def test_projection_helpers(spark):
     assert conformed.schema == schema and conformed.first() == ("abc", 1, None)
     nested = spark.createDataFrame([(("x", None),), (None,)], "a struct<b:string,c:string>")
     assert [tuple(r) for r in flatten_paths(nested, [("a.b", "ab"), ("a.c", "ac")]).collect()] == [("x", None), (None, None)]
+
+
+def test_scd2_merge_into_an_empty_table_opens_every_version_without_a_join(spark):
+    target = _history(spark).limit(0)
+    source = spark.createDataFrame([("a", 1, "n"), ("b", None, None)], "k string, v int, note string")
+    out = scd2_merge(target, source, ["k"], {"v": None}, RUN)
+    assert out.columns == target.columns
+    assert {(r.k, r.v, r.scd_start_date, r.is_current) for r in out.collect()} == {(r.k, r.v, RUN, 1) for r in source.collect()}
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
