@@ -14,7 +14,6 @@ from riskledger.plans.warehouse import DailyLoad, Warehouse
 from riskledger.runtime import OPEN_END
 from riskledger.schemas import AGENT_SOURCE_COLUMNS, CLAIM_SOURCE_COLUMNS, CUSTOMER_DOCUMENT, POLICY_SOURCE_COLUMNS, SILVER_CLAIMS
 from riskledger.sources import files
-from riskledger.sources.raw import RawSources
 from riskledger.streaming.silver_stream import upsert_into_silver
 
 D = dt.date
@@ -185,8 +184,15 @@ def test_stream_result_does_not_depend_on_file_order(spark):
         assert [tuple(r) for r in spark.read.parquet(path).collect()] == want
 
 
-def test_one_pass_finds_the_daily_and_the_right_claims(spark, odd):
-    claims = RawSources(spark, odd).claims()
+def test_one_pass_finds_the_daily_and_the_right_claims(spark):
+    # Made up for this test: B's last change and all of C land after newer changes of other claims.
+    landed = [
+        ("2024-01-02T02:00", "A", "2024-01-01", "Open"), ("2024-01-02T02:00", "B", "2024-01-01", "Open"),
+        ("2024-01-05T02:00", "A", "2024-01-04", "Closed"), ("2024-01-06T02:00", "B", "2024-01-03", "Closed"),
+        ("2024-01-06T02:00", "C", "2024-01-02", "Open"), ("2024-01-07T02:00", "D", "2024-01-06", "Open"),
+    ]
+    claims = text_rows(spark, CLAIM_SOURCE_COLUMNS, [
+        (time, {"claim_id": claim, "policy_id": "P", "modified_date": changed, "claim_status": status}) for time, claim, changed, status in landed])
     columns = [c for c in SILVER_CLAIMS.fieldNames() if c != "silver_load_date"]
     cleaned = S.prepare_claims(claims, D(2025, 2, 1))
     compared = repair.compare_loads(replay.flagged_rows(cleaned), "claim_id", S.claim_order(), columns).cache()
@@ -197,6 +203,8 @@ def test_one_pass_finds_the_daily_and_the_right_claims(spark, odd):
     for got, expected in pairs:
         assert expected.count() > 0
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert sorted((r.record_id, r.changed_columns) for r in repair.outdated_rows(compared, "claim_id", "t").collect()) == [
+        ("B", "claim_status,modified_date"), ("C", None)]
 
 
 def test_raw_text_beyond_the_stored_width_decides_between_equal_changes(spark):
