@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskledger.operators.dedup import latest_per_key
+from riskledger.operators.dedup import gather, latest_per_key
 from riskledger.operators.projection import filter_after_mark
 from riskledger.plans import reports as R
 from riskledger.plans import silver as S
@@ -72,7 +72,7 @@ def upsert_into_silver(entity: str, silver_path: str, run_date: dt.date, mark: d
         rows = filter_after_mark(prepare(batch, run_date).where("_has_key"), "modified_date", mark)
         if table_exists(spark, state_path):
             rows = rows.unionByName(spark.read.parquet(state_path))
-        newest = replace_table(latest_per_key(rows, [key], order()), state_path)
+        newest = replace_table(latest_per_key(gather(rows, key), [key], order()), state_path)
         replace_table(newest.select(*schema.fieldNames()), silver_path)
 
     return apply
