@@ -87,13 +87,15 @@ def scd2_merge(
 
     One full outer join of current rows to the source classifies every key;
     each joined row then explodes into one or two output rows.  Into an empty
-    (stored) target every source row opens a version, without a join.
+    (stored) target every source row opens a version, without a join.  Either
+    way current rows come out shuffled by key.
     """
     columns = target.columns
     data_cols = [c for c in columns if c not in ("scd_start_date", "scd_end_date", "is_current", load_col)]
     if target.isEmpty():
         opening = {"scd_start_date": run_date, "scd_end_date": OPEN_END, "is_current": 1, load_col: run_date}
-        return source.select(*data_cols, *[F.lit(v).alias(c) for c, v in opening.items()]).select(*columns)
+        rows = gather(source.select(*data_cols), *keys)
+        return rows.select(*data_cols, *[F.lit(v).alias(c) for c, v in opening.items()]).select(*columns)
     current, history = split_current_history(target)
 
     cur = current.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_t"))

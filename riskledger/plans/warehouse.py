@@ -45,6 +45,7 @@ from riskledger.sources.tables import (
     stage_replacement,
     stored,
     table_exists,
+    table_writer,
 )
 
 SILVER_TABLES = list(SILVER_SCHEMAS)
@@ -158,13 +159,14 @@ def load_silver(wh: Warehouse, raw: RawSources, passing: set[str], run_date: dt.
             continue
         mark = M.mark_date(marks, table)
         rows, batches = raw.not_taken(source, wh.taken(table))
-        changes = stored(build(rows, run_date, mark), f"{table}-changes")
-
-        def merged(held: DataFrame) -> DataFrame:
+        changes = build(rows, run_date, mark)
+        if wh.read(table).isEmpty():
             # The changes hold one row per key: a first load has nothing to compare them with.
-            return changes if held.isEmpty() else upsert_latest(held, changes, [key], "modified_date")
-
-        wh.merge(table, key, changes, merged, batches)
+            wh.merge(table, key, changes, lambda held: changes, batches)
+            changes = wh.read(table)
+        else:
+            changes = stored(changes, f"{table}-changes")
+            wh.merge(table, key, changes, lambda held: upsert_latest(held, changes, [key], "modified_date"), batches)
         newest[table] = changes.agg(F.max("modified_date")).first()[0] or mark
     return newest
 
@@ -219,12 +221,13 @@ def land_sources(wh: Warehouse, raw: RawSources, run_date: dt.date, undated: boo
     landed = LandedRun(wh.spark, f"{wh.root}/bronze", f"run_date={run_date.isoformat()}")
     if not path_exists(wh.spark, landed.complete):
         for name in ("coverages", "agents", "customer_docs"):
-            getattr(raw, name)().write.mode("overwrite").parquet(f"{landed.folder}/{name}.parquet")
+            table_writer(getattr(raw, name)()).mode("overwrite").parquet(f"{landed.folder}/{name}.parquet")
         for name, mark_name in [("policies", "policy"), ("claims", "claims")]:
             changed = parse_date("modified_date")
             keep = changed > F.lit(M.mark_date(marks, mark_name))
             arrived = getattr(raw, name)().where(F.col("batch_ts") < utc_midnight(F.lit(run_date)))
-            arrived.where(keep | changed.isNull() if undated else keep).write.mode("overwrite").parquet(f"{landed.folder}/{name}.parquet")
+            landing = arrived.where(keep | changed.isNull() if undated else keep)
+            table_writer(landing).mode("overwrite").parquet(f"{landed.folder}/{name}.parquet")
         create_marker(wh.spark, landed.complete)
     newest = union_batches(
         M.newest_change(landed.customer_docs().select(parse_date("meta.modifiedDate").alias("modified_date")), "customer"),

@@ -32,6 +32,7 @@ from riskledger.sources.tables import (
     move,
     path_exists,
     table_exists,
+    table_writer,
 )
 
 CURRENT, CLOSED = "current", "closed"
@@ -95,6 +96,9 @@ def merge_buckets(
     replaces them.  Of its result, rows with ``is_current`` 0 are closed
     versions: they are added to the closed part, which no later load reads
     or writes.  A table that is not in buckets yet is rewritten as a whole.
+    Each task writes its own file per bucket, so ``merge`` should return rows
+    that it has shuffled by key (:func:`riskledger.operators.dedup.gather`):
+    they are not shuffled again.
     ``batches`` are the names of what the table takes in by this load.
     """
     spark = changes.sparkSession
@@ -115,7 +119,7 @@ def merge_buckets(
     closed = F.col("is_current") == 0 if "is_current" in schema.fieldNames() else F.lit(False)
     placed = rows.withColumn("part", F.when(closed, CLOSED).otherwise(CURRENT)).withColumn("bucket", F.when(closed, tag).otherwise(name))
     staging = beside(path, "_staging", tag)
-    placed.hint("rebalance", "part", "bucket").write.partitionBy("part", "bucket").parquet(staging)
+    table_writer(placed).partitionBy("part", "bucket").parquet(staging)
     for batch in {*batches, *(taken_batches(spark, path) if whole else ())}:
         create_marker(spark, f"{staging}/{TAKEN}/{batch}")
     if whole:

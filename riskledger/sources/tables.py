@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from riskledger.runtime import new_run_dir
@@ -84,9 +84,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def table_writer(df: DataFrame) -> DataFrameWriter:
+    """The writer of all stored tables: Zstandard packs long texts tighter than the default codec."""
+    return df.write.option("compression", "zstd")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Full load: writes ``df`` as Parquet over ``path`` and reads it back."""
-    df.write.mode("overwrite").parquet(path)
+    table_writer(df).mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -107,7 +112,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     can split a key that holds a large share of them.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    table_writer(df).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -118,7 +123,7 @@ def stage_replacement(df: DataFrame, path: str) -> tuple[str, DataFrame]:
     """
     tag = uuid.uuid4().hex[:12]
     staging = beside(path, "_staging", tag)
-    df.write.mode("errorifexists").parquet(staging)
+    table_writer(df).mode("errorifexists").parquet(staging)
     return tag, df.sparkSession.read.parquet(staging)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from riskledger.operators.merge import scd2_merge, upsert_latest
 from riskledger.sources import buckets as B
-from riskledger.sources.tables import find_paths, replace_table
+from riskledger.sources.tables import find_paths, replace_table, table_writer
 
 PLAIN = T.StructType().add("id", "string").add("value", "integer").add("changed", "date")
 VERSIONS = (
@@ -88,3 +88,14 @@ def test_a_table_that_is_not_in_buckets_is_taken_over(spark, scratch):
     replace_table(spark.createDataFrame([("a", 1, FIRST), ("b", 1, FIRST)], PLAIN), path, ["_taken/old"])
     load(spark, path, [("a", 2)], SECOND, "new")
     assert values(spark, path) == {"a": 2, "b": 1} and B.taken_batches(spark, path) == {"old", "new"}
+
+
+def test_a_load_shuffles_rows_only_to_bring_keys_together(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(B, "table_writer", lambda df: written.append(df) or table_writer(df))
+    load(spark, f"{scratch}/t", [("a", 1), ("b", 1)], FIRST, "a")
+    load(spark, f"{scratch}/t", [("a", 2)], SECOND, "b")
+    version(spark, f"{scratch}/v", [("a", 1), ("b", 1)], FIRST)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in written]
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1, 1]
+    assert all("Exchange hashpartitioning(id" in plan for plan in plans)
