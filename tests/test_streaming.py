@@ -8,6 +8,7 @@ import os
 from riskledger.plans import silver
 from riskledger.schemas import CLAIM_SOURCE_COLUMNS
 from riskledger.sources.files import land_csv_snapshot
+from riskledger.sources.tables import find_paths
 from riskledger.streaming.silver_stream import refresh_status_counts, run_silver_stream
 
 RUN_DATE = dt.date(2025, 2, 1)
@@ -63,3 +64,12 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert {r.claim_status: r.claim_count for r in spark.read.parquet(counts).collect()} == {
         "Closed": 1, "Reopened": 1, "Pending": 1
     }
+
+
+def test_the_tables_of_a_stream_are_packed_tightly(spark, scratch):
+    bronze, ckpt, out = (os.path.join(scratch, p) for p in ("bronze", "ckpt", "silver"))
+    _land(_claims(spark), bronze, [dt.date(2024, 1, 4)])
+    run_silver_stream(spark, bronze, ckpt, out, "claims", RUN_DATE)
+    for table in (out, f"{out}_newest"):
+        files = find_paths(spark, f"{table}/part-*")
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
