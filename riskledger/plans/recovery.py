@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.cleanse import is_blank
 from riskledger.runtime import NEVER_LOADED, utc_date
+from riskledger.sources.tables import stored
 
 POLICY_IDS = ["customer_id", "agent_id", "coverage_id"]
 
@@ -81,7 +82,8 @@ def attach_policies(facts: DataFrame, policy_states: DataFrame, day: str) -> Dat
     first = policy_states.groupBy(F.col("policy_id").alias("_policy")).agg(
         F.min(day).alias("_arrived"), F.min_by(F.struct(*POLICY_IDS), day).alias("_ids")
     )
-    joined = facts.join(first, F.col("policy_id") == F.col("_policy"), "left")
+    # Stored, so that the join can split a policy with a large share of all claims.
+    joined = facts.join(stored(first, "policy-arrivals"), F.col("policy_id") == F.col("_policy"), "left")
     waited = F.col("_arrived").isNull() | (F.col("_arrived") > F.col("scd_start_date"))
     filled = {c: F.when(F.col("_waited"), F.col(f"_ids.{c}")).otherwise(F.col(c)) for c in POLICY_IDS}
     return (

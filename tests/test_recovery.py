@@ -56,6 +56,27 @@ def test_versions_take_the_ids_of_the_policy_on_its_arrival(spark):
     }
 
 
+def test_claims_of_one_large_policy_are_joined_by_several_tasks(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+    }
+    ids = ["cast(null as string) customer_id", "cast(null as string) agent_id", "cast(null as string) coverage_id"]
+    facts = spark.range(0, 40000, 1, 8).selectExpr("cast(id as string) claim_id", "'P' || if(id % 10 = 0, id, 1) policy_id", "date'2020-01-01' scd_start_date", *ids)
+    states = spark.range(100).selectExpr("'P' || id policy_id", "date'2020-01-05' _day", *ids)
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        attached = recovery.attach_policies(facts, states, "_day")
+        assert len(attached.collect()) == 40000
+        assert "SortMergeJoin(skew=true)" in attached._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_files_are_read_by_their_own_header(spark, scratch):
     path = f"{scratch}/bronze"
     files.land_csv_batch(spark.createDataFrame([("1", 'x,"y"\n', None)], "id string, a string, b string"), path, dt.datetime(2020, 1, 2, 3))
